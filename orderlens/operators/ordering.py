@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 def key_buckets(df: DataFrame, key: str, rows_per_bucket: int = 1_000_000) -> Column:
     """A bucket number per row: equal-width ranges of ``key`` sized for about
     ``rows_per_bucket`` rows each, computed from one small aggregate."""
-    stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(key).alias("n"))
-    lo = stats.select("lo").scalar()
-    width = stats.select(F.greatest(
-        F.lit(1).cast("bigint"),
-        F.ceil((F.col("hi") - F.col("lo") + 1) / F.greatest(F.col("n") / rows_per_bucket, F.lit(1.0)))
-        .cast("bigint"))).scalar()
-    return F.floor((F.col(key) - lo) / width).cast("bigint")
+    stats = (df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(key).alias("n"))
+             .select(F.struct(F.col("lo"), F.greatest(
+                 F.lit(1).cast("bigint"),
+                 F.ceil((F.col("hi") - F.col("lo") + 1) / F.greatest(F.col("n") / rows_per_bucket, F.lit(1.0)))
+                 .cast("bigint")).alias("width"))).scalar())
+    return F.floor((F.col(key) - stats["lo"]) / stats["width"]).cast("bigint")
 
 
 def max_before(df: DataFrame, key: str, value: str, out: str, rows_per_bucket: int = 1_000_000) -> DataFrame:
@@ -59,3 +58,17 @@ def dense_numbers(df: DataFrame, order_cols: list[str], start: Column | int, out
     return (bucketed.join(offsets, "_bucket")
             .withColumn(out, (start.cast("bigint") + F.col("_offset") + F.row_number().over(inside)).cast("bigint"))
             .drop("_bucket", "_offset"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and continue from the written copy.
+
+    Used after numbering steps whose result feeds several tables: every table
+    then reads the same ids, the plans stay short, and a lost executor does not
+    force the numbering to be recomputed.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        from orderlens.session import ensure_checkpoint_dir
+        ensure_checkpoint_dir(spark)
+    return df.checkpoint(eager=True)

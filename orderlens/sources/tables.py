@@ -83,4 +83,5 @@ def save_tables(tables: Tables, out: str, names: tuple[str, ...] | None = None)
     """Write tables as Parquet under a new folder ``out``; an existing target is an error."""
     for name, df in tables.as_dict().items():
         if names is None or name in names:
-            df.write.mode("errorifexists").parquet(table_path(out, name))
+            columns = [f.name for f in schemas.struct_type(name).fields]
+            df.select(columns).write.mode("errorifexists").parquet(table_path(out, name))
