@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.changes import append_logs, apply_stock, high_water
-from orderlens.operators.ordering import dense_numbers
+from orderlens.operators.ordering import dense_numbers, materialize
 from orderlens.sources.tables import Tables
 
 # Statuses a generated order may have.
@@ -42,8 +42,8 @@ def generate_orders(spark: SparkSession, t: Tables, n: int, seed: int = 42,
     and the order and product logs get seed entries. Without customers or
     products nothing is generated.
     """
-    customers = _indexed(t.customers, "customer_id")
-    products = _indexed(t.products, "product_id")
+    customers = materialize(_indexed(t.customers, "customer_id"))
+    products = materialize(_indexed(t.products, "product_id"))
     n_customers = customers.agg(F.count(F.lit(1))).scalar()
     n_products = products.agg(F.count(F.lit(1))).scalar()
     first_id = high_water(t.shop_orders, "order_id")
@@ -60,7 +60,7 @@ def generate_orders(spark: SparkSession, t: Tables, n: int, seed: int = 42,
         .alias("status"),
         F.date_sub(F.to_date(as_of_ts), days.cast("int")).alias("date"),
         created.alias("creation_timestamp"))
-    orders = orders.join(customers.withColumnRenamed("_idx", "_cidx"), "_cidx")
+    orders = materialize(orders.join(customers.withColumnRenamed("_idx", "_cidx"), "_cidx"))
     k = F.least(draw(seed, F.col("n"), "lines", modulo=4) + 1, n_products)
     lines = orders.select("order_id", "n", "creation_timestamp",
                           draw(seed, F.col("n"), "start", modulo=n_products).alias("_start"),
@@ -69,13 +69,15 @@ def generate_orders(spark: SparkSession, t: Tables, n: int, seed: int = 42,
              .join(products.withColumnRenamed("_idx", "_pidx"), "_pidx")
              .withColumn("quantity", draw(seed, F.col("n"), F.col("pos"), "units", modulo=3) + 1)
              .join(t.products.select("product_id", "price"), "product_id"))
-    lines = dense_numbers(lines, ["order_id", "pos"], high_water(t.order_items, "order_item_id"), "order_item_id")
+    lines = materialize(
+        dense_numbers(lines, ["order_id", "pos"], high_water(t.order_items, "order_item_id"), "order_item_id"))
     totals = lines.groupBy("order_id").agg(
         F.coalesce(F.sum(F.col("quantity") * F.col("price")), F.lit(0)).cast("decimal(18,2)").alias("total"))
-    new_orders = (orders.join(totals, "order_id", "left")
-                  .select("order_id", "customer_id", "date", "status",
-                          F.coalesce("total", F.lit(0).cast("decimal(18,2)")).alias("total"),
-                          "creation_timestamp", F.col("creation_timestamp").alias("last_updated_timestamp")))
+    new_orders = materialize(
+        orders.join(totals, "order_id", "left")
+        .select("order_id", "customer_id", "date", "status",
+                F.coalesce("total", F.lit(0).cast("decimal(18,2)")).alias("total"),
+                "creation_timestamp", F.col("creation_timestamp").alias("last_updated_timestamp")))
     moves = lines.select("product_id", (-F.col("quantity")).alias("delta"),
                          F.col("creation_timestamp").alias("ordered_ts"), F.col("order_id").alias("seq"))
     product_logs = append_logs(t.product_logs, lines.select(

@@ -61,14 +61,14 @@ def missing_keys(table: DataFrame, ids: DataFrame, key: str) -> DataFrame:
 
 def order_history(order_logs: DataFrame, ids: DataFrame) -> DataFrame:
     """Audit trail of the requested orders, oldest entry first (ties by log id)."""
-    return (distinct_logs(order_logs).join(ids.select("order_id"), "order_id", "left_semi")
+    return (distinct_logs(order_logs.join(ids.select("order_id"), "order_id", "left_semi"))
             .select("order_id", "log_id", "action", "timestamp")
             .orderBy("order_id", "timestamp", "log_id"))
 
 
 def product_history(product_logs: DataFrame, ids: DataFrame) -> DataFrame:
     """Stock movements of the requested products, newest first, deleted products included."""
-    return (distinct_logs(product_logs).join(ids.select("product_id"), "product_id", "left_semi")
+    return (distinct_logs(product_logs.join(ids.select("product_id"), "product_id", "left_semi"))
             .select("product_id", "log_id", "action", "quantity_change", "timestamp")
             .orderBy(F.asc("product_id"), F.desc("timestamp"), F.desc("log_id")))
 

@@ -27,6 +27,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="orderlens-tests-")
     # Tests run on one machine, so a local scratch folder stands in for the shared folder.
     extra["spark.checkpoint.dir"] = scratch
+    extra["spark.driver.memory"] = "8g"
     session = build_session("local[4]", app_name="orderlens-tests", shuffle_partitions=8, extra=extra)
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", scratch)

@@ -62,31 +62,35 @@ def test_sample_is_reproducible_and_balanced(spark, sf001):
 
 
 def _brute_itemsets(root, min_count):
+    """Level-wise exact counting: a k-set is counted in a basket only if all its (k-1)-subsets are frequent."""
     rows = duckdb_rows(root, "SELECT DISTINCT order_id, product_id FROM order_items "
                              "WHERE product_id IS NOT NULL AND order_id IS NOT NULL")
     baskets = defaultdict(set)
     for o, p in rows:
         baskets[o].add(p)
-    found, level = {}, [frozenset([p]) for p in {p for b in baskets.values() for p in b}]
-    while level:
+    counts = Counter(p for b in baskets.values() for p in b)
+    frequent = {frozenset([p]): c for p, c in counts.items() if c >= min_count}
+    found, k = dict(frequent), 2
+    while frequent:
+        items = {p for s in frequent for p in s}
         counts = Counter()
         for b in baskets.values():
-            for s in level:
-                if s <= b:
-                    counts[s] += 1
+            usable = sorted(b & items)
+            for combo in itertools.combinations(usable, k):
+                if all(frozenset(sub) in frequent for sub in itertools.combinations(combo, k - 1)):
+                    counts[frozenset(combo)] += 1
         frequent = {s: c for s, c in counts.items() if c >= min_count}
         found.update(frequent)
-        keys = list(frequent)
-        level = list({a | b for a, b in itertools.combinations(keys, 2) if len(a | b) == len(a) + 1})
+        k += 1
     return found, len(baskets)
 
 
 @pytest.mark.parametrize("min_support", [0.002, 0.0005])
-def test_frequent_itemsets_match_brute_force(spark, sf0001, min_support):
-    got = {tuple(r.items): (r.size, r.freq) for r in P.frequent_itemsets_job(spark, sf0001, min_support).collect()}
-    n = duckdb_rows(sf0001, "SELECT COUNT(DISTINCT order_id) FROM order_items WHERE product_id IS NOT NULL "
-                            "AND order_id IS NOT NULL")[0][0]
-    found, _ = _brute_itemsets(sf0001, math.ceil(min_support * n - 1e-9))
+def test_frequent_itemsets_match_brute_force(spark, sf001, min_support):
+    got = {tuple(r.items): (r.size, r.freq) for r in P.frequent_itemsets_job(spark, sf001, min_support).collect()}
+    n = duckdb_rows(sf001, "SELECT COUNT(DISTINCT order_id) FROM order_items WHERE product_id IS NOT NULL "
+                           "AND order_id IS NOT NULL")[0][0]
+    found, _ = _brute_itemsets(sf001, math.ceil(min_support * n - 1e-9))
     expected = {tuple(sorted(s)): (len(s), c) for s, c in found.items()}
     assert got == expected
 

@@ -35,7 +35,9 @@ def test_generated_orders_keep_their_promises(spark, sf001, tmp_path, n):
     assert len(per_order) == n and all(1 <= c <= 4 and c == d for c, d in per_order.values())
     again = G.generate_orders_job(spark, sf001, n=n, seed=7, out=str(tmp_path / "gen2")).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
-    sale_logs = spark.read.parquet(f"{out}/product_logs.parquet").where("action LIKE 'Sale (Order #%'")
+    top_log = duckdb_rows(sf001, "SELECT MAX(log_id) FROM product_logs")[0][0]
+    sale_logs = spark.read.parquet(f"{out}/product_logs.parquet").where(
+        f"log_id > {top_log} AND action LIKE 'Sale (Order #%'")
     assert sale_logs.count() == lines.count()
 
 
