@@ -2,7 +2,8 @@
 
 from orderlens.functions.search import like_contains
 from orderlens.functions.skus import SKU_PREFIXES, format_sku, sku_number, sku_prefix
-from orderlens.functions.text import display_time, money, money_text, plain_text
+from orderlens.functions.text import (display_time, format_timestamp, money, money_text, parse_timestamp,
+                                      plain_text)
 
 __all__ = ["like_contains", "SKU_PREFIXES", "format_sku", "sku_number", "sku_prefix",
-           "display_time", "money", "money_text", "plain_text"]
+           "display_time", "format_timestamp", "money", "money_text", "parse_timestamp", "plain_text"]

@@ -265,3 +265,21 @@ SELECT product_id, category, units,
        CAST(RANK() OVER (PARTITION BY category ORDER BY units DESC) AS INTEGER) AS unit_rank
 FROM s
 """
+
+
+def last_sku_per_category(products: DataFrame) -> DataFrame:
+    """The newest product (highest id) of each exact category, its SKU even when null,
+    and the number the next SKU of that category starts from."""
+    from orderlens.functions.skus import sku_number
+    newest = (products.where(F.col("category").isNotNull()).groupBy("category")
+              .agg(F.max_by(F.struct("product_id", "sku"), "product_id").alias("p")))
+    return newest.select("category", F.col("p.product_id").alias("product_id"), F.col("p.sku").alias("sku"),
+                         (sku_number(F.col("p.sku")) + 1).alias("next_number"))
+
+
+LAST_SKU_PER_CATEGORY_SQL = """
+SELECT category, MAX(product_id) AS product_id, arg_max_null(sku, product_id) AS sku,
+       1 + COALESCE(TRY_CAST(NULLIF(regexp_extract(arg_max_null(sku, product_id), '([0-9]+)$', 1), '') AS BIGINT), 0)
+         AS next_number
+FROM products WHERE category IS NOT NULL GROUP BY category
+"""

@@ -94,3 +94,76 @@ def generate_orders(spark: SparkSession, t: Tables, n: int, seed: int = 42,
         products=apply_stock(t.products, moves),
         product_logs=product_logs, order_logs=order_logs)
     return new_tables, new_orders
+
+
+# Catalogue categories with the price range (in shekels) of the generated items.
+CATEGORY_PRICES = {
+    "Jackets": (900, 3500),
+    "Pants": (250, 900),
+    "Shirts": (150, 600),
+    "Vests": (200, 800),
+    "Ties": (60, 250),
+    "Fabrics": (80, 400),
+}
+# Words the invented product and customer names are built from.
+STYLES = ["Classic", "Slim", "Tailored", "Relaxed", "Lightweight", "Heritage"]
+MATERIALS = ["Wool", "Linen", "Cotton", "Tweed", "Silk", "Flannel"]
+COLOURS = ["Navy", "Charcoal", "Ivory", "Olive", "Burgundy", "Sand"]
+GIVEN_NAMES = ["Avi", "Dana", "Noa", "Omer", "Yael", "Eli", "Maya", "Tal"]
+FAMILY_NAMES = ["Levi", "Cohen", "Mizrahi", "Peretz", "Biton", "Friedman", "Azulay", "Katz"]
+
+
+def number_catalog(items: DataFrame, order_col: str = "n") -> DataFrame:
+    """First SKUs of a new catalogue: 1 to n within each category, in input order."""
+    from orderlens.functions.skus import format_sku
+    from pyspark.sql import Window
+    n = F.row_number().over(Window.partitionBy("category").orderBy(order_col))
+    return items.withColumn("sku", format_sku(F.col("category"), n))
+
+
+def _pick(words: list[str], seed: int, key: Column, field: str) -> Column:
+    return F.element_at(F.array(*[F.lit(w) for w in words]), (draw(seed, key, field, modulo=len(words)) + 1).cast("int"))
+
+
+def generate_products(spark: SparkSession, n: int, seed: int = 42, as_of: str = "2026-01-01 00:00:00") -> DataFrame:
+    """``n`` catalogue products spread over the six categories, with SKUs numbered per category.
+
+    Price is uniform in the category's range (whole shekels and agorot), stock
+    20-100, reorder level 5, 10 or 15, created 200-365 days before ``as_of``.
+    """
+    cats = list(CATEGORY_PRICES)
+    key = F.col("id")
+    category = F.element_at(F.array(*[F.lit(c) for c in cats]), (F.col("id") % len(cats) + 1).cast("int"))
+    low = F.element_at(F.array(*[F.lit(CATEGORY_PRICES[c][0]) for c in cats]), (F.col("id") % len(cats) + 1).cast("int"))
+    high = F.element_at(F.array(*[F.lit(CATEGORY_PRICES[c][1]) for c in cats]), (F.col("id") % len(cats) + 1).cast("int"))
+    cents = draw(seed, key, "price", modulo=((high - low) * 100 + 1).cast("bigint"))
+    items = spark.range(1, n + 1).select(
+        F.col("id").alias("product_id"), F.col("id").alias("n"), category.alias("category"),
+        F.concat_ws(" ", _pick(STYLES, seed, key, "style"), _pick(MATERIALS, seed, key, "material"),
+                    category, F.lit("-"), _pick(COLOURS, seed, key, "colour")).alias("name"),
+        (low + cents / 100).cast("decimal(12,2)").alias("price"),
+        (draw(seed, key, "stock", modulo=81) + 20).alias("quantity"),
+        ((draw(seed, key, "min", modulo=3) + 1) * 5).alias("min_quantity"),
+        (F.lit(as_of).cast("timestamp_ntz")
+         - F.make_dt_interval((draw(seed, key, "age", modulo=166) + 200).cast("int"))).alias("creation_timestamp"))
+    return number_catalog(items).select(
+        "product_id", "sku", "name", "category", "price", "quantity", "min_quantity", "creation_timestamp",
+        F.lit(None).cast("timestamp_ntz").alias("last_updated_timestamp"),
+        F.lit(None).cast("timestamp_ntz").alias("last_ordered_timestamp"))
+
+
+def generate_customers(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
+    """``n`` customers with unique nine-digit id numbers and contact fields."""
+    key = F.col("id")
+    # A multiplier coprime to 10^9 makes the id numbers a permutation, hence unique.
+    idn = F.format_string("%09d", F.pmod(key * F.lit(387_420_489) + F.lit(seed), F.lit(1_000_000_000)))
+    given = _pick(GIVEN_NAMES, seed, key, "given")
+    family = _pick(FAMILY_NAMES, seed, key, "family")
+    return spark.range(1, n + 1).select(
+        F.col("id").alias("customer_id"), F.concat_ws(" ", given, family).alias("name"), idn.alias("id_number"),
+        F.format_string("05%d-%07d", draw(seed, key, "area", modulo=10), draw(seed, key, "phone", modulo=10_000_000))
+        .alias("phone"),
+        F.format_string("%s.%s%d@example.com", F.lower(given), F.lower(family), key).alias("email"),
+        F.format_string("Main %d", draw(seed, key, "street", modulo=200) + 1).alias("street"),
+        F.lit("Tel Aviv").alias("city"),
+        F.format_string("%07d", draw(seed, key, "zip", modulo=10_000_000)).alias("postal_code"))

@@ -243,8 +243,8 @@ WITH s AS (
   SELECT DISTINCT log_id, order_id, timestamp, substring(action, 19) AS new_status
   FROM order_logs WHERE starts_with(action, 'Status changed to ')),
 l AS (SELECT order_id,
-             arg_max(new_status, (COALESCE(timestamp, TIMESTAMP '0001-01-01'), log_id)) AS log_status,
-             arg_max(timestamp, (COALESCE(timestamp, TIMESTAMP '0001-01-01'), log_id)) AS log_timestamp
+             arg_max_null(new_status, (COALESCE(timestamp, TIMESTAMP '0001-01-01'), log_id)) AS log_status,
+             arg_max_null(timestamp, (COALESCE(timestamp, TIMESTAMP '0001-01-01'), log_id)) AS log_timestamp
       FROM s GROUP BY order_id)
 SELECT o.order_id, o.status, l.log_status, l.log_timestamp
 FROM shop_orders o JOIN l ON o.order_id = l.order_id

@@ -219,7 +219,7 @@ WITH target AS (
   SELECT order_id FROM order_items WHERE order_id IS NOT NULL
   GROUP BY order_id ORDER BY COUNT(*) DESC, order_id LIMIT 1),
 cur AS (
-  SELECT product_id, arg_max(quantity, order_item_id) AS order_quantity
+  SELECT product_id, arg_max_null(quantity, order_item_id) AS order_quantity
   FROM order_items WHERE order_id = (SELECT order_id FROM target) GROUP BY product_id),
 sheet AS (
   SELECT p.product_id, p.name, p.price, cur.order_quantity

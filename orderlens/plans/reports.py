@@ -70,3 +70,8 @@ def inventory_value_by_category_job(spark: SparkSession, root: str) -> DataFrame
 def product_rank_in_category_job(spark: SparkSession, root: str) -> DataFrame:
     """Products ranked by units sold within their category."""
     return analytics.product_rank_in_category(_t(spark, root, "order_items"), _t(spark, root, "products"))
+
+
+def last_sku_per_category_job(spark: SparkSession, root: str) -> DataFrame:
+    """Newest product and SKU per category, with the next SKU number."""
+    return analytics.last_sku_per_category(_t(spark, root, "products"))

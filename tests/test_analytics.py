@@ -17,6 +17,7 @@ CASES = [
     (R.inventory_value_by_category_job, A.INVENTORY_VALUE_BY_CATEGORY_SQL, False),
     (R.dashboard_alerts_job, A.DASHBOARD_ALERTS_SQL, False),
     (R.product_rank_in_category_job, A.PRODUCT_RANK_IN_CATEGORY_SQL, False),
+    (R.last_sku_per_category_job, A.LAST_SKU_PER_CATEGORY_SQL, False),
 ]
 
 

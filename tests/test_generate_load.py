@@ -29,9 +29,9 @@ def test_generated_orders_keep_their_promises(spark, sf001, tmp_path, n):
         assert dt.timedelta(hours=1) <= gap <= dt.timedelta(hours=23)
         assert r.last_updated_timestamp == r.creation_timestamp
     lines = spark.read.parquet(f"{out}/order_items.parquet").where(f"order_id > {top}")
+    from pyspark.sql import functions as F
     per_order = {r.order_id: (r.n, r.d) for r in lines.groupBy("order_id").agg(
-        {"*": "count", "product_id": "approx_count_distinct"}).withColumnRenamed("count(1)", "n")
-        .withColumnRenamed("approx_count_distinct(product_id)", "d").collect()}
+        F.count(F.lit(1)).alias("n"), F.count_distinct("product_id").alias("d")).collect()}
     assert len(per_order) == n and all(1 <= c <= 4 and c == d for c, d in per_order.values())
     again = G.generate_orders_job(spark, sf001, n=n, seed=7, out=str(tmp_path / "gen2")).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
@@ -67,3 +67,27 @@ def test_replay_of_the_whole_log(spark, sf001, tmp_path):
     top = duckdb_rows(sf001, "SELECT MAX(order_id) FROM shop_orders")[0][0]
     assert orders.where(f"order_id > {top}").count() == len(placed)
     assert orders.select("order_id").distinct().count() == orders.count()
+
+
+def test_generated_catalogue_and_customers(spark):
+    from orderlens.operators import generate as GEN
+    products = GEN.generate_products(spark, 600, seed=3).collect()
+    assert len(products) == 600 and len({p.sku for p in products}) == 600
+    for p in products:
+        low, high = GEN.CATEGORY_PRICES[p.category]
+        assert low <= p.price <= high and 20 <= p.quantity <= 100 and p.min_quantity in (5, 10, 15)
+    per_cat = {}
+    for p in sorted(products, key=lambda r: r.product_id):
+        per_cat.setdefault(p.category, []).append(p.sku)
+    assert all(skus[0].endswith("001") and skus[-1].endswith(f"{len(skus):03d}") for skus in per_cat.values())
+    customers = GEN.generate_customers(spark, 5000, seed=3).collect()
+    ids = [c.id_number for c in customers]
+    assert len(set(ids)) == 5000 and all(len(i) == 9 and i.isdigit() for i in ids)
+
+
+def test_json_records_keep_nulls(spark):
+    import json
+    from orderlens.sources.sheets import to_json_records
+    df = spark.createDataFrame([(1, None, "a b")], "id bigint, x string, `Col Name` string")
+    doc = json.loads(to_json_records(df).collect()[0].document)
+    assert doc == {"id": 1, "x": None, "Col Name": "a b"}
