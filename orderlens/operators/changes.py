@@ -285,7 +285,8 @@ def add_products(t: Tables, commands: DataFrame) -> tuple[Tables, DataFrame]:
     return t.replace(products=t.products.unionByName(new_products)), result
 
 
-def update_products(t: Tables, commands: DataFrame, born: DataFrame | None = None) -> tuple[Tables, DataFrame]:
+def update_products(t: Tables, commands: DataFrame, born: DataFrame | None = None,
+                    died: DataFrame | None = None) -> tuple[Tables, DataFrame]:
     """Overwrite catalogue fields and stock; log ``Manual Update`` for each nonzero change.
 
     The SKU is kept even when the category changes. An unknown product is
@@ -303,6 +304,10 @@ def update_products(t: Tables, commands: DataFrame, born: DataFrame | None = Non
         stored = stored.withColumn("_born", F.lit(-1).cast("bigint"))
     cmds = cmds.join(stored, "target_id", "left")
     found = F.coalesce(F.col("_born") < F.col("seq"), F.lit(False))
+    if died is not None:
+        cmds = cmds.join(died.select(F.col("product_id").alias("target_id"), F.col("seq").alias("_died")),
+                         "target_id", "left")
+        found = found & F.coalesce(F.col("_died") > F.col("seq"), F.lit(True))
     cmds = (cmds.withColumn("reject_reason", _reason(F.col("reject_reason"), "product_not_found", ~found))
             .withColumn("reject_reason", _reason(F.col("reject_reason"), "missing_data", F.col("_old").isNull())))
     accepted = _accepted(cmds).withColumnRenamed("target_id", "product_id")
@@ -353,28 +358,153 @@ def delete_products_in_replay(t: Tables, commands: DataFrame, born: DataFrame) -
     return t.replace(products=products), marked.select("seq", "product_id", "existed")
 
 
+def replay_stock(base: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stock after a sequence of movements and absolute settings, per product, in seq order.
+
+    ``base``: product_id, base_qty, born_seq (null for a product stored before
+    the replay). ``events``: product_id, seq, delta (a signed movement) or
+    set_qty (a product update setting the stock). Events before a product was
+    created are ignored; a null base stays null under movements.
+
+    Returns (product_id, final_qty) and, per setting, (product_id, seq,
+    quantity_change): the set quantity minus the stock just before it.
+    """
+    ev = (events.join(base, "product_id")
+          .where(F.col("born_seq").isNull() | (F.col("seq") > F.col("born_seq")))
+          .withColumn("delta", F.coalesce("delta", F.lit(0).cast("bigint"))))
+    w = Window.partitionBy("product_id").orderBy("seq")
+    ev = ev.withColumn("cum_before", F.coalesce(
+        F.sum("delta").over(w.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("bigint")))
+    setting = F.when(F.col("set_qty").isNotNull(), F.struct(F.col("set_qty").alias("q"), F.col("cum_before").alias("c")))
+    ev = ev.withColumn("prev_set", F.last(setting, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    before = F.coalesce(F.col("prev_set.q") + (F.col("cum_before") - F.col("prev_set.c")),
+                        F.col("base_qty") + F.col("cum_before"))
+    changes = (ev.where(F.col("set_qty").isNotNull())
+               .select("product_id", "seq", (F.col("set_qty") - before).alias("quantity_change")))
+    final = (ev.groupBy("product_id", "base_qty")
+             .agg(F.sum("delta").alias("total"),
+                  F.max_by(F.struct(F.col("set_qty").alias("q"), F.col("cum_before").alias("c")),
+                           F.when(F.col("set_qty").isNotNull(), F.col("seq"))).alias("last_set"))
+             .select("product_id", F.coalesce(F.col("last_set.q") + (F.col("total") - F.col("last_set.c")),
+                                              F.col("base_qty") + F.col("total")).alias("final_qty")))
+    return final, changes
+
+
 def apply_all(t: Tables, commands: DataFrame) -> tuple[Tables, DataFrame]:
     """Replay a request log holding all six kinds, interleaved in seq order.
 
-    Kinds are applied in phases (place, status, edit, add, update, delete),
-    each phase seeing the tables left by the one before. Orders and products
-    created in the replay only exist for commands with a larger seq, so a
-    status change or edit that arrives before its order is placed is still
-    ``order_not_found``. Known differences from a one-by-one replay: a product
-    update sets stock from the quantity after all order movements of the
-    replay, SKU numbers do not see category changes or deletes made earlier in
-    the same replay, and an id number changed by an edit is not seen by
-    placements. Result: seq, kind, reject_reason, entity_id (the order or
-    product created or targeted).
+    Decisions are taken kind by kind (place, status, edit, add, update,
+    delete), each seeing the tables left by the one before. Orders and
+    products created in the replay exist only for commands with a larger seq,
+    and a deleted product only for commands before its delete, so a status
+    change that arrives before its order is placed is still ``order_not_found``.
+    The effects are then rebuilt across kinds in seq order: new line ids and
+    audit-row ids are numbered over all kinds together, stock is replayed from
+    every placement, edit and product update (``replay_stock``, which also
+    gives each update its true stock change), and last-updated and
+    last-ordered times come from the highest seq touching the row.
+
+    Known differences from a one-by-one replay: SKU numbers do not see
+    category changes or deletes made earlier in the same replay, and an id
+    number changed by an edit is not seen by later placements. Result: seq,
+    kind, reject_reason, entity_id (the order or product created or targeted).
     """
     t1, placed = place_orders(t, commands)
+    placed = materialize(placed)
     born_orders = placed.where(F.col("reject_reason").isNull()).select("order_id", "seq")
     t2, statuses = update_order_statuses(t1, commands, born=born_orders)
     t3, edits = edit_orders(t2, commands, born=born_orders)
+    edits = materialize(edits)
     t4, added = add_products(t3, commands)
+    added = materialize(added)
     born_products = added.where(F.col("reject_reason").isNull()).select("product_id", "seq")
-    t5, updates = update_products(t4, commands, born=born_products)
+    deletes_cmds = commands.where(F.col("kind") == "delete_product").select("seq", F.col("target_id").alias("product_id"))
+    died = (deletes_cmds.join(born_products.withColumnRenamed("seq", "_b"), "product_id", "left")
+            .where(F.col("_b").isNull() | (F.col("seq") > F.col("_b")))
+            .groupBy("product_id").agg(F.min("seq").alias("seq")))
+    t5, updates = update_products(t4, commands, born=born_products, died=died)
     t6, deletes = delete_products_in_replay(t5, commands, born_products)
+
+    body = commands.select("seq", "ts", "items", "status", F.col("quantity").alias("set_qty"))
+    # Lines of every accepted placement and edit, numbered together in (seq, position) order.
+    accepted_places = born_orders.join(body, "seq")
+    accepted_edits = edits.where(F.col("reject_reason").isNull()).select("seq", "order_id").join(body, "seq")
+    lines = (accepted_places.select("seq", "ts", "order_id", F.lit(True).alias("placed"),
+                                    F.posexplode("items").alias("pos", "item"))
+             .unionByName(accepted_edits.select("seq", "ts", "order_id", F.lit(False).alias("placed"),
+                                                F.posexplode("items").alias("pos", "item")))
+             .select("seq", "ts", "order_id", "placed", "pos", F.col("item.product_id").alias("product_id"),
+                     F.col("item.quantity").alias("quantity")))
+    lines = materialize(dense_numbers(lines, ["seq", "pos"], high_water(t.order_items, "order_item_id"),
+                                      "order_item_id"))
+    winners = accepted_edits.groupBy("order_id").agg(F.max("seq").alias("seq"))
+    edited = winners.select("order_id")
+    columns = t.order_items.columns
+    order_items = (t.order_items.join(edited, "order_id", "left_anti").select(columns)
+                   .unionByName(lines.where("placed").join(edited, "order_id", "left_anti").select(columns))
+                   .unionByName(lines.where(~F.col("placed")).join(winners, ["order_id", "seq"]).select(columns)))
+
+    # Stock: movements and settings in seq order.
+    order_edits = accepted_edits.select("seq", "order_id").withColumn(
+        "prev_seq", F.lag("seq").over(Window.partitionBy("order_id").orderBy("seq")))
+    edit_lines = lines.where(~F.col("placed"))
+    returned_from_edit = (order_edits.where(F.col("prev_seq").isNotNull())
+                          .join(edit_lines.select(F.col("seq").alias("prev_seq"), "order_id", "product_id",
+                                                  "quantity"), ["order_id", "prev_seq"])
+                          .select("product_id", "seq", F.col("quantity").alias("delta")))
+    returned_from_base = (order_edits.where(F.col("prev_seq").isNull())
+                          .join(t2.order_items.select("order_id", "product_id", "quantity"), "order_id")
+                          .select("product_id", "seq", F.col("quantity").alias("delta")))
+    taken = lines.select("product_id", "seq", (-F.col("quantity")).alias("delta"))
+    settings = (updates.where(F.col("reject_reason").isNull()).select("seq", "product_id")
+                .join(body.select("seq", "set_qty"), "seq"))
+    events = (taken.unionByName(returned_from_edit).unionByName(returned_from_base)
+              .withColumn("set_qty", F.lit(None).cast("bigint"))
+              .unionByName(settings.withColumn("delta", F.lit(None).cast("bigint"))))
+    base = (t.products.select("product_id", F.col("quantity").alias("base_qty"),
+                              F.lit(None).cast("bigint").alias("born_seq"))
+            .unionByName(born_products.join(body.select("seq", F.col("set_qty").alias("base_qty")), "seq")
+                         .select("product_id", "base_qty", F.col("seq").alias("born_seq"))))
+    final, stock_changes = replay_stock(base, events)
+    stock_changes = materialize(stock_changes)
+    ordered = (lines.join(base.select("product_id", "born_seq"), "product_id")
+               .where(F.col("born_seq").isNull() | (F.col("seq") > F.col("born_seq")))
+               .groupBy("product_id").agg(F.max_by("ts", "seq").alias("_ordered")))
+    products = (t6.products.join(final, "product_id", "left").join(ordered, "product_id", "left")
+                .withColumn("quantity", F.when(F.col("final_qty").isNotNull() | F.col("quantity").isNull(),
+                                               F.col("final_qty")).otherwise(F.col("quantity")))
+                .withColumn("last_ordered_timestamp", F.coalesce("_ordered", "last_ordered_timestamp"))
+                .select(t.products.columns))
+
+    # Audit rows of all kinds, numbered together in seq order.
+    order_entries = (accepted_places.select("seq", "order_id", F.lit(ORDER_CREATED).alias("action"),
+                                            F.col("ts").alias("timestamp"))
+                     .unionByName(statuses.where(F.col("reject_reason").isNull()).select("seq", "order_id")
+                                  .join(body, "seq")
+                                  .select("seq", "order_id", F.concat(F.lit(STATUS_CHANGED), F.col("status"))
+                                          .alias("action"), F.col("ts").alias("timestamp")))
+                     .unionByName(accepted_edits.select("seq", "order_id", F.lit(ORDER_EDITED).alias("action"),
+                                                        F.col("ts").alias("timestamp"))))
+    order_logs = append_logs(t.order_logs, order_entries, ["seq"])
+    product_entries = (lines.where("placed").select("seq", "pos", "product_id", F.lit(ORDER_PLACEMENT).alias("action"),
+                                                    (-F.col("quantity")).alias("quantity_change"),
+                                                    F.col("ts").alias("timestamp"))
+                       .unionByName(stock_changes.where(F.col("quantity_change") != 0).join(body, "seq")
+                                    .select("seq", F.lit(-1).alias("pos"), "product_id",
+                                            F.lit(MANUAL_UPDATE).alias("action"), "quantity_change",
+                                            F.col("ts").alias("timestamp"))))
+    product_logs = append_logs(t.product_logs, product_entries, ["seq", "pos"])
+
+    # Orders: last-updated from the highest seq among status changes and edits.
+    touched = (statuses.where(F.col("reject_reason").isNull()).select("seq", "order_id")
+               .unionByName(accepted_edits.select("seq", "order_id")).join(body.select("seq", "ts"), "seq")
+               .groupBy("order_id").agg(F.max_by("ts", "seq").alias("_touched")))
+    orders = (t3.shop_orders.join(touched, "order_id", "left")
+              .withColumn("last_updated_timestamp", F.coalesce("_touched", "last_updated_timestamp"))
+              .select(t.shop_orders.columns))
+    t_final = t6.replace(shop_orders=orders, order_items=order_items, products=products,
+                         order_logs=order_logs, product_logs=product_logs)
+
     parts = [
         placed.select("seq", F.lit("place_order").alias("kind"), "reject_reason", F.col("order_id").alias("entity_id")),
         statuses.select("seq", F.lit("set_status").alias("kind"), "reject_reason", F.col("order_id").alias("entity_id")),
@@ -392,4 +522,4 @@ def apply_all(t: Tables, commands: DataFrame) -> tuple[Tables, DataFrame]:
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
-    return t6, result
+    return t_final, result
