@@ -34,8 +34,9 @@ MANUAL_UPDATE = "Manual Update"
 
 
 def high_water(df: DataFrame, key: str) -> Column:
-    """Scalar: the highest stored id, 0 for an empty table."""
-    return F.coalesce(df.agg(F.max(key)).scalar(), F.lit(0).cast("bigint"))
+    """The highest stored id (0 for an empty table), read once as a plan literal."""
+    value = df.agg(F.max(key)).first()[0]
+    return F.lit(value or 0).cast("bigint")
 
 
 def _reason(current: Column, new_reason: str, condition: Column) -> Column:

@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 
 def key_buckets(df: DataFrame, key: str, rows_per_bucket: int = 1_000_000) -> Column:
     """A bucket number per row: equal-width ranges of ``key`` sized for about
-    ``rows_per_bucket`` rows each, computed from one small aggregate."""
-    stats = (df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(key).alias("n"))
-             .select(F.struct(F.col("lo"), F.greatest(
-                 F.lit(1).cast("bigint"),
-                 F.ceil((F.col("hi") - F.col("lo") + 1) / F.greatest(F.col("n") / rows_per_bucket, F.lit(1.0)))
-                 .cast("bigint")).alias("width"))).scalar())
-    return F.floor((F.col(key) - stats["lo"]) / stats["width"]).cast("bigint")
+    ``rows_per_bucket`` rows each.
+
+    The range and count come from one aggregate whose single row is read back
+    as plan literals, which keeps the plans of later steps small.
+    """
+    row = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(key).alias("n")).first()
+    if row is None or row["lo"] is None:
+        return F.lit(0).cast("bigint")
+    buckets = max(1, -(-row["n"] // rows_per_bucket))
+    width = max(1, -(-(row["hi"] - row["lo"] + 1) // buckets))
+    return F.floor((F.col(key) - F.lit(row["lo"])) / F.lit(width)).cast("bigint")
 
 
 def max_before(df: DataFrame, key: str, value: str, out: str, rows_per_bucket: int = 1_000_000) -> DataFrame:
