@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.text import seconds_between
 from orderlens.operators.integrity import status_rows
 from orderlens.operators.lookup import distinct_logs
 
@@ -30,8 +31,7 @@ def order_fulfilment_times(order_logs: DataFrame) -> DataFrame:
     per_order = (logs.groupBy("order_id")
                  .agg(F.min(F.when(F.col("action").isin(*CREATED_ACTIONS), F.col("timestamp"))).alias("created_at"),
                       F.min(F.when(F.col("action") == DELIVERED_ACTION, F.col("timestamp"))).alias("delivered_at")))
-    seconds = (F.unix_timestamp(F.col("delivered_at").cast("timestamp"))
-               - F.unix_timestamp(F.col("created_at").cast("timestamp")))
+    seconds = seconds_between(F.col("created_at"), F.col("delivered_at"))
     return (per_order.where(F.col("created_at").isNotNull() & F.col("delivered_at").isNotNull())
             .select("order_id", "created_at", "delivered_at", (seconds / 3600.0).alias("hours")))
 

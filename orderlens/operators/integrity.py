@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.functions.text import seconds_between
 from orderlens.operators.analytics import order_totals
 from orderlens.operators.lookup import distinct_logs
 from orderlens.operators.ordering import max_before
@@ -76,8 +77,7 @@ def late_log_rows(order_logs: DataFrame, product_logs: DataFrame) -> DataFrame:
         with_prior = max_before(rows, "log_id", "timestamp", "prior_max")
         parts.append(with_prior.where(F.col("timestamp") < F.col("prior_max")).select(
             F.lit(name).alias("table_name"), "log_id", "timestamp", "prior_max",
-            (F.unix_timestamp(F.col("prior_max").cast("timestamp"))
-             - F.unix_timestamp(F.col("timestamp").cast("timestamp"))).cast("bigint").alias("lateness_seconds")))
+            seconds_between(F.col("timestamp"), F.col("prior_max")).alias("lateness_seconds")))
     return parts[0].unionByName(parts[1])
 
 

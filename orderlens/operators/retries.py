@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.text import seconds_between, wall_seconds
+
 
 def repeated_requests(change_requests: DataFrame, within_seconds: int = 300) -> DataFrame:
     """seq, original_seq, gap_seconds for each request repeating an earlier one.
@@ -19,14 +21,14 @@ def repeated_requests(change_requests: DataFrame, within_seconds: int = 300) ->
     rows = (change_requests.dropDuplicates(["seq"])
             .select("seq", "ts", F.xxhash64("method", "path", F.coalesce("body", F.lit("\u0000null"))).alias("h"),
                     "method", "path", "body",
-                    F.floor(F.unix_timestamp(F.col("ts").cast("timestamp")) / within_seconds).cast("bigint").alias("b")))
+                    F.floor(wall_seconds(F.col("ts")) / within_seconds).cast("bigint").alias("b")))
     later = rows.alias("r")
     earlier = rows.select(F.col("seq").alias("o_seq"), F.col("ts").alias("o_ts"), F.col("h").alias("o_h"),
                           F.col("method").alias("o_method"), F.col("path").alias("o_path"),
                           F.col("body").alias("o_body"),
                           F.explode(F.array(F.col("b"), F.col("b") + 1)).alias("o_b"))
     matched = later.join(earlier, (F.col("r.h") == F.col("o_h")) & (F.col("r.b") == F.col("o_b")))
-    gap = F.unix_timestamp(F.col("ts").cast("timestamp")) - F.unix_timestamp(F.col("o_ts").cast("timestamp"))
+    gap = seconds_between(F.col("o_ts"), F.col("ts"))
     matched = matched.where(
         (F.col("o_seq") < F.col("seq")) & (gap >= 0) & (gap <= within_seconds)
         & (F.col("method") == F.col("o_method")) & (F.col("path") == F.col("o_path"))
