@@ -174,7 +174,8 @@ def update_order_statuses(t: Tables, commands: DataFrame, born: DataFrame | None
     return t.replace(shop_orders=orders, order_logs=order_logs), result
 
 
-def edit_orders(t: Tables, commands: DataFrame, born: DataFrame | None = None) -> tuple[Tables, DataFrame]:
+def edit_orders(t: Tables, commands: DataFrame, born: DataFrame | None = None,
+                born_customers: DataFrame | None = None) -> tuple[Tables, DataFrame]:
     """Edit orders: overwrite customer and order fields, swap lines, move stock, log each edit.
 
     Rejections: ``order_not_found``; ``duplicate_id_number`` when the sent id
@@ -190,10 +191,22 @@ def edit_orders(t: Tables, commands: DataFrame, born: DataFrame | None = None) -
     cmds = cmds.withColumn("reject_reason", _reason(F.col("reject_reason"), "order_not_found", ~F.col("_found")))
     owners = t.shop_orders.select(F.col("order_id").alias("target_id"), F.col("customer_id").alias("_owner"))
     stored_customers = t.customers.select(F.col("customer_id").alias("_owner"), F.lit(True).alias("_owner_stored"))
-    holders = (t.customers.where(F.col("id_number").isNotNull()).groupBy(F.col("id_number").alias("_idn"))
-               .agg(F.min("customer_id").alias("_holder"), F.max("customer_id").alias("_holder_max")))
     cmds = (cmds.join(owners, "target_id", "left").join(stored_customers, "_owner", "left")
-            .withColumn("_idn", F.col("customer.id_number")).join(holders, "_idn", "left"))
+            .withColumn("_idn", F.col("customer.id_number")))
+    if born_customers is None:
+        holders = (t.customers.where(F.col("id_number").isNotNull()).groupBy(F.col("id_number").alias("_idn"))
+                   .agg(F.min("customer_id").alias("_holder"), F.max("customer_id").alias("_holder_max")))
+        cmds = cmds.join(holders, "_idn", "left")
+    else:
+        # Customers created in the same replay hold their number only for later commands.
+        holding = (t.customers.where(F.col("id_number").isNotNull())
+                   .select(F.col("id_number").alias("_idn"), F.col("customer_id").alias("_h"))
+                   .join(born_customers.select(F.col("customer_id").alias("_h"), F.col("seq").alias("_hb")), "_h",
+                         "left"))
+        seen = (cmds.select("seq", "_idn").join(holding, "_idn")
+                .where(F.col("_hb").isNull() | (F.col("_hb") < F.col("seq")))
+                .groupBy("seq").agg(F.min("_h").alias("_holder"), F.max("_h").alias("_holder_max")))
+        cmds = cmds.join(seen, "seq", "left")
     candidates = cmds.where(F.col("reject_reason").isNull())
     claims = (candidates.where(F.col("_holder").isNull() & F.col("_owner_stored"))
               .groupBy("_idn").agg(F.min_by("_owner", "seq").alias("_claimer"), F.min("seq").alias("_claim_seq")))
@@ -414,7 +427,8 @@ def apply_all(t: Tables, commands: DataFrame) -> tuple[Tables, DataFrame]:
     placed = materialize(placed)
     born_orders = placed.where(F.col("reject_reason").isNull()).select("order_id", "seq")
     t2, statuses = update_order_statuses(t1, commands, born=born_orders)
-    t3, edits = edit_orders(t2, commands, born=born_orders)
+    born_customers = placed.where(F.col("new_customer")).select("customer_id", "seq")
+    t3, edits = edit_orders(t2, commands, born=born_orders, born_customers=born_customers)
     edits = materialize(edits)
     t4, added = add_products(t3, commands)
     added = materialize(added)
