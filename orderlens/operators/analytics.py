@@ -177,11 +177,10 @@ def dashboard_alerts(products: DataFrame, shop_orders: DataFrame) -> DataFrame:
 
 def product_rank_in_category(order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Stored products with at least one line, ranked by units sold within their category."""
-    from pyspark.sql import Window
+    from orderlens.operators.ordering import rank_within
     sold = (product_sales(order_items, products)
             .select("product_id", "category", F.coalesce("units", F.lit(0).cast("bigint")).alias("units")))
-    w = Window.partitionBy("category").orderBy(F.desc("units"))
-    return sold.withColumn("unit_rank", F.rank().over(w).cast("int"))
+    return rank_within(sold, "category", "units", "product_id", "unit_rank")
 
 
 SALES_BY_CATEGORY_SQL = """

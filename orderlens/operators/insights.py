@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.text import seconds_between
 from orderlens.operators.integrity import status_rows
 from orderlens.operators.lookup import distinct_logs
+from orderlens.operators.ordering import rank_within
 
 CREATED_ACTIONS = ("Order created", "Order created (Seed)")
 DELIVERED_ACTION = "Status changed to Delivered"
@@ -51,11 +52,13 @@ def customer_order_summary(customers: DataFrame, shop_orders: DataFrame) -> Data
 
 
 def customer_spend_rank_by_city(customers: DataFrame, shop_orders: DataFrame) -> DataFrame:
-    """Customers ranked by money spent within their exact city; unknown spend ranks last."""
+    """Customers ranked by money spent within their exact city; unknown spend ranks last.
+
+    Ranking spreads a large city over many tasks (``ordering.rank_within``).
+    """
     spend = (orders_per_customer(shop_orders).select("customer_id", "spent")
              .join(customers.select("customer_id", "city"), "customer_id"))
-    w = Window.partitionBy("city").orderBy(F.desc_nulls_last("spent"))
-    return spend.select("customer_id", "city", "spent", F.rank().over(w).cast("int").alias("spend_rank"))
+    return rank_within(spend.select("customer_id", "city", "spent"), "city", "spent", "customer_id", "spend_rank")
 
 
 def monthly_sales_by_category(order_items: DataFrame, shop_orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -76,3 +76,34 @@ def materialize(df: DataFrame) -> DataFrame:
         from orderlens.session import ensure_checkpoint_dir
         ensure_checkpoint_dir(spark)
     return df.checkpoint(eager=True)
+
+
+def rank_within(df: DataFrame, group: str, value: str, tiebreak: str, out: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = 1 + the number of rows of the same ``group`` with a strictly larger ``value``.
+
+    Nulls rank after every non-null value and tie with each other, like
+    ``rank()`` over ``partitionBy(group).orderBy(desc_nulls_last(value))``,
+    but without putting a whole group in one task: rows are range-partitioned
+    by (group, value) so a large group spreads over many partitions; each
+    row's position inside its group is its position inside its partition plus
+    the row counts of the group in earlier partitions (a small table with one
+    row per partition and group); tied rows take the smallest position of
+    their (group, value).
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.asc_nulls_first(group), F.desc_nulls_last(value), F.asc(tiebreak)]
+    placed = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_idx", F.monotonically_increasing_id()))
+    placed = materialize(placed)
+    blocks = (placed.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first")))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(F.col("_part").alias("_bp"), F.col(group).alias("_bg"), "_first",
+                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    positioned = (placed.join(blocks, (F.col("_part") == F.col("_bp")) & F.col(group).eqNullSafe(F.col("_bg")))
+                  .withColumn("_pos", F.col("_offset") + F.col("_idx") - F.col("_first")))
+    firsts = (positioned.groupBy(group, value).agg(F.min("_pos").alias("_min_pos"))
+              .select(F.col(group).alias("_g"), F.col(value).alias("_v"), "_min_pos"))
+    joined = positioned.join(firsts, F.col(group).eqNullSafe(F.col("_g")) & F.col(value).eqNullSafe(F.col("_v")))
+    return joined.select(*df.columns, (F.col("_min_pos") + 1).cast("int").alias(out))
