@@ -213,7 +213,7 @@ a AS (SELECT order_id,
              MIN(CASE WHEN action IN ('Order created', 'Order created (Seed)') THEN timestamp END) AS created_at,
              MIN(CASE WHEN action = 'Status changed to Delivered' THEN timestamp END) AS delivered_at
       FROM l GROUP BY order_id)
-SELECT order_id, created_at, delivered_at, (epoch(delivered_at) - epoch(created_at)) / 3600.0 AS hours
+SELECT order_id, created_at, delivered_at, CAST(epoch(delivered_at) - epoch(created_at) AS DOUBLE) / 3600.0 AS hours
 FROM a WHERE created_at IS NOT NULL AND delivered_at IS NOT NULL
 """
 
@@ -236,7 +236,7 @@ FROM s
 
 MONTHLY_SALES_BY_CATEGORY_SQL = """
 SELECT CAST(date_trunc('month', o.date) AS DATE) AS month, p.category,
-       SUM(oi.quantity) AS units, CAST(SUM(oi.quantity * p.price) AS DECIMAL(38,2)) AS revenue
+       CAST(SUM(oi.quantity) AS BIGINT) AS units, CAST(SUM(oi.quantity * p.price) AS DECIMAL(38,2)) AS revenue
 FROM order_items oi JOIN shop_orders o ON oi.order_id = o.order_id
 JOIN products p ON oi.product_id = p.product_id
 GROUP BY 1, 2
@@ -250,9 +250,9 @@ WITH u AS (
     AND o.creation_timestamp < TIMESTAMP '2026-01-01 00:00:00'
   GROUP BY oi.product_id)
 SELECT p.product_id, p.quantity, CAST(COALESCE(u.units_window, 0) AS BIGINT) AS units_window,
-       COALESCE(u.units_window, 0) / 28.0 AS daily_rate,
+       CAST(COALESCE(u.units_window, 0) AS DOUBLE) / 28.0 AS daily_rate,
        CASE WHEN p.quantity IS NOT NULL AND COALESCE(u.units_window, 0) > 0
-            THEN p.quantity / (COALESCE(u.units_window, 0) / 28.0) END AS cover_days
+            THEN CAST(p.quantity AS DOUBLE) / (CAST(COALESCE(u.units_window, 0) AS DOUBLE) / 28.0) END AS cover_days
 FROM products p LEFT JOIN u ON p.product_id = u.product_id
 """
 

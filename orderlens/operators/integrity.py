@@ -253,10 +253,10 @@ WHERE o.status IS DISTINCT FROM l.log_status
 
 STOCK_AS_OF_SQL = """
 WITH later AS (
-  SELECT product_id, SUM(quantity_change) AS later_change
+  SELECT product_id, CAST(SUM(quantity_change) AS BIGINT) AS later_change
   FROM (SELECT DISTINCT * FROM product_logs) WHERE timestamp > TIMESTAMP '2025-07-01 00:00:00'
   GROUP BY product_id)
-SELECT p.product_id, p.quantity AS quantity_now, COALESCE(l.later_change, 0) AS later_change,
-       p.quantity - COALESCE(l.later_change, 0) AS quantity_as_of
+SELECT p.product_id, p.quantity AS quantity_now, CAST(COALESCE(l.later_change, 0) AS BIGINT) AS later_change,
+       CAST(p.quantity - COALESCE(l.later_change, 0) AS BIGINT) AS quantity_as_of
 FROM products p LEFT JOIN later l ON p.product_id = l.product_id
 """
