@@ -75,8 +75,10 @@ def order_totals(order_items: DataFrame, products: DataFrame) -> DataFrame:
 
 def category_share(order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's revenue and its fraction of all revenue (for the pie chart)."""
+    from pyspark.sql import Window
     sales = sales_by_category(order_items, products)
-    grand = sales.agg(F.sum("total_sales").alias("grand")).scalar()
+    # One row per category: the grand total is a window over that small result.
+    grand = F.sum("total_sales").over(Window.partitionBy())
     share = F.when((grand != 0) & F.col("total_sales").isNotNull(),
                    F.col("total_sales").cast("double") / grand.cast("double"))
     return sales.select("category", "total_sales", share.alias("share"))

@@ -127,8 +127,9 @@ SEGMENTS = (
 def customer_segments(customers: DataFrame, shop_orders: DataFrame, as_of: str = "2026-01-01") -> DataFrame:
     """Recency, frequency and spend scores (1-5, by quintile) and a segment per ordering customer.
 
-    Quintile boundaries come from one approximate-percentile aggregate, so no
-    step ranks all customers in a single task.
+    Quintile boundaries come from one approximate-percentile aggregate (twelve
+    numbers read back as plan literals), so no step ranks all customers in a
+    single task.
     """
     stats = customer_order_summary(customers, shop_orders).withColumn(
         "recency_days", F.datediff(F.lit(as_of).cast("date"), F.col("last_order_date")))
@@ -137,11 +138,11 @@ def customer_segments(customers: DataFrame, shop_orders: DataFrame, as_of: str =
     qs = [0.2, 0.4, 0.6, 0.8]
     bounds = stats.agg(F.percentile_approx("recency_days", qs, 10000).alias("r"),
                        F.percentile_approx("orders", qs, 10000).alias("f"),
-                       F.percentile_approx("spend", qs, 10000).alias("m"))
+                       F.percentile_approx("spend", qs, 10000).alias("m")).first()
 
     def score(col: str, bound: str, higher_is_better: bool) -> Column:
-        b = bounds.select(bound).scalar()
-        above = sum((F.col(col) > b[i]).cast("int") for i in range(4))
+        b = (bounds[bound] if bounds is not None else None) or []
+        above = sum(((F.col(col) > F.lit(v)).cast("int") for v in b if v is not None), F.lit(0))
         return (F.lit(1) + above) if higher_is_better else (F.lit(5) - above)
 
     scored = stats.select("customer_id", "name", "recency_days", "orders", "spent",

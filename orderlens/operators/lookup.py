@@ -127,10 +127,10 @@ def order_details(shop_orders, customers, order_items, products, ids) -> DataFra
                            order_lines(order_items, products, ids))
 
 
-def busiest_order(order_items: DataFrame) -> Column:
-    """Scalar: the order id with the most lines (smallest id on ties)."""
+def busiest_order(order_items: DataFrame) -> int | None:
+    """The order id with the most lines (smallest id on ties), or None without lines."""
     per_order = order_items.where(F.col("order_id").isNotNull()).groupBy("order_id").count()
-    return per_order.agg(F.min_by("order_id", F.struct(-F.col("count"), F.col("order_id")))).scalar()
+    return per_order.agg(F.min_by("order_id", F.struct(-F.col("count"), F.col("order_id")))).first()[0]
 
 
 def order_edit_sheet(products: DataFrame, order_items: DataFrame, order_id) -> DataFrame:
