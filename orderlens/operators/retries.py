@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.text import seconds_between, wall_seconds
+from orderlens.functions.text import wall_seconds
 
 
 def repeated_requests(change_requests: DataFrame, within_seconds: int = 300) -> DataFrame:
@@ -14,27 +14,41 @@ def repeated_requests(change_requests: DataFrame, within_seconds: int = 300) ->
     A retry has the same method, path and body (byte for byte; two missing
     bodies match) as a request with a smaller seq sent at most
     ``within_seconds`` earlier and not later. The original is the largest such
-    seq. Candidates are found with an equi-join on the request content and a
-    time bucket of ``within_seconds``, so only requests close in time are ever
-    compared.
+    seq.
+
+    Most retries follow their original directly, so the previous request with
+    the same content (by seq) settles almost every row in one sort-based pass.
+    Only the rest (rows whose previous copy is out of the time range, such as
+    late arrivals) are matched against copies sent close in time, through an
+    equi-join on the content and a time bucket of ``within_seconds``.
     """
+    body = F.coalesce("body", F.lit("\u0000null"))
     rows = (change_requests.dropDuplicates(["seq"])
-            .select("seq", "ts", F.xxhash64("method", "path", F.coalesce("body", F.lit("\u0000null"))).alias("h"),
-                    "method", "path", "body",
-                    F.floor(wall_seconds(F.col("ts")) / within_seconds).cast("bigint").alias("b")))
-    later = rows.alias("r")
-    earlier = rows.select(F.col("seq").alias("o_seq"), F.col("ts").alias("o_ts"), F.col("h").alias("o_h"),
-                          F.col("method").alias("o_method"), F.col("path").alias("o_path"),
-                          F.col("body").alias("o_body"),
-                          F.explode(F.array(F.col("b"), F.col("b") + 1)).alias("o_b"))
-    matched = later.join(earlier, (F.col("r.h") == F.col("o_h")) & (F.col("r.b") == F.col("o_b")))
-    gap = seconds_between(F.col("o_ts"), F.col("ts"))
-    matched = matched.where(
-        (F.col("o_seq") < F.col("seq")) & (gap >= 0) & (gap <= within_seconds)
-        & (F.col("method") == F.col("o_method")) & (F.col("path") == F.col("o_path"))
-        & F.col("body").eqNullSafe(F.col("o_body")))
-    return (matched.groupBy("seq").agg(F.max_by(F.struct("o_seq", gap.alias("g")), "o_seq").alias("m"))
+            .select("seq", "ts", "method", "path", "body",
+                    F.xxhash64("method", "path", body).alias("h"), wall_seconds(F.col("ts")).alias("w")))
+    same_content = Window.partitionBy("h").orderBy("seq")
+    rows = rows.withColumn("p", F.lag(F.struct("seq", "w", "method", "path", "body")).over(same_content))
+    gap = F.col("w") - F.col("p.w")
+    settled_now = (F.col("p").isNotNull() & (F.col("p.method") == F.col("method")) & (F.col("p.path") == F.col("path"))
+                   & F.col("p.body").eqNullSafe(F.col("body")) & (gap >= 0) & (gap <= within_seconds))
+    rows = rows.withColumn("_settled", F.coalesce(settled_now, F.lit(False)))
+    direct = rows.where("_settled").select("seq", F.col("p.seq").alias("original_seq"),
+                                           gap.cast("bigint").alias("gap_seconds"))
+    open_rows = rows.where(~F.col("_settled")).select(
+        "seq", "w", "h", "method", "path", "body", F.floor(F.col("w") / within_seconds).cast("bigint").alias("b"))
+    copies = rows.select(F.col("seq").alias("o_seq"), F.col("w").alias("o_w"), F.col("h").alias("o_h"),
+                         F.col("method").alias("o_method"), F.col("path").alias("o_path"),
+                         F.col("body").alias("o_body"),
+                         F.explode(F.array(F.floor(F.col("w") / within_seconds).cast("bigint"),
+                                           F.floor(F.col("w") / within_seconds).cast("bigint") + 1)).alias("o_b"))
+    far_gap = F.col("w") - F.col("o_w")
+    matched = (open_rows.join(copies, (F.col("h") == F.col("o_h")) & (F.col("b") == F.col("o_b")))
+               .where((F.col("o_seq") < F.col("seq")) & (far_gap >= 0) & (far_gap <= within_seconds)
+                      & (F.col("method") == F.col("o_method")) & (F.col("path") == F.col("o_path"))
+                      & F.col("body").eqNullSafe(F.col("o_body"))))
+    late = (matched.groupBy("seq").agg(F.max_by(F.struct("o_seq", far_gap.alias("g")), "o_seq").alias("m"))
             .select("seq", F.col("m.o_seq").alias("original_seq"), F.col("m.g").cast("bigint").alias("gap_seconds")))
+    return direct.unionByName(late)
 
 
 REPEATED_REQUESTS_SQL = """

@@ -120,3 +120,28 @@ def test_retries_edge_cases(spark):
     df = spark.createDataFrame(rows, "seq bigint, ts timestamp_ntz, method string, path string, body string")
     got = sorted(tuple(r) for r in RT.repeated_requests(df).collect())
     assert got == [(2, 1, 299), (6, 4, 40)]
+
+
+def test_retries_against_brute_force(spark):
+    import random
+    rng = random.Random(11)
+    t0 = dt.datetime(2026, 1, 1, 8, 0, 0)
+    rows, seq = [], 0
+    for _ in range(400):
+        seq += 1
+        body = rng.choice([None, '{"a":1}', '{"a":2}'])
+        path = rng.choice(["/orders", "/orders/5/status"])
+        ts = t0 + dt.timedelta(seconds=rng.randint(0, 3000))
+        rows.append((seq, ts, "POST", path, body))
+    rows.append(rows[10])  # an exact repeat of one row
+    df = spark.createDataFrame(rows, "seq bigint, ts timestamp_ntz, method string, path string, body string")
+    got = {r.seq: (r.original_seq, r.gap_seconds) for r in RT.repeated_requests(df).collect()}
+    expected = {}
+    uniq = {r[0]: r for r in rows}
+    for s, ts, m, p, b in uniq.values():
+        cands = [o for o in uniq.values() if o[0] < s and (o[2], o[3], o[4]) == (m, p, b)
+                 and 0 <= (ts - o[1]).total_seconds() <= 300]
+        if cands:
+            best = max(cands, key=lambda o: o[0])
+            expected[s] = (best[0], int((ts - best[1]).total_seconds()))
+    assert got == expected and len(expected) > 20
