@@ -8,7 +8,7 @@ order would give:
 * overwrites keep the command with the highest ``seq`` (``max_by``);
 * every accepted command writes its own audit row;
 * new ids continue after the highest stored id, consecutive in ``seq`` order
-  (and line position), numbered in key-range buckets so no task sees the
+  (and line position), numbered on range-partitioned rows so no task sees the
   whole batch (see ``ordering.dense_numbers``).
 
 Each function returns ``(new tables, per-command result)``. A rejected command

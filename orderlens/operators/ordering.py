@@ -1,10 +1,12 @@
 """Order-dependent computations over a whole table without a single-task window.
 
-A running value over a global order (for example "the latest time among all
-rows with a smaller id") would put every row in one partition if written as a
-plain window. Here the key range is cut into buckets of about
-``rows_per_bucket`` rows: each bucket is summarised in parallel, the few bucket
-summaries are combined in order, and each row then needs only its own bucket.
+A running value over a global order (consecutive ids, "the latest time among
+all rows with a smaller id", the position of a row inside its group) would
+put every row in one partition if written as a plain window. Here rows are
+range-partitioned by the order (Spark samples the keys, so even one very
+large key group is split across partitions), each partition is handled in
+parallel, and a tiny table with one row per partition carries the running
+state from one partition to the next.
 """
 
 from __future__ import annotations
@@ -13,55 +15,52 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def key_buckets(df: DataFrame, key: str, rows_per_bucket: int = 1_000_000) -> Column:
-    """A bucket number per row: equal-width ranges of ``key`` sized for about
-    ``rows_per_bucket`` rows each.
+def _partitions(df: DataFrame, partitions: int | None) -> int:
+    return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    The range and count come from one aggregate whose single row is read back
-    as plan literals, which keeps the plans of later steps small.
-    """
-    row = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(key).alias("n")).first()
-    if row is None or row["lo"] is None:
-        return F.lit(0).cast("bigint")
-    buckets = max(1, -(-row["n"] // rows_per_bucket))
-    width = max(1, -(-(row["hi"] - row["lo"] + 1) // buckets))
-    return F.floor((F.col(key) - F.lit(row["lo"])) / F.lit(width)).cast("bigint")
+
+def range_placed(df: DataFrame, order: list, partitions: int | None = None) -> DataFrame:
+    """Rows sorted globally by ``order`` with ``__part`` (partition number, in order) and
+    ``__idx`` (increasing inside a partition), checkpointed so the layout is fixed."""
+    placed = (df.repartitionByRange(_partitions(df, partitions), *order).sortWithinPartitions(*order)
+              .withColumn("__part", F.spark_partition_id())
+              .withColumn("__idx", F.monotonically_increasing_id()))
+    return materialize(placed)
 
 
-def max_before(df: DataFrame, key: str, value: str, out: str, rows_per_bucket: int = 1_000_000) -> DataFrame:
+def max_before(df: DataFrame, key: str, value: str, out: str, partitions: int | None = None) -> DataFrame:
     """Add ``out``: the largest ``value`` among rows with a smaller ``key`` (null when none).
 
-    Keys are assumed distinct. Work per task is bounded by the bucket size, the
-    bucket summary holds one row per bucket.
+    Keys are assumed distinct. Each range partition takes the running maximum
+    of its own rows; the maximum of all earlier partitions comes from a table
+    with one row per partition.
     """
-    bucketed = df.withColumn("_bucket", key_buckets(df, key, rows_per_bucket))
-    per_bucket = bucketed.groupBy("_bucket").agg(F.max(value).alias("_bucket_max"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select("_bucket", F.max("_bucket_max").over(earlier).alias("_carried"))
-    inside = Window.partitionBy("_bucket").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    return (bucketed.join(carried, "_bucket")
-            .withColumn(out, F.greatest(F.col("_carried"), F.max(value).over(inside)))
-            .drop("_bucket", "_carried"))
+    placed = range_placed(df, [F.asc(key)], partitions)
+    per_part = placed.groupBy("__part").agg(F.max(value).alias("__part_max"))
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_part.select("__part", F.max("__part_max").over(earlier).alias("__carried"))
+    inside = Window.partitionBy("__part").orderBy("__idx").rowsBetween(Window.unboundedPreceding, -1)
+    return (placed.join(F.broadcast(carried), "__part")
+            .withColumn(out, F.greatest(F.col("__carried"), F.max(value).over(inside)))
+            .drop("__part", "__idx", "__carried"))
 
 
 def dense_numbers(df: DataFrame, order_cols: list[str], start: Column | int, out: str,
-                  bucket_key: str | None = None, rows_per_bucket: int = 1_000_000) -> DataFrame:
+                  partitions: int | None = None) -> DataFrame:
     """Add ``out``: consecutive numbers ``start + 1, start + 2, ...`` in ``order_cols`` order.
 
-    The first order column (or ``bucket_key``) must be a bigint. Rows are
-    numbered inside key-range buckets, and each bucket is offset by the row
-    counts of the buckets before it, so no task sees the whole table.
+    ``order_cols`` must identify rows uniquely. A row's number is its place
+    inside its range partition plus the row counts of all earlier partitions.
     """
-    bucket_key = bucket_key or order_cols[0]
     start = start if isinstance(start, Column) else F.lit(start)
-    bucketed = df.withColumn("_bucket", key_buckets(df, bucket_key, rows_per_bucket))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy("_bucket").orderBy(*order_cols)
-    return (bucketed.join(offsets, "_bucket")
-            .withColumn(out, (start.cast("bigint") + F.col("_offset") + F.row_number().over(inside)).cast("bigint"))
-            .drop("_bucket", "_offset"))
+    placed = range_placed(df, [F.asc_nulls_first(c) for c in order_cols], partitions)
+    counts = placed.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__idx").alias("__first"))
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__part", "__first", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
+    return (placed.join(F.broadcast(offsets), "__part")
+            .withColumn(out, (start.cast("bigint") + F.col("__offset") + F.col("__idx") - F.col("__first") + 1)
+                        .cast("bigint"))
+            .drop("__part", "__idx", "__first", "__offset"))
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -90,20 +89,15 @@ def rank_within(df: DataFrame, group: str, value: str, tiebreak: str, out: str,
     row per partition and group); tied rows take the smallest position of
     their (group, value).
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.asc_nulls_first(group), F.desc_nulls_last(value), F.asc(tiebreak)]
-    placed = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_idx", F.monotonically_increasing_id()))
-    placed = materialize(placed)
-    blocks = (placed.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first")))
-    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(F.col("_part").alias("_bp"), F.col(group).alias("_bg"), "_first",
-                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    positioned = (placed.join(blocks, (F.col("_part") == F.col("_bp")) & F.col(group).eqNullSafe(F.col("_bg")))
-                  .withColumn("_pos", F.col("_offset") + F.col("_idx") - F.col("_first")))
-    firsts = (positioned.groupBy(group, value).agg(F.min("_pos").alias("_min_pos"))
-              .select(F.col(group).alias("_g"), F.col(value).alias("_v"), "_min_pos"))
-    joined = positioned.join(firsts, F.col(group).eqNullSafe(F.col("_g")) & F.col(value).eqNullSafe(F.col("_v")))
-    return joined.select(*df.columns, (F.col("_min_pos") + 1).cast("int").alias(out))
+    placed = range_placed(df, order, partitions)
+    blocks = (placed.groupBy("__part", group).agg(F.count(F.lit(1)).alias("__n"), F.min("__idx").alias("__first")))
+    earlier = Window.partitionBy(group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(F.col("__part").alias("__bp"), F.col(group).alias("__bg"), "__first",
+                           F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
+    positioned = (placed.join(blocks, (F.col("__part") == F.col("__bp")) & F.col(group).eqNullSafe(F.col("__bg")))
+                  .withColumn("__pos", F.col("__offset") + F.col("__idx") - F.col("__first")))
+    firsts = (positioned.groupBy(group, value).agg(F.min("__pos").alias("__min_pos"))
+              .select(F.col(group).alias("__g"), F.col(value).alias("__v"), "__min_pos"))
+    joined = positioned.join(firsts, F.col(group).eqNullSafe(F.col("__g")) & F.col(value).eqNullSafe(F.col("__v")))
+    return joined.select(*df.columns, (F.col("__min_pos") + 1).cast("int").alias(out))
