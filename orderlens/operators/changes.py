@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.skus import format_sku, sku_number
-from orderlens.operators.ordering import dense_numbers, materialize
+from orderlens.operators.ordering import dense_numbers, materialize, range_placed
 from orderlens.schemas import CUSTOMER_FIELDS
 from orderlens.sources.tables import Tables
 
@@ -324,11 +324,15 @@ def update_products(t: Tables, commands: DataFrame, born: DataFrame | None = Non
         found = found & F.coalesce(F.col("_died") > F.col("seq"), F.lit(True))
     cmds = (cmds.withColumn("reject_reason", _reason(F.col("reject_reason"), "product_not_found", ~found))
             .withColumn("reject_reason", _reason(F.col("reject_reason"), "missing_data", F.col("_old").isNull())))
-    accepted = _accepted(cmds).withColumnRenamed("target_id", "product_id")
-    previous = F.lag("quantity").over(Window.partitionBy("product_id").orderBy("seq"))
-    accepted = materialize(
-        accepted.withColumn("quantity_change", F.col("quantity") - F.coalesce(previous, F.col("_old"))))
     cmds = materialize(cmds)
+    accepted = _accepted(cmds).withColumnRenamed("target_id", "product_id")
+    # Each accepted update's change is its quantity minus the one before it (or the stored one).
+    base = (accepted.groupBy("product_id").agg(F.max("_old").alias("base_qty"))
+            .withColumn("born_seq", F.lit(None).cast("bigint")))
+    settings = accepted.select("product_id", "seq", F.lit(None).cast("bigint").alias("delta"),
+                               F.col("quantity").alias("set_qty"))
+    _, changes = replay_stock(base, settings)
+    accepted = materialize(accepted.join(changes, ["product_id", "seq"]))
     last = accepted.groupBy("product_id").agg(
         F.max_by(F.struct("name", "category", "price", "quantity", "min_quantity", "ts"), "seq").alias("_new"))
     products = t.products.join(last, "product_id", "left")
@@ -372,7 +376,7 @@ def delete_products_in_replay(t: Tables, commands: DataFrame, born: DataFrame) -
     return t.replace(products=products), marked.select("seq", "product_id", "existed")
 
 
-def replay_stock(base: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+def replay_stock(base: DataFrame, events: DataFrame, partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Stock after a sequence of movements and absolute settings, per product, in seq order.
 
     ``base``: product_id, base_qty, born_seq (null for a product stored before
@@ -382,23 +386,49 @@ def replay_stock(base: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFra
 
     Returns (product_id, final_qty) and, per setting, (product_id, seq,
     quantity_change): the set quantity minus the stock just before it.
+
+    The scan runs on events range-partitioned by (product, seq), so a product
+    with a large share of all events is split over tasks: each (partition,
+    product) block is scanned in its own task, and a table with one row per
+    block carries the running total and the last setting across partitions.
     """
     ev = (events.join(base, "product_id")
           .where(F.col("born_seq").isNull() | (F.col("seq") > F.col("born_seq")))
-          .withColumn("delta", F.coalesce("delta", F.lit(0).cast("bigint"))))
-    w = Window.partitionBy("product_id").orderBy("seq")
-    ev = ev.withColumn("cum_before", F.coalesce(
-        F.sum("delta").over(w.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("bigint")))
-    setting = F.when(F.col("set_qty").isNotNull(), F.struct(F.col("set_qty").alias("q"), F.col("cum_before").alias("c")))
-    ev = ev.withColumn("prev_set", F.last(setting, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)))
-    before = F.coalesce(F.col("prev_set.q") + (F.col("cum_before") - F.col("prev_set.c")),
-                        F.col("base_qty") + F.col("cum_before"))
-    changes = (ev.where(F.col("set_qty").isNotNull())
+          .groupBy("product_id", "seq")
+          .agg(F.coalesce(F.sum("delta"), F.lit(0)).cast("bigint").alias("delta"), F.max("set_qty").alias("set_qty")))
+    placed = range_placed(ev, [F.asc("product_id"), F.asc("seq")], partitions)
+    block = Window.partitionBy("__part", "product_id").orderBy("seq")
+    before_in_block = block.rowsBetween(Window.unboundedPreceding, -1)
+    placed = placed.withColumn("local_before", F.coalesce(F.sum("delta").over(before_in_block), F.lit(0)))
+    setting = F.when(F.col("set_qty").isNotNull(), F.struct(F.col("set_qty").alias("q"),
+                                                            F.col("local_before").alias("c")))
+    placed = placed.withColumn("local_prev_set", F.last(setting, ignorenulls=True).over(before_in_block))
+    blocks = (placed.groupBy("__part", "product_id")
+              .agg(F.sum("delta").alias("block_sum"),
+                   F.max_by(F.struct(F.col("set_qty").alias("q"), F.col("local_before").alias("c")),
+                            F.when(F.col("set_qty").isNotNull(), F.col("seq"))).alias("block_set")))
+    earlier = Window.partitionBy("product_id").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("offset", F.coalesce(F.sum("block_sum").over(earlier), F.lit(0)))
+    global_set = F.when(F.col("block_set.q").isNotNull(),
+                        F.struct(F.col("block_set.q").alias("q"), (F.col("offset") + F.col("block_set.c")).alias("c")))
+    blocks = blocks.withColumn("carried_set", F.last(global_set, ignorenulls=True).over(earlier))
+    rows = placed.join(blocks.select("__part", "product_id", "offset", "carried_set"), ["__part", "product_id"])
+    cum_before = F.col("offset") + F.col("local_before")
+    prev = F.coalesce(F.when(F.col("local_prev_set").isNotNull(),
+                             F.struct(F.col("local_prev_set.q").alias("q"),
+                                      (F.col("offset") + F.col("local_prev_set.c")).alias("c"))),
+                      F.col("carried_set"))
+    rows = rows.join(base.select("product_id", "base_qty"), "product_id")
+    before = F.coalesce(prev["q"] + (cum_before - prev["c"]), F.col("base_qty") + cum_before)
+    changes = (rows.where(F.col("set_qty").isNotNull())
                .select("product_id", "seq", (F.col("set_qty") - before).alias("quantity_change")))
-    final = (ev.groupBy("product_id", "base_qty")
-             .agg(F.sum("delta").alias("total"),
-                  F.max_by(F.struct(F.col("set_qty").alias("q"), F.col("cum_before").alias("c")),
-                           F.when(F.col("set_qty").isNotNull(), F.col("seq"))).alias("last_set"))
+    last_block_set = F.when(F.col("block_set.q").isNotNull(),
+                            F.struct(F.col("__part").alias("p"), F.col("block_set.q").alias("q"),
+                                     (F.col("offset") + F.col("block_set.c")).alias("c")))
+    final = (blocks.groupBy("product_id")
+             .agg(F.sum("block_sum").alias("total"),
+                  F.max_by(last_block_set, F.when(last_block_set.isNotNull(), F.col("__part"))).alias("last_set"))
+             .join(base.select("product_id", "base_qty"), "product_id")
              .select("product_id", F.coalesce(F.col("last_set.q") + (F.col("total") - F.col("last_set.c")),
                                               F.col("base_qty") + F.col("total")).alias("final_qty")))
     return final, changes
