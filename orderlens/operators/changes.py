@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.skus import format_sku, sku_number
-from orderlens.operators.ordering import dense_numbers, materialize, range_placed
+from orderlens.operators.ordering import dense_numbers, materialize, number_within, range_placed
 from orderlens.schemas import CUSTOMER_FIELDS
 from orderlens.sources.tables import Tables
 
@@ -271,9 +271,9 @@ def add_products(t: Tables, commands: DataFrame) -> tuple[Tables, DataFrame]:
     cmds = commands.where(F.col("kind") == "add_product")
     base = (t.products.where(F.col("category").isNotNull()).groupBy("category")
             .agg(sku_number(F.max_by("sku", "product_id")).alias("_base")))
-    valid = (cmds.where(F.col("reject_reason").isNull()).join(base, "category", "left")
-             .withColumn("_n", F.row_number().over(Window.partitionBy("category").orderBy("seq")))
-             .withColumn("sku", format_sku(F.col("category"), F.coalesce("_base", F.lit(0)) + F.col("_n"))))
+    valid = number_within(cmds.where(F.col("reject_reason").isNull()).join(base, "category", "left"),
+                          "category", ["seq"], "_n")
+    valid = valid.withColumn("sku", format_sku(F.col("category"), F.coalesce("_base", F.lit(0)) + F.col("_n")))
     stored_skus = t.products.select("sku").where("sku IS NOT NULL").distinct().withColumn("_stored", F.lit(True))
     valid = valid.join(stored_skus, "sku", "left")
     first_stored = valid.where("_stored").groupBy("category").agg(F.min("_n").alias("_cut1"))
@@ -490,8 +490,12 @@ def apply_all(t: Tables, commands: DataFrame) -> tuple[Tables, DataFrame]:
                    .unionByName(lines.where(~F.col("placed")).join(winners, ["order_id", "seq"]).select(columns)))
 
     # Stock: movements and settings in seq order.
-    order_edits = accepted_edits.select("seq", "order_id").withColumn(
-        "prev_seq", F.lag("seq").over(Window.partitionBy("order_id").orderBy("seq")))
+    # The previous accepted edit of the same order: numbered per order, then joined on number - 1.
+    numbered_edits = number_within(accepted_edits.select("seq", "order_id"), "order_id", ["seq"], "_k")
+    order_edits = (numbered_edits.join(numbered_edits.select("order_id", (F.col("_k") + 1).alias("_k"),
+                                                             F.col("seq").alias("prev_seq")),
+                                       ["order_id", "_k"], "left")
+                   .select("seq", "order_id", "prev_seq"))
     edit_lines = lines.where(~F.col("placed"))
     returned_from_edit = (order_edits.where(F.col("prev_seq").isNotNull())
                           .join(edit_lines.select(F.col("seq").alias("prev_seq"), "order_id", "product_id",

@@ -77,6 +77,27 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _positions(df: DataFrame, group: str, order: list, partitions: int | None) -> DataFrame:
+    """Rows with ``__pos``: their 0-based place inside their ``group`` in ``order``
+    (which must start with the group), computed on range partitions."""
+    placed = range_placed(df, order, partitions)
+    blocks = (placed.groupBy("__part", group).agg(F.count(F.lit(1)).alias("__n"), F.min("__idx").alias("__first")))
+    earlier = Window.partitionBy(group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(F.col("__part").alias("__bp"), F.col(group).alias("__bg"), "__first",
+                           F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
+    return (placed.join(blocks, (F.col("__part") == F.col("__bp")) & F.col(group).eqNullSafe(F.col("__bg")))
+            .withColumn("__pos", F.col("__offset") + F.col("__idx") - F.col("__first")))
+
+
+def number_within(df: DataFrame, group: str, order_cols: list[str], out: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = 1, 2, ... inside each ``group`` in ``order_cols`` order (unique within a group),
+    like ``row_number()`` over ``partitionBy(group)``, with a large group spread over tasks."""
+    order = [F.asc_nulls_first(group)] + [F.asc_nulls_first(c) for c in order_cols]
+    positioned = _positions(df, group, order, partitions)
+    return positioned.select(*df.columns, (F.col("__pos") + 1).cast("bigint").alias(out))
+
+
 def rank_within(df: DataFrame, group: str, value: str, tiebreak: str, out: str, partitions: int | None = None) -> DataFrame:
     """Add ``out`` = 1 + the number of rows of the same ``group`` with a strictly larger ``value``.
 
@@ -90,13 +111,7 @@ def rank_within(df: DataFrame, group: str, value: str, tiebreak: str, out: str,
     their (group, value).
     """
     order = [F.asc_nulls_first(group), F.desc_nulls_last(value), F.asc(tiebreak)]
-    placed = range_placed(df, order, partitions)
-    blocks = (placed.groupBy("__part", group).agg(F.count(F.lit(1)).alias("__n"), F.min("__idx").alias("__first")))
-    earlier = Window.partitionBy(group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(F.col("__part").alias("__bp"), F.col(group).alias("__bg"), "__first",
-                           F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
-    positioned = (placed.join(blocks, (F.col("__part") == F.col("__bp")) & F.col(group).eqNullSafe(F.col("__bg")))
-                  .withColumn("__pos", F.col("__offset") + F.col("__idx") - F.col("__first")))
+    positioned = _positions(df, group, order, partitions)
     firsts = (positioned.groupBy(group, value).agg(F.min("__pos").alias("__min_pos"))
               .select(F.col(group).alias("__g"), F.col(value).alias("__v"), "__min_pos"))
     joined = positioned.join(firsts, F.col(group).eqNullSafe(F.col("__g")) & F.col(value).eqNullSafe(F.col("__v")))
