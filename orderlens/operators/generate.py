@@ -116,9 +116,9 @@ FAMILY_NAMES = ["Levi", "Cohen", "Mizrahi", "Peretz", "Biton", "Friedman", "Azul
 def number_catalog(items: DataFrame, order_col: str = "n") -> DataFrame:
     """First SKUs of a new catalogue: 1 to n within each category, in input order."""
     from orderlens.functions.skus import format_sku
-    from pyspark.sql import Window
-    n = F.row_number().over(Window.partitionBy("category").orderBy(order_col))
-    return items.withColumn("sku", format_sku(F.col("category"), n))
+    from orderlens.operators.ordering import number_within
+    numbered = number_within(items, "category", [order_col], "__n")
+    return numbered.withColumn("sku", format_sku(F.col("category"), F.col("__n"))).drop("__n")
 
 
 def _pick(words: list[str], seed: int, key: Column, field: str) -> Column:

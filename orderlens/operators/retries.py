@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import wall_seconds
+from orderlens.operators.ordering import number_within
 
 
 def repeated_requests(change_requests: DataFrame, within_seconds: int = 300) -> DataFrame:
@@ -17,7 +18,10 @@ def repeated_requests(change_requests: DataFrame, within_seconds: int = 300) ->
     seq.
 
     Most retries follow their original directly, so the previous request with
-    the same content (by seq) settles almost every row in one sort-based pass.
+    the same content (by seq) settles almost every row; it is found by
+    numbering the requests of each content on range partitions and joining
+    each to the one numbered before it, so a very common request is spread
+    over tasks.
     Only the rest (rows whose previous copy is out of the time range, such as
     late arrivals) are matched against copies sent close in time, through an
     equi-join on the content and a time bucket of ``within_seconds``.
@@ -26,8 +30,11 @@ def repeated_requests(change_requests: DataFrame, within_seconds: int = 300) ->
     rows = (change_requests.dropDuplicates(["seq"])
             .select("seq", "ts", "method", "path", "body",
                     F.xxhash64("method", "path", body).alias("h"), wall_seconds(F.col("ts")).alias("w")))
-    same_content = Window.partitionBy("h").orderBy("seq")
-    rows = rows.withColumn("p", F.lag(F.struct("seq", "w", "method", "path", "body")).over(same_content))
+    # The previous request with the same content hash: number requests per hash, join on number - 1.
+    rows = number_within(rows, "h", ["seq"], "_k")
+    previous = rows.select("h", (F.col("_k") + 1).alias("_k"),
+                           F.struct("seq", "w", "method", "path", "body").alias("p"))
+    rows = rows.join(previous, ["h", "_k"], "left")
     gap = F.col("w") - F.col("p.w")
     settled_now = (F.col("p").isNotNull() & (F.col("p.method") == F.col("method")) & (F.col("p.path") == F.col("path"))
                    & F.col("p.body").eqNullSafe(F.col("body")) & (gap >= 0) & (gap <= within_seconds))
