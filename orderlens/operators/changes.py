@@ -63,9 +63,19 @@ def apply_stock(products: DataFrame, moves: DataFrame) -> DataFrame:
     return out.select(products.columns)
 
 
-def append_logs(logs: DataFrame, entries: DataFrame, order_cols: list[str]) -> DataFrame:
-    """Append audit rows with new ids after the highest stored log id, in ``order_cols`` order."""
-    numbered = dense_numbers(entries, order_cols, high_water(logs, "log_id"), "log_id")
+def append_logs(logs: DataFrame, entries: DataFrame, order_cols: list[str] | None = None,
+                number: str | None = None) -> DataFrame:
+    """Append audit rows with new ids after the highest stored log id.
+
+    Ids follow ``order_cols`` order, or reuse an existing 1-based numbering
+    ``number`` of the entries (for instance the new lines' own numbering, when
+    every line writes one audit row in the same order).
+    """
+    start = high_water(logs, "log_id")
+    if number is not None:
+        numbered = entries.withColumn("log_id", (start + F.col(number)).cast("bigint"))
+    else:
+        numbered = dense_numbers(entries, order_cols, start, "log_id")
     return logs.unionByName(numbered.select(logs.columns))
 
 
@@ -98,26 +108,27 @@ def place_orders(t: Tables, commands: DataFrame) -> tuple[Tables, DataFrame]:
     cmds = materialize(cmds)
     accepted = _accepted(cmds)
     creators = accepted.where(F.col("seq") == F.col("_creator_seq"))
-    new_customers = materialize(
-        dense_numbers(creators, ["seq"], high_water(t.customers, "customer_id"), "customer_id"))
+    new_customers = dense_numbers(creators, ["seq"], high_water(t.customers, "customer_id"), "customer_id")
     new_ids = new_customers.select("_idn", F.col("customer_id").alias("_new_id"))
-    accepted = (dense_numbers(accepted, ["seq"], high_water(t.shop_orders, "order_id"), "order_id")
+    first_order = high_water(t.shop_orders, "order_id")
+    accepted = (dense_numbers(accepted, ["seq"], first_order, "order_id")
                 .join(new_ids, "_idn", "left")
                 .withColumn("customer_id", F.coalesce("_known_id", "_new_id")))
-    accepted = materialize(accepted)
     orders = accepted.select("order_id", "customer_id", "date", "status", "total",
                              F.col("ts").alias("creation_timestamp"), F.col("ts").alias("last_updated_timestamp"))
     lines = accepted.select("seq", "ts", "order_id", F.posexplode("items").alias("pos", "item"))
-    lines = materialize(
-        dense_numbers(lines, ["seq", "pos"], high_water(t.order_items, "order_item_id"), "order_item_id"))
+    first_line = high_water(t.order_items, "order_item_id")
+    lines = dense_numbers(lines, ["seq", "pos"], first_line, "order_item_id")
     lines = lines.select("seq", "pos", "ts", "order_item_id", "order_id", F.col("item.product_id").alias("product_id"),
                          F.col("item.quantity").alias("quantity"))
     moves = lines.select("product_id", (-F.col("quantity")).alias("delta"), F.col("ts").alias("ordered_ts"), "seq")
+    # One audit row per line and per order, in the same order as the new ids.
     product_logs = append_logs(t.product_logs, lines.select(
-        "seq", "pos", "product_id", F.lit(ORDER_PLACEMENT).alias("action"),
-        (-F.col("quantity")).alias("quantity_change"), F.col("ts").alias("timestamp")), ["seq", "pos"])
+        "product_id", F.lit(ORDER_PLACEMENT).alias("action"), (-F.col("quantity")).alias("quantity_change"),
+        F.col("ts").alias("timestamp"), (F.col("order_item_id") - first_line).alias("_k")), number="_k")
     order_logs = append_logs(t.order_logs, accepted.select(
-        "seq", "order_id", F.lit(ORDER_CREATED).alias("action"), F.col("ts").alias("timestamp")), ["seq"])
+        "order_id", F.lit(ORDER_CREATED).alias("action"), F.col("ts").alias("timestamp"),
+        (F.col("order_id") - first_order).alias("_k")), number="_k")
     new_tables = t.replace(
         customers=t.customers.unionByName(new_customers.select(
             "customer_id", *[F.col(f"customer.{f}").alias(f) for f in CUSTOMER_FIELDS])),
@@ -235,8 +246,7 @@ def edit_orders(t: Tables, commands: DataFrame, born: DataFrame | None = None,
     customers = customers.select(t.customers.columns)
     # Number the lines of every accepted edit, then keep the last edit's lines per order.
     new_lines = accepted.select("seq", "ts", "order_id", F.posexplode("items").alias("pos", "item"))
-    new_lines = materialize(
-        dense_numbers(new_lines, ["seq", "pos"], high_water(t.order_items, "order_item_id"), "order_item_id"))
+    new_lines = dense_numbers(new_lines, ["seq", "pos"], high_water(t.order_items, "order_item_id"), "order_item_id")
     new_lines = new_lines.select("seq", "pos", "ts", "order_item_id", "order_id",
                                  F.col("item.product_id").alias("product_id"), F.col("item.quantity").alias("quantity"))
     final_lines = new_lines.join(last_per_order.select("order_id", F.col("_win").alias("seq")), ["order_id", "seq"])
@@ -285,8 +295,8 @@ def add_products(t: Tables, commands: DataFrame) -> tuple[Tables, DataFrame]:
     valid = valid.join(taken, "category", "left")
     cut = F.least("_cut1", "_cut2")
     decided = materialize(valid.withColumn("_dup", F.coalesce(F.col("_n") >= cut, F.lit(False))))
-    accepted = materialize(dense_numbers(decided.where(~F.col("_dup")), ["seq"], high_water(t.products, "product_id"),
-                                         "product_id"))
+    accepted = dense_numbers(decided.where(~F.col("_dup")), ["seq"], high_water(t.products, "product_id"),
+                             "product_id")
     new_products = accepted.select(
         "product_id", "sku", "name", "category", "price", "quantity", "min_quantity",
         F.col("ts").alias("creation_timestamp"), F.lit(None).cast("timestamp_ntz").alias("last_updated_timestamp"),
@@ -480,8 +490,7 @@ def apply_all(t: Tables, commands: DataFrame) -> tuple[Tables, DataFrame]:
                                                 F.posexplode("items").alias("pos", "item")))
              .select("seq", "ts", "order_id", "placed", "pos", F.col("item.product_id").alias("product_id"),
                      F.col("item.quantity").alias("quantity")))
-    lines = materialize(dense_numbers(lines, ["seq", "pos"], high_water(t.order_items, "order_item_id"),
-                                      "order_item_id"))
+    lines = dense_numbers(lines, ["seq", "pos"], high_water(t.order_items, "order_item_id"), "order_item_id")
     winners = accepted_edits.groupBy("order_id").agg(F.max("seq").alias("seq"))
     edited = winners.select("order_id")
     columns = t.order_items.columns

@@ -69,8 +69,8 @@ def generate_orders(spark: SparkSession, t: Tables, n: int, seed: int = 42,
              .join(products.withColumnRenamed("_idx", "_pidx"), "_pidx")
              .withColumn("quantity", draw(seed, F.col("n"), F.col("pos"), "units", modulo=3) + 1)
              .join(t.products.select("product_id", "price"), "product_id"))
-    lines = materialize(
-        dense_numbers(lines, ["order_id", "pos"], high_water(t.order_items, "order_item_id"), "order_item_id"))
+    first_line = high_water(t.order_items, "order_item_id")
+    lines = dense_numbers(lines, ["order_id", "pos"], first_line, "order_item_id")
     totals = lines.groupBy("order_id").agg(
         F.coalesce(F.sum(F.col("quantity") * F.col("price")), F.lit(0)).cast("decimal(18,2)").alias("total"))
     new_orders = materialize(
@@ -80,14 +80,14 @@ def generate_orders(spark: SparkSession, t: Tables, n: int, seed: int = 42,
                 "creation_timestamp", F.col("creation_timestamp").alias("last_updated_timestamp")))
     moves = lines.select("product_id", (-F.col("quantity")).alias("delta"),
                          F.col("creation_timestamp").alias("ordered_ts"), F.col("order_id").alias("seq"))
+    # One audit row per line and per order, numbered like the lines and orders themselves.
     product_logs = append_logs(t.product_logs, lines.select(
-        "order_id", "pos", "product_id",
-        F.concat(F.lit("Sale (Order #"), F.col("order_id").cast("string"), F.lit(")")).alias("action"),
-        (-F.col("quantity")).alias("quantity_change"), F.col("creation_timestamp").alias("timestamp")),
-        ["order_id", "pos"])
+        "product_id", F.concat(F.lit("Sale (Order #"), F.col("order_id").cast("string"), F.lit(")")).alias("action"),
+        (-F.col("quantity")).alias("quantity_change"), F.col("creation_timestamp").alias("timestamp"),
+        (F.col("order_item_id") - first_line).alias("_k")), number="_k")
     order_logs = append_logs(t.order_logs, new_orders.select(
-        "order_id", F.lit(SEED_CREATED).alias("action"), F.col("creation_timestamp").alias("timestamp")),
-        ["order_id"])
+        "order_id", F.lit(SEED_CREATED).alias("action"), F.col("creation_timestamp").alias("timestamp"),
+        (F.col("order_id") - first_id).alias("_k")), number="_k")
     new_tables = t.replace(
         shop_orders=t.shop_orders.unionByName(new_orders),
         order_items=t.order_items.unionByName(lines.select(t.order_items.columns)),
