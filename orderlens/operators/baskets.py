@@ -11,6 +11,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators.ordering import materialize
+
 
 def baskets(order_items: DataFrame) -> DataFrame:
     """order_id, items: the distinct non-null product ids of each order (deleted products included)."""
@@ -24,7 +26,10 @@ def _mine(basket_df: DataFrame, min_count: int, n_baskets: int) -> DataFrame:
     # wanted count keeps the threshold exact despite floating point.
     support = (min_count - 0.5) / n_baskets
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(basket_df)
-    return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
+    # The itemsets are mined lazily from the baskets; write them once so every later use reads them.
+    sets = materialize(model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint")))
+    basket_df.unpersist()
+    return sets
 
 
 def frequent_itemsets(order_items: DataFrame, min_support: float) -> DataFrame:
@@ -32,6 +37,7 @@ def frequent_itemsets(order_items: DataFrame, min_support: float) -> DataFrame:
     b = baskets(order_items).cache()
     n = b.count()
     if n == 0:
+        b.unpersist()
         return b.select(F.col("items").cast("array<bigint>"), F.lit(0).alias("size"),
                         F.lit(0).cast("bigint").alias("freq")).limit(0)
     import math
@@ -47,6 +53,7 @@ def frequently_bought_together(order_items: DataFrame, min_orders: int) -> DataF
     empty = order_items.sparkSession.createDataFrame(
         [], "product_a bigint, product_b bigint, orders bigint, support_a bigint, support_b bigint")
     if n == 0:
+        b.unpersist()
         return empty
     sets = _mine(b, max(1, min_orders), n)
     singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("pid"), F.col("freq").alias("sup"))
