@@ -260,3 +260,18 @@ SELECT p.product_id, p.quantity AS quantity_now, CAST(COALESCE(l.later_change, 0
        CAST(p.quantity - COALESCE(l.later_change, 0) AS BIGINT) AS quantity_as_of
 FROM products p LEFT JOIN later l ON p.product_id = l.product_id
 """
+
+STOCK_RECONCILIATION_SQL = """
+WITH l AS (
+  SELECT product_id, CAST(COALESCE(SUM(quantity_change), 0) AS BIGINT) AS logged_change,
+         CAST(COALESCE(SUM(CASE WHEN action = 'Order Placement' OR starts_with(action, 'Sale (Order #')
+                                THEN quantity_change END), 0) AS BIGINT) AS logged_sales
+  FROM (SELECT DISTINCT * FROM product_logs) GROUP BY product_id),
+o AS (SELECT product_id, CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS units_in_lines
+      FROM order_items WHERE product_id IS NOT NULL GROUP BY product_id)
+SELECT p.product_id, p.quantity, COALESCE(l.logged_change, 0) AS logged_change,
+       COALESCE(l.logged_sales, 0) AS logged_sales, COALESCE(o.units_in_lines, 0) AS units_in_lines,
+       COALESCE(o.units_in_lines, 0) + COALESCE(l.logged_sales, 0) AS sales_gap,
+       p.quantity - COALESCE(l.logged_change, 0) AS implied_opening_stock
+FROM products p LEFT JOIN l ON p.product_id = l.product_id LEFT JOIN o ON p.product_id = o.product_id
+"""
