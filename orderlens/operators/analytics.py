@@ -289,3 +289,18 @@ SELECT category, MAX(product_id) AS product_id, arg_max_null(sku, product_id) AS
          AS next_number
 FROM products WHERE category IS NOT NULL GROUP BY category
 """
+
+
+def cart_totals(commands: DataFrame, products: DataFrame) -> DataFrame:
+    """seq, computed_total: value of each order request's items at current catalogue prices.
+
+    What the order form would show as the total of a cart (``commands`` with
+    ``items``, such as the output of ``commands.clean_cart``); items of
+    unknown products add nothing, and a cart with no priced item is null.
+    """
+    items = (commands.select("seq", F.explode("items").alias("item"))
+             .select("seq", F.col("item.product_id").alias("product_id"), F.col("item.quantity").alias("quantity")))
+    priced = items.join(products.select("product_id", "price"), "product_id", "left")
+    return (commands.select("seq").join(
+        priced.groupBy("seq").agg(F.sum(F.col("quantity") * F.col("price")).cast("decimal(38,2)")
+                                  .alias("computed_total")), "seq", "left"))

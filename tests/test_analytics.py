@@ -52,3 +52,13 @@ def test_empty_tables_give_empty_documents(spark, tmp_path):
         ("low_stock", "success", None, "All good! No items are currently low on stock."),
         ("pending_orders", "success", None, "Great job! No orders are pending shipment."),
     ]
+
+
+def test_cart_totals(spark):
+    from decimal import Decimal
+    carts = spark.createDataFrame([(1, [(1, 2), (2, 1)]), (2, [(9, 3)]), (3, [])],
+                                  "seq bigint, items array<struct<product_id:bigint,quantity:bigint>>")
+    products = spark.createDataFrame([(1, Decimal("10.50")), (2, Decimal("3.00"))],
+                                     "product_id bigint, price decimal(12,2)")
+    got = {r.seq: r.computed_total for r in A.cart_totals(carts, products).collect()}
+    assert got == {1: Decimal("24.00"), 2: None, 3: None}
