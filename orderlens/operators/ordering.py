@@ -15,14 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def range_placed(df: DataFrame, order: list, partitions: int | None = None) -> DataFrame:
     """Rows sorted globally by ``order`` with ``__part`` (partition number, in order) and
-    ``__idx`` (increasing inside a partition), checkpointed so the layout is fixed."""
-    placed = (df.repartitionByRange(_partitions(df, partitions), *order).sortWithinPartitions(*order)
+    ``__idx`` (increasing inside a partition), checkpointed so the layout is fixed.
+
+    Without ``partitions`` the count follows ``spark.sql.shuffle.partitions``
+    and adaptive execution may merge neighbouring small partitions, which
+    keeps the global order.
+    """
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    placed = (ranged.sortWithinPartitions(*order)
               .withColumn("__part", F.spark_partition_id())
               .withColumn("__idx", F.monotonically_increasing_id()))
     return materialize(placed)
