@@ -270,3 +270,44 @@ SELECT c.cohort_month,
 FROM a JOIN c ON a.customer_id = c.customer_id JOIN s ON c.cohort_month = s.cohort_month
 GROUP BY 1, 2, 4
 """
+
+
+def reorder_suggestions(products: DataFrame, order_items: DataFrame, shop_orders: DataFrame,
+                        as_of: str = "2026-01-01 00:00:00", window_days: int = 28,
+                        target_days: int = 28) -> DataFrame:
+    """Products to reorder and how many units, so stock covers ``target_days`` above the reorder level.
+
+    target_stock = min_quantity + ceil(daily_rate x target_days), with the
+    daily rate of ``days_of_stock_cover``; one row per stored product with
+    known stock and reorder level whose suggested_quantity
+    (target_stock - quantity) is positive.
+    """
+    cover = days_of_stock_cover(products, order_items, shop_orders, as_of, window_days)
+    target = F.col("min_quantity") + F.ceil(F.col("daily_rate") * target_days).cast("bigint")
+    return (cover.select("product_id", "daily_rate")
+            .join(products.select("product_id", "name", "quantity", "min_quantity")
+                  .where(F.col("quantity").isNotNull() & F.col("min_quantity").isNotNull()), "product_id")
+            .withColumn("target_stock", target)
+            .withColumn("suggested_quantity", F.col("target_stock") - F.col("quantity"))
+            .where(F.col("suggested_quantity") > 0)
+            .select("product_id", "name", "quantity", "min_quantity", "daily_rate", "target_stock",
+                    "suggested_quantity"))
+
+
+REORDER_SUGGESTIONS_SQL = """
+WITH u AS (
+  SELECT oi.product_id, SUM(oi.quantity) AS units_window
+  FROM order_items oi JOIN shop_orders o ON oi.order_id = o.order_id
+  WHERE o.creation_timestamp >= TIMESTAMP '2026-01-01 00:00:00' - INTERVAL 28 DAY
+    AND o.creation_timestamp < TIMESTAMP '2026-01-01 00:00:00'
+  GROUP BY oi.product_id),
+r AS (
+  SELECT p.product_id, p.name, p.quantity, p.min_quantity,
+         CAST(COALESCE(u.units_window, 0) AS DOUBLE) / 28.0 AS daily_rate
+  FROM products p LEFT JOIN u ON p.product_id = u.product_id
+  WHERE p.quantity IS NOT NULL AND p.min_quantity IS NOT NULL),
+t AS (SELECT *, CAST(min_quantity + CEIL(daily_rate * 28) AS BIGINT) AS target_stock FROM r)
+SELECT product_id, name, quantity, min_quantity, daily_rate, target_stock,
+       CAST(target_stock - quantity AS BIGINT) AS suggested_quantity
+FROM t WHERE target_stock - quantity > 0
+"""

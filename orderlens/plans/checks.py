@@ -98,3 +98,10 @@ def customer_segments_job(spark: SparkSession, root: str, as_of: str = "2026-01-
 def demand_forecast_job(spark: SparkSession, root: str, as_of: str = "2026-01-01") -> DataFrame:
     """Four-week unit forecast per product from two years of lines."""
     return I.demand_forecast(*_t(spark, root, "order_items", "shop_orders", "products"), as_of=as_of)
+
+
+def reorder_suggestions_job(spark: SparkSession, root: str, as_of: str = "2026-01-01 00:00:00",
+                            window_days: int = 28, target_days: int = 28) -> DataFrame:
+    """Products to reorder, with the units that restore four weeks of cover above the reorder level."""
+    return I.reorder_suggestions(*_t(spark, root, "products", "order_items", "shop_orders"),
+                                 as_of=as_of, window_days=window_days, target_days=target_days)
