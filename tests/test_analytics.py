@@ -62,3 +62,29 @@ def test_cart_totals(spark):
                                      "product_id bigint, price decimal(12,2)")
     got = {r.seq: r.computed_total for r in A.cart_totals(carts, products).collect()}
     assert got == {1: Decimal("24.00"), 2: None, 3: None}
+
+
+def test_cart_totals_on_the_request_log(spark, sf001):
+    import json
+    from decimal import Decimal
+    from orderlens.plans import changes as C
+    got = {r.seq: r.computed_total for r in C.cart_totals_job(spark, sf001).collect()}
+    prices = dict(duckdb_rows(sf001, "SELECT product_id, price FROM products"))
+    rows = duckdb_rows(sf001, "SELECT DISTINCT seq, body FROM change_requests WHERE "
+                              "(method = 'POST' AND path = '/orders') OR (method = 'PUT' AND path LIKE '/orders/%')")
+    checked = 0
+    for seq, body in rows:
+        try:
+            doc = json.loads(body)
+        except (TypeError, ValueError):
+            continue
+        items = doc.get("items") if isinstance(doc, dict) else None
+        if not isinstance(items, list) or not all(
+                isinstance(i, dict) and type(i.get("quantity")) is int and type(i.get("product_id")) is int
+                for i in items):
+            continue
+        values = [Decimal(i["quantity"]) * prices[i["product_id"]] for i in items
+                  if i["quantity"] > 0 and prices.get(i["product_id"]) is not None]
+        assert got[seq] == (sum(values) if values else None), seq
+        checked += 1
+    assert checked > 100
