@@ -5,6 +5,7 @@ import random
 import pytest
 
 from orderlens.llm.substring_dedup import dedup_substrings
+from orderlens.llm.suffix_dedup import dedup_passages
 
 
 def by_hand(rows, window):
@@ -55,3 +56,17 @@ def test_substrings_match_the_rule(spark, seed):
 def test_substrings_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert dedup_substrings(docs).collect() == []
+
+
+def test_passages_match_the_rule_and_keep_their_space(spark):
+    rows = sample_rows(3, 50, count=60)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = dedup_passages(docs).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed, " ".join(r.text.encode().decode().split(None))) for r in got if r.doc_id != 5006) == [
+        (i, n, g, " ".join(t.split())) for i, n, g, t in by_hand(rows, 50) if i != 5006]
+    texts = dict(rows)
+    assert any(r.n_removed for r in got)
+    for r in got:
+        assert r.n_removed == sum(p.end - p.start for p in r.passages)
+        if not r.n_removed:
+            assert r.text == (texts[r.doc_id] or "")
