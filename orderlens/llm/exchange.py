@@ -22,6 +22,8 @@ from orderlens.session import new_run_dir
 PACKED = "range int, block long, keys binary, facts binary"
 ANSWERS = "block long, keys binary, facts binary"
 BLOCK_DOCS, BLOCK_BYTES = 64, 400_000
+#: Bytes of text whose keys make one range.
+LEAST_RANGES, RANGE_BYTES = 64, 32_000_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -31,17 +33,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def key_ranges(df: DataFrame) -> int:
-    return 3 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def in_blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def in_blocks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
     """``block``, ``doc_id`` and ``text`` of every document, in blocks of about ``BLOCK_DOCS`` documents
-    or ``BLOCK_BYTES`` bytes, whichever is less. Null texts become empty."""
+    or ``BLOCK_BYTES`` bytes, whichever is less, and the number of key ranges for a text of this size.
+    Null texts become empty."""
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     count, size = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     blocks = 1 + max(count // BLOCK_DOCS, size // BLOCK_BYTES)
-    return rows.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), "doc_id", "text")
+    blocked = rows.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), "doc_id", "text")
+    return blocked, max(LEAST_RANGES, size // RANGE_BYTES)
 
 
 def pack(block: int, keys: np.ndarray, ranges: int, facts: np.ndarray | None = None) -> pa.Table:

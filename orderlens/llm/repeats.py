@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from orderlens.llm.exchange import PACKED, answered, in_blocks, key_ranges, pack, unpack
+from orderlens.llm.exchange import PACKED, answered, in_blocks, pack, unpack
 from orderlens.llm.words import Words, mix, utf8
 
 RESULT = "doc_id long, n_words long, n_removed long, text string, passages array<struct<start: long, end: long>>"
@@ -62,8 +62,7 @@ def remove_repeats(docs: DataFrame, window: int, anchors: Anchors, id_col: str =
 
     The remaining words are joined by one space, or stand with their own white space if ``keep_space``.
     """
-    blocks = in_blocks(docs, id_col, text_col)
-    ranges = key_ranges(docs)
+    blocks, ranges = in_blocks(docs, id_col, text_col)
 
     def list_anchors(key: tuple, table: pa.Table) -> pa.Table:
         words = Words(*utf8(table.column("text")))
