@@ -20,13 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.exchange import stored
+from orderlens.llm.subwords import word_encoder
 from orderlens.operators.ordering import number_within
 
 SEQUENCE, END = 4096, 1
 #: Fillings tried for one sequence before the best one so far is taken.
 MOST_NODES = 2000
-#: Words whose ids a worker remembers.
-MOST_WORDS = 400_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -83,30 +82,15 @@ def complete_bins(counts: dict[int, int], capacity: int = SEQUENCE, most_nodes:
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, id_col: str, text_col: str) -> DataFrame:
-    """Every document's pieces of at most ``capacity`` ids, its own end included.
-
-    The tokenizer never joins characters across a space, so texts are split at spaces and every different word is
-    encoded once for each worker.
-    """
+    """Every document's pieces of at most ``capacity`` ids, its own end included."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        known: dict[str, bytes] = {"": b""}
+        encoder = word_encoder(tokenizer_file)
         end = np.uint32(END).tobytes()
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = (text or "").replace("\n", " ").split(" ")
-                new = [w for w in set(words) if w not in known]
-                if new:
-                    if len(known) > MOST_WORDS:
-                        known = {"": b""}
-                        new = [w for w in set(words) if w]
-                    for word, encoded in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-                        known[word] = np.array(encoded.ids, np.uint32).tobytes()
-                ids = b"".join([known[w] for w in words]) + end
+            rows, (flat, first) = [], encoder.encode(batch.column(1))
+            for i, doc in enumerate(batch.column(0).to_pylist()):
+                ids = flat[first[i]:first[i + 1]].tobytes() + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))

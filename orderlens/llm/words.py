@@ -56,6 +56,14 @@ def utf8(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def segment_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each segment."""
+    power, inverse = powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * power[:len(data)], out=sums[1:])
+    return mix((sums[end] - sums[begin]) * inverse[begin])
+
+
 class Words:
     """The words of a batch of texts.
 
@@ -76,10 +84,7 @@ class Words:
         self.end = np.flatnonzero(~space & after) + 1
         self.first = np.searchsorted(self.begin, offsets)
         self.text = np.repeat(np.arange(len(offsets) - 1), np.diff(self.first))
-        power, inverse = powers(len(data) + 1)
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * power[:len(data)], out=sums[1:])
-        self.hash = mix((sums[self.end] - sums[self.begin]) * inverse[self.begin])
+        self.hash = segment_hashes(data, self.begin, self.end)
 
     def __len__(self) -> int:
         return len(self.begin)
