@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.repeats import Anchors, remove_repeats
-from orderlens.llm.words import Words
+from orderlens.llm.words import Words, mix
 
 GROUP, GROUPS, SPREAD = 8, 3, 18
 
@@ -39,7 +39,7 @@ def minimiser_anchors(window: int) -> Anchors:
             best = np.where(less, other, best)
             at[less] = start[less] + step
         at = np.unique(at)
-        return at, np.column_stack([groups[at + GROUP * i] for i in range(GROUPS)])
+        return at, np.column_stack([mix(groups[at + GROUP * i]) for i in range(GROUPS)])  # minimisers are small; spread them
 
     def repeated(parts: np.ndarray) -> np.ndarray:
         order = np.lexsort(parts.T[::-1])
