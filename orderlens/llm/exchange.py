@@ -33,6 +33,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hashed_sample(rows: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` rows of (doc_id, text), those with the smallest hashes. Only hashes are sorted, not texts."""
+    rows = rows.withColumn("taken", F.xxhash64("doc_id", "text", F.lit(5)))
+    last = rows.select("taken").orderBy("taken").limit(most).agg(F.max("taken")).first()[0]
+    return rows.where(F.col("taken") <= F.lit(last)).drop("taken").limit(most)
+
+
 def in_blocks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
     """``block``, ``doc_id`` and ``text`` of every document, in blocks of about ``BLOCK_DOCS`` documents
     or ``BLOCK_BYTES`` bytes, whichever is less, and the number of key ranges for a text of this size.
