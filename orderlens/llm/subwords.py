@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import json
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -151,16 +152,19 @@ class WordEncoder:
         odd = odd[begin]
         values, first, same = np.unique(segment_hashes(np.where(odd_bytes, data, low), begin, ends),
                                    return_index=True, return_inverse=True)
+        ids, before = self._recall(values, same, lambda new: self._learn(values[new], begin[first[new]], ends[first[new]], odd[first[new]], data, low))
+        return ids, np.diff(before[np.searchsorted(begin, offsets)])
+
+    def _recall(self, values: np.ndarray, same: np.ndarray, learn: Callable[[np.ndarray], None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the pieces ``values[same]`` in a row and where each piece's begin. ``learn`` gets unknown ``values``."""
         place = np.searchsorted(self.known, values)
         new = np.flatnonzero(self.known[np.minimum(place, len(self.known) - 1)] != values)
         if len(new):
-            self._learn(values[new], begin[first[new]], ends[first[new]], odd[first[new]], data, low)
+            learn(new)
             place = np.searchsorted(self.known, values)
-        at, count = self.at[place], self.count[place]
-        n = count[same]
+        at, n = self.at[place][same], self.count[place][same]
         before = np.concatenate([[0], np.cumsum(n)])
-        ids = self.flat[np.repeat(at[same] - before[:-1], n) + np.arange(before[-1])]
-        return ids, np.diff(before[np.searchsorted(begin, offsets)])
+        return self.flat[np.repeat(at - before[:-1], n) + np.arange(before[-1])], before
 
     def _forget(self) -> None:
         """Start with one piece that no text has, so look-ups never meet an empty table."""
@@ -183,8 +187,10 @@ class WordEncoder:
             flat.append(np.array(encoded.ids, np.uint32))
             at[i], count[i] = total, len(encoded.ids)
             total += len(encoded.ids)
-        self.flat = np.concatenate(flat)
-        keys = np.concatenate([self.known, keys])
+        self._remember(keys, at, count, np.concatenate(flat))
+
+    def _remember(self, keys: np.ndarray, at: np.ndarray, count: np.ndarray, flat: np.ndarray) -> None:
+        self.flat, keys = flat, np.concatenate([self.known, keys])
         order = np.argsort(keys, kind="stable")
         self.known = keys[order]
         self.at, self.count = np.concatenate([self.at, at])[order], np.concatenate([self.count, count])[order]
