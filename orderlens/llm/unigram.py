@@ -41,7 +41,7 @@ def double_array(keys: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
                 children.append({})
         ends[node] = number
     size = 8 * len(children) + 1024
-    used, place, free, tried = bytearray(size), [0] * len(children), 1, 0
+    used, place, free, tried = bytearray(size), [0] * len(children), 256, 1
     used[0] = 1
     for node in sorted(range(len(children)), key=lambda n: -len(children[n])):  # nodes with many children need room
         codes = sorted(children[node])
@@ -49,7 +49,7 @@ def double_array(keys: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
             break
         while used[free]:
             free += 1
-        at = tried if len(codes) > 1 else max(0, free - codes[0])
+        at = tried if len(codes) > 1 else free - codes[0]
         while any(used[at + code] for code in codes):
             at += 1
         place[node] = at
