@@ -129,18 +129,9 @@ def flag_low_stock(products: DataFrame, only_low: bool = False) -> DataFrame:
     return out.where("is_low_stock") if only_low else out
 
 
-def dashboard_summary(products: DataFrame, shop_orders: DataFrame, max_items: int | None = None) -> DataFrame:
-    """One row: the low-stock list ordered by product id, and the open-order count.
-
-    The list holds one entry per low-stock product, or the first ``max_items``
-    by product id when a cap is given (the start page shows a short list);
-    callers needing every row of a very large catalogue should page through
-    ``low_stock_items`` instead.
-    """
-    items = low_stock_items(products)
-    if max_items is not None:
-        items = items.orderBy("product_id").limit(max_items)
-    low = items.agg(
+def dashboard_summary(products: DataFrame, shop_orders: DataFrame) -> DataFrame:
+    """One row: every low-stock product, ordered by product id, and the open-order count."""
+    low = low_stock_items(products).agg(
         F.sort_array(F.collect_list(F.struct("product_id", "name", "quantity", "min_quantity")))
         .alias("low_stock"))
     pending = pending_orders_count(shop_orders).scalar()

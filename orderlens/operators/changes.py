@@ -181,7 +181,8 @@ def update_order_statuses(t: Tables, commands: DataFrame, born: DataFrame | None
     order_logs = append_logs(t.order_logs, accepted.select(
         "seq", F.col("target_id").alias("order_id"), F.concat(F.lit(STATUS_CHANGED), F.col("status")).alias("action"),
         F.col("ts").alias("timestamp")), ["seq"])
-    result = cmds.select("seq", F.col("target_id").alias("order_id"), "reject_reason")
+    result = cmds.select("seq", F.col("target_id").alias("order_id"), "reject_reason",
+                         F.when(F.col("reject_reason").isNull(), F.col("status")).alias("status"))
     return t.replace(shop_orders=orders, order_logs=order_logs), result
 
 
@@ -355,7 +356,7 @@ def update_products(t: Tables, commands: DataFrame, born: DataFrame | None = Non
         "seq", "product_id", F.lit(MANUAL_UPDATE).alias("action"), "quantity_change",
         F.col("ts").alias("timestamp")), ["seq"])
     result = (cmds.select("seq", F.col("target_id").alias("product_id"), "reject_reason")
-              .join(accepted.select("seq", "quantity_change"), "seq", "left"))
+              .join(accepted.select("seq", F.nullif("quantity_change", F.lit(0)).alias("quantity_change")), "seq", "left"))
     return t.replace(products=products.select(t.products.columns), product_logs=product_logs), result
 
 

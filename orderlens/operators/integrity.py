@@ -122,7 +122,7 @@ STATUS_PREFIX = "Status changed to "
 
 def status_rows(order_logs: DataFrame) -> DataFrame:
     """Distinct status-change audit rows with the status they set."""
-    return (distinct_logs(order_logs).where(F.col("action").startswith(STATUS_PREFIX))
+    return (distinct_logs(order_logs.where(F.col("action").startswith(STATUS_PREFIX)))
             .withColumn("new_status", F.expr(f"substring(action, {len(STATUS_PREFIX) + 1})")))
 
 
@@ -137,51 +137,33 @@ def latest_status(order_logs: DataFrame) -> DataFrame:
 
 
 def status_log_mismatch(shop_orders: DataFrame, order_logs: DataFrame) -> DataFrame:
-    """Orders whose stored status differs from the last status change in their audit log."""
-    last = latest_status(order_logs)
-    return (shop_orders.select("order_id", "status").join(last, "order_id")
-            .where(~F.col("status").eqNullSafe(F.col("current_status")))
-            .select("order_id", "status", F.col("current_status").alias("log_status"),
-                    F.col("last_change").alias("log_timestamp")))
+    """Orders whose stored status differs from the last status change in their audit log.
 
-
-SALE_ACTIONS = ("Order Placement",)
-
-
-def is_sale(action) -> F.Column:
-    return action.isin(*SALE_ACTIONS) | action.startswith("Sale (Order #")
+    An order without status changes has a null logged status; it only counts when it has left 'Order Received'.
+    """
+    last = latest_status(order_logs).select("order_id", F.col("current_status").alias("logged_status"), "changes")
+    new = F.col("changes").isNull() & F.col("status").eqNullSafe("Order Received")
+    return (shop_orders.select("order_id", "status").join(last, "order_id", "left")
+            .where(~F.col("status").eqNullSafe(F.col("logged_status")) & ~new)
+            .select("order_id", "status", "logged_status"))
 
 
 def stock_reconciliation(products: DataFrame, product_logs: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Per stored product: stock on hand, logged movements and units in order lines.
-
-    logged_sales is the (negative) sum of sale movements and units_in_lines the
-    units on order lines; ``sales_gap`` = units_in_lines + logged_sales is 0
-    when every line was logged. ``implied_opening_stock`` is what the stock was
-    before all logged movements (opening stock is never logged).
-    """
+    """Per stored product: stock on hand, logged movements and units on order lines; null where none are known."""
     logs = (distinct_logs(product_logs).groupBy("product_id")
-            .agg(F.coalesce(F.sum("quantity_change"), F.lit(0)).alias("logged_change"),
-                 F.coalesce(F.sum(F.when(is_sale(F.col("action")), F.col("quantity_change"))), F.lit(0))
-                 .alias("logged_sales")))
-    lines = (order_items.where(F.col("product_id").isNotNull()).groupBy("product_id")
-             .agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("units_in_lines")))
-    out = (products.select("product_id", "quantity")
-           .join(logs, "product_id", "left").join(lines, "product_id", "left")
-           .fillna(0, subset=["logged_change", "logged_sales", "units_in_lines"]))
-    return out.select("product_id", "quantity", "logged_change", "logged_sales", "units_in_lines",
-                      (F.col("units_in_lines") + F.col("logged_sales")).alias("sales_gap"),
-                      (F.col("quantity") - F.col("logged_change")).alias("implied_opening_stock"))
+            .agg(F.sum("quantity_change").alias("logged_change"), F.count(F.lit(1)).alias("log_rows")))
+    lines = order_items.groupBy("product_id").agg(F.sum("quantity").alias("sold_units"))
+    return (products.select("product_id", "quantity").join(logs, "product_id", "left").join(lines, "product_id", "left")
+            .select("product_id", "quantity", "logged_change", F.coalesce("log_rows", F.lit(0)).alias("log_rows"), "sold_units"))
 
 
 def stock_as_of(products: DataFrame, product_logs: DataFrame, as_of) -> DataFrame:
-    """Stock each stored product had at ``as_of``: current stock minus later logged movements."""
-    later = (distinct_logs(product_logs).where(F.col("timestamp") > F.lit(as_of).cast("timestamp_ntz"))
-             .groupBy("product_id").agg(F.sum("quantity_change").alias("later_change")))
-    return (products.select("product_id", "quantity").join(later, "product_id", "left")
-            .select("product_id", F.col("quantity").alias("quantity_now"),
-                    F.coalesce("later_change", F.lit(0)).alias("later_change"),
-                    (F.col("quantity") - F.coalesce("later_change", F.lit(0))).alias("quantity_as_of")))
+    """Stock each product with known stock had at ``as_of``: current stock minus later logged movements."""
+    later = (distinct_logs(product_logs.where(F.col("timestamp") > F.lit(as_of).cast("timestamp_ntz")))
+             .groupBy("product_id").agg(F.sum("quantity_change").alias("change"), F.count(F.lit(1)).alias("moves")))
+    return (products.where("quantity is not null").select("product_id", "quantity").join(later, "product_id", "left")
+            .select("product_id", (F.col("quantity") - F.coalesce("change", F.lit(0))).alias("quantity_as_of"),
+                    F.coalesce("moves", F.lit(0)).alias("later_moves")))
 
 
 def _orphan_sql(child: str, column: str, parent: str, parent_key: str, child_key: str) -> str:
@@ -242,36 +224,27 @@ STATUS_LOG_MISMATCH_SQL = """
 WITH s AS (
   SELECT DISTINCT log_id, order_id, timestamp, substring(action, 19) AS new_status
   FROM order_logs WHERE starts_with(action, 'Status changed to ')),
-l AS (SELECT order_id,
-             arg_max_null(new_status, (COALESCE(timestamp, TIMESTAMP '0001-01-01'), log_id)) AS log_status,
-             arg_max_null(timestamp, (COALESCE(timestamp, TIMESTAMP '0001-01-01'), log_id)) AS log_timestamp
+l AS (SELECT order_id, arg_max_null(new_status, (COALESCE(timestamp, TIMESTAMP '0001-01-01'), log_id)) AS logged_status
       FROM s GROUP BY order_id)
-SELECT o.order_id, o.status, l.log_status, l.log_timestamp
-FROM shop_orders o JOIN l ON o.order_id = l.order_id
-WHERE o.status IS DISTINCT FROM l.log_status
+SELECT o.order_id, o.status, l.logged_status
+FROM shop_orders o LEFT JOIN l ON o.order_id = l.order_id
+WHERE o.status IS DISTINCT FROM l.logged_status
+  AND (l.order_id IS NOT NULL OR o.status IS DISTINCT FROM 'Order Received')
 """
 
 STOCK_AS_OF_SQL = """
 WITH later AS (
-  SELECT product_id, CAST(SUM(quantity_change) AS BIGINT) AS later_change
+  SELECT product_id, SUM(quantity_change) AS change, COUNT(*) AS moves
   FROM (SELECT DISTINCT * FROM product_logs) WHERE timestamp > TIMESTAMP '2025-07-01 00:00:00'
   GROUP BY product_id)
-SELECT p.product_id, p.quantity AS quantity_now, CAST(COALESCE(l.later_change, 0) AS BIGINT) AS later_change,
-       CAST(p.quantity - COALESCE(l.later_change, 0) AS BIGINT) AS quantity_as_of
-FROM products p LEFT JOIN later l ON p.product_id = l.product_id
+SELECT p.product_id, CAST(p.quantity - COALESCE(l.change, 0) AS BIGINT) AS quantity_as_of, COALESCE(l.moves, 0) AS later_moves
+FROM products p LEFT JOIN later l ON p.product_id = l.product_id WHERE p.quantity IS NOT NULL
 """
 
 STOCK_RECONCILIATION_SQL = """
-WITH l AS (
-  SELECT product_id, CAST(COALESCE(SUM(quantity_change), 0) AS BIGINT) AS logged_change,
-         CAST(COALESCE(SUM(CASE WHEN action = 'Order Placement' OR starts_with(action, 'Sale (Order #')
-                                THEN quantity_change END), 0) AS BIGINT) AS logged_sales
-  FROM (SELECT DISTINCT * FROM product_logs) GROUP BY product_id),
-o AS (SELECT product_id, CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS units_in_lines
-      FROM order_items WHERE product_id IS NOT NULL GROUP BY product_id)
-SELECT p.product_id, p.quantity, COALESCE(l.logged_change, 0) AS logged_change,
-       COALESCE(l.logged_sales, 0) AS logged_sales, COALESCE(o.units_in_lines, 0) AS units_in_lines,
-       COALESCE(o.units_in_lines, 0) + COALESCE(l.logged_sales, 0) AS sales_gap,
-       p.quantity - COALESCE(l.logged_change, 0) AS implied_opening_stock
+WITH l AS (SELECT product_id, CAST(SUM(quantity_change) AS BIGINT) AS logged_change, COUNT(*) AS log_rows
+           FROM (SELECT DISTINCT * FROM product_logs) GROUP BY product_id),
+o AS (SELECT product_id, CAST(SUM(quantity) AS BIGINT) AS sold_units FROM order_items GROUP BY product_id)
+SELECT p.product_id, p.quantity, l.logged_change, COALESCE(l.log_rows, 0) AS log_rows, o.sold_units
 FROM products p LEFT JOIN l ON p.product_id = l.product_id LEFT JOIN o ON p.product_id = o.product_id
 """

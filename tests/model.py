@@ -50,7 +50,7 @@ def replay(customers, products, orders, items, order_logs, product_logs, command
         p = prod.get(pid)
         if p is not None:
             if p["quantity"] is not None:
-                p["quantity"] -= q
+                p["quantity"] -= q or 0
             p["last_ordered_timestamp"] = ts
 
     for c in sorted(commands, key=lambda r: r["seq"]):
@@ -79,7 +79,7 @@ def replay(customers, products, orders, items, order_logs, product_logs, command
                 take(oid, it["product_id"], it["quantity"], ts)
                 lid = nid("pl")
                 plog[lid] = dict(log_id=lid, product_id=it["product_id"], action="Order Placement",
-                                 quantity_change=-it["quantity"], timestamp=ts)
+                                 quantity_change=None if it["quantity"] is None else -it["quantity"], timestamp=ts)
             lid = nid("ol")
             olog[lid] = dict(log_id=lid, order_id=oid, action="Order created", timestamp=ts)
         elif kind == "set_status":

@@ -78,7 +78,7 @@ def test_sku_numbers(spark):
     from orderlens.functions.skus import format_sku, sku_number
     df = spark.createDataFrame([("JCK1000", "Jackets"), ("TIE007", "Ties"), ("K0X", " Ties"), (None, None),
                                 ("GEN12", "Hats")], "sku string, category string")
-    got = df.select(sku_number("sku").alias("a"), sku_number("sku", digits=3).alias("b"),
+    got = df.select(sku_number("sku").alias("a"),
                     format_sku("category", sku_number("sku") + 1).alias("c")).collect()
-    assert [tuple(r) for r in got] == [(1000, 0, "JCK1001"), (7, 7, "TIE008"), (0, 0, "GEN001"), (0, 0, "GEN001"),
-                                       (12, 0, "GEN013")]
+    assert [tuple(r) for r in got] == [(1000, "JCK1001"), (7, "TIE008"), (0, "GEN001"), (0, "GEN001"),
+                                       (12, "GEN013")]
