@@ -2,7 +2,7 @@
 
 Several heuristic labellers look at a text: much upper case, many signs, table
 layout, few different words, insults. Each may be wrong, and they overlap. Human
-labels, where there are some, vote as one more labeller. Expectation-maximisation
+labels, where there are some, are taken as given. Expectation-maximisation
 over the counts of all vote patterns estimates how often each labeller votes on
 documents of either kind, and with that how likely each pattern belongs to a
 document to reject.
@@ -81,17 +81,18 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.nd
 def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """How likely each vote pattern is one of a document to reject.
 
-    ``patterns``: 1, 0 or -1 (no vote) for each labeller. Starts from any vote to reject; a labeller's rates are kept
-    inside (0, 1) by one document more of each kind.
+    ``patterns``: 1, 0 or -1 (no vote) for each labeller, the last of which is human and decides where it votes.
+    Starts from any vote to reject; a labeller's rates are kept inside (0, 1) by one document more of each kind.
     """
-    voted, yes = patterns >= 0, patterns == 1
-    p = np.where(yes.any(axis=1), 0.9, 0.05)
+    human = patterns[:, -1]
+    voted, yes = patterns[:, :-1] >= 0, patterns[:, :-1] == 1
+    p = np.where(human >= 0, human, np.where(yes.any(axis=1), 0.9, 0.05))
     for _ in range(rounds):
         likely = []
         for weight in (counts * p, counts * (1 - p)):
             rate = (weight @ yes + 0.5) / (weight @ voted + 1)
             likely.append(np.log((weight.sum() + 1) / (counts.sum() + 2)) + yes @ np.log(rate) + (voted & ~yes) @ np.log(1 - rate))
-        new = 1 / (1 + np.exp(np.clip(likely[1] - likely[0], -500, 500)))
+        new = np.where(human >= 0, human, 1 / (1 + np.exp(np.clip(likely[1] - likely[0], -500, 500))))
         done, p = np.abs(new - p).max(initial=0) < 1e-6, new
         if done:
             break
