@@ -99,7 +99,7 @@ def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> n
     return p
 
 
-def fit_scorer(buckets: list[np.ndarray], labels: np.ndarray, epochs: int = 30, rate: float = 0.15) -> tuple[np.ndarray, float]:
+def fit_scorer(buckets: list[np.ndarray], labels: np.ndarray, rate: float = 0.15) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic scorer, by Adagrad with a pull to zero."""
     weights, squares, bias, bias_square = np.zeros(BUCKETS, np.float32), np.full(BUCKETS, 1e-2, np.float32), 0.0, 1e-2
     if not buckets:
@@ -107,7 +107,7 @@ def fit_scorer(buckets: list[np.ndarray], labels: np.ndarray, epochs: int = 30,
     docs = np.bincount(np.concatenate(buckets), minlength=BUCKETS)
     buckets = [b[docs[b] >= LEAST_DOCS] for b in buckets]
     rng = np.random.default_rng(11)
-    for _ in range(epochs):
+    for _ in range(max(30, 150_000 // len(buckets))):  # small samples need more turns for as many steps
         order = rng.permutation(len(buckets))
         for a in range(0, len(order), 256):
             part = order[a:a + 256]
