@@ -1,12 +1,13 @@
 """Market-basket analysis: products bought together in the same order.
 
-A basket is the set of distinct product ids on an order's lines. Frequent
-itemsets are mined with Spark's parallel FP-Growth, which splits the work by
-item groups instead of listing every pair inside each basket.
+A basket is the set of distinct product ids on an order's lines. Pairs are
+counted directly; larger sets are mined with Spark's parallel FP-Growth.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,54 +15,47 @@ from pyspark.sql import functions as F
 from orderlens.operators.ordering import materialize
 
 
-def baskets(order_items: DataFrame) -> DataFrame:
-    """order_id, items: the distinct non-null product ids of each order (deleted products included)."""
+def basket_lines(order_items: DataFrame) -> DataFrame:
+    """order_id and product_id, once for each product of an order (deleted products included)."""
     return (order_items.where(F.col("product_id").isNotNull() & F.col("order_id").isNotNull())
-            .select("order_id", "product_id").distinct()
-            .groupBy("order_id").agg(F.array_sort(F.collect_list("product_id")).alias("items")))
+            .select("order_id", "product_id").distinct())
 
 
-def _mine(basket_df: DataFrame, min_count: int, n_baskets: int) -> DataFrame:
-    # FP-Growth keeps itemsets with freq >= ceil(minSupport * N); half a basket below the
-    # wanted count keeps the threshold exact despite floating point.
-    support = (min_count - 0.5) / n_baskets
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(basket_df)
-    # The itemsets are mined lazily from the baskets; write them once so every later use reads them.
-    sets = materialize(model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint")))
-    basket_df.unpersist()
-    return sets
+def baskets(lines: DataFrame) -> DataFrame:
+    """order_id, items: the sorted product ids of each order."""
+    return lines.groupBy("order_id").agg(F.array_sort(F.collect_list("product_id")).alias("items"))
 
 
 def frequent_itemsets(order_items: DataFrame, min_support: float) -> DataFrame:
     """Every product set contained in at least ``min_support`` x N baskets, with its count."""
-    b = baskets(order_items).cache()
+    b = materialize(baskets(basket_lines(order_items)))
     n = b.count()
     if n == 0:
-        b.unpersist()
         return b.select(F.col("items").cast("array<bigint>"), F.lit(0).alias("size"),
                         F.lit(0).cast("bigint").alias("freq")).limit(0)
-    import math
     min_count = max(1, math.ceil(min_support * n - 1e-9))
-    sets = _mine(b, min_count, n)
+    # FP-Growth keeps itemsets with freq >= ceil(minSupport * N); half a basket below the
+    # wanted count keeps the threshold exact despite floating point.
+    model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n, minConfidence=1.0).fit(b)
+    # The itemsets are mined lazily from the baskets; write them once so every later use reads them.
+    sets = materialize(model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint")))
     return sets.select("items", F.size("items").alias("size"), "freq")
 
 
 def frequently_bought_together(order_items: DataFrame, min_orders: int) -> DataFrame:
-    """Pairs of products found together in at least ``min_orders`` baskets, with each one's support."""
-    b = baskets(order_items).cache()
-    n = b.count()
-    empty = order_items.sparkSession.createDataFrame(
-        [], "product_a bigint, product_b bigint, orders bigint, support_a bigint, support_b bigint")
-    if n == 0:
-        b.unpersist()
-        return empty
-    sets = _mine(b, max(1, min_orders), n)
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("pid"), F.col("freq").alias("sup"))
-    pairs = sets.where(F.size("items") == 2).select(F.col("items")[0].alias("product_a"),
-                                                   F.col("items")[1].alias("product_b"),
-                                                   F.col("freq").alias("orders"))
-    return (pairs.join(singles.withColumnRenamed("pid", "product_a").withColumnRenamed("sup", "support_a"), "product_a")
-            .join(singles.withColumnRenamed("pid", "product_b").withColumnRenamed("sup", "support_b"), "product_b")
+    """Pairs of products found together in at least ``min_orders`` baskets, with each one's support.
+
+    A product in fewer baskets cannot be part of such a pair, so it is left out before pairs are made.
+    """
+    lines = basket_lines(order_items)
+    support = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("support")).where(F.col("support") >= min_orders)
+    kept = baskets(lines.join(support, "product_id", "left_semi"))
+    pairs = (kept.select("items", F.posexplode("items").alias("at", "product_a"))
+             .select("product_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+             .where(F.col("orders") >= min_orders))
+    return (pairs.join(support.select(F.col("product_id").alias("product_a"), F.col("support").alias("support_a")), "product_a")
+            .join(support.select(F.col("product_id").alias("product_b"), F.col("support").alias("support_b")), "product_b")
             .select("product_a", "product_b", "orders", "support_a", "support_b"))
 
 

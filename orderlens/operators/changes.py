@@ -79,6 +79,15 @@ def append_logs(logs: DataFrame, entries: DataFrame, order_cols: list[str] | Non
     return logs.unionByName(numbered.select(logs.columns))
 
 
+def requested(stored: DataFrame, key: str, commands: DataFrame) -> DataFrame:
+    """The stored rows whose ``key`` stands in some command.
+
+    The commands are few, so Spark can send their keys to the table; joins that keep every command then meet a
+    small table and need not shuffle the whole one.
+    """
+    return stored.join(commands.select(key), key, "left_semi")
+
+
 def _accepted(commands: DataFrame) -> DataFrame:
     return commands.where(F.col("reject_reason").isNull())
 
@@ -94,10 +103,10 @@ def place_orders(t: Tables, commands: DataFrame) -> tuple[Tables, DataFrame]:
     order logs ``Order created``.
     """
     cmds = commands.where(F.col("kind") == "place_order")
-    known = (t.customers.where(F.col("id_number").isNotNull())
-             .groupBy(F.col("id_number").alias("_idn")).agg(F.min("customer_id").alias("_known_id")))
-    cmds = (cmds.withColumn("_idn", F.col("customer.id_number"))
-            .join(known, "_idn", "left"))
+    cmds = cmds.withColumn("_idn", F.col("customer.id_number"))
+    known = (requested(t.customers.select(F.col("id_number").alias("_idn"), "customer_id"), "_idn", cmds)
+             .groupBy("_idn").agg(F.min("customer_id").alias("_known_id")))
+    cmds = cmds.join(known, "_idn", "left")
     valid_new = cmds.where(F.col("reject_reason").isNull() & F.col("_known_id").isNull())
     first_named = (valid_new.where(F.col("customer.name").isNotNull())
                    .groupBy("_idn").agg(F.min("seq").alias("_creator_seq")))
@@ -148,7 +157,7 @@ def place_orders(t: Tables, commands: DataFrame) -> tuple[Tables, DataFrame]:
 def _order_exists(cmds: DataFrame, orders: DataFrame, born: DataFrame | None) -> DataFrame:
     """Mark commands whose target order exists at their seq: stored before the batch,
     or created by a command with a smaller seq (``born``: order_id, seq)."""
-    stored = orders.select(F.col("order_id").alias("target_id"))
+    stored = requested(orders.select(F.col("order_id").alias("target_id")), "target_id", cmds)
     if born is not None:
         stored = (stored.join(born.select(F.col("order_id").alias("target_id"), F.col("seq").alias("_b")),
                               "target_id", "left")
@@ -201,13 +210,15 @@ def edit_orders(t: Tables, commands: DataFrame, born: DataFrame | None = None,
     """
     cmds = _order_exists(commands.where(F.col("kind") == "edit_order"), t.shop_orders, born)
     cmds = cmds.withColumn("reject_reason", _reason(F.col("reject_reason"), "order_not_found", ~F.col("_found")))
-    owners = t.shop_orders.select(F.col("order_id").alias("target_id"), F.col("customer_id").alias("_owner"))
-    stored_customers = t.customers.select(F.col("customer_id").alias("_owner"), F.lit(True).alias("_owner_stored"))
+    owners = materialize(requested(
+        t.shop_orders.select(F.col("order_id").alias("target_id"), F.col("customer_id").alias("_owner")), "target_id", cmds))
+    stored_customers = requested(
+        t.customers.select(F.col("customer_id").alias("_owner"), F.lit(True).alias("_owner_stored")), "_owner", owners)
     cmds = (cmds.join(owners, "target_id", "left").join(stored_customers, "_owner", "left")
             .withColumn("_idn", F.col("customer.id_number")))
     if born_customers is None:
-        holders = (t.customers.where(F.col("id_number").isNotNull()).groupBy(F.col("id_number").alias("_idn"))
-                   .agg(F.min("customer_id").alias("_holder"), F.max("customer_id").alias("_holder_max")))
+        holders = (requested(t.customers.select(F.col("id_number").alias("_idn"), "customer_id"), "_idn", cmds)
+                   .groupBy("_idn").agg(F.min("customer_id").alias("_holder"), F.max("customer_id").alias("_holder_max")))
         cmds = cmds.join(holders, "_idn", "left")
     else:
         # Customers created in the same replay hold their number only for later commands.
@@ -269,6 +280,31 @@ def edit_orders(t: Tables, commands: DataFrame, born: DataFrame | None = None,
                      products=apply_stock(t.products, moves), order_logs=order_logs), result
 
 
+def _before_stop(requests: DataFrame, stops: DataFrame) -> DataFrame:
+    """Requests numbered before the one at which their category stops (``stops``: category, _stop)."""
+    return requests.join(stops, "category", "left").where("_stop is null or _n < _stop").drop("_stop")
+
+
+def settle_clashes(requests: DataFrame) -> DataFrame:
+    """The requests (seq, category, _n, sku) that get their SKU where categories share a prefix.
+
+    The smallest seq gets a SKU. The other categories stop there, so their later numbers are in nobody's way. A
+    category is stopped once the one that beat it is sure to come that far. Every turn settles the lowest open
+    clash of each prefix at least.
+    """
+    while True:
+        first = requests.groupBy("sku").agg(F.min_by(F.struct("seq", "category", "_n"), "seq").alias("_first"))
+        lost = materialize(requests.join(first, "sku").where(F.col("seq") > F.col("_first.seq")).groupBy("category")
+                           .agg(F.min("_n").alias("_stop"), F.min_by("_first", "_n").alias("_first")))
+        if lost.isEmpty():
+            return requests
+        winners = lost.select(F.col("category").alias("_winner"), F.col("_stop").alias("_winner_stop"))
+        sure = (lost.join(winners, F.col("_first.category") == F.col("_winner"), "left")
+                .where(F.col("_winner_stop").isNull() | (F.col("_first._n") < F.col("_winner_stop")))
+                .select("category", "_stop"))
+        requests = materialize(_before_stop(requests, sure))
+
+
 def add_products(t: Tables, commands: DataFrame) -> tuple[Tables, DataFrame]:
     """Add products with new ids and category SKUs; no audit row.
 
@@ -280,33 +316,23 @@ def add_products(t: Tables, commands: DataFrame) -> tuple[Tables, DataFrame]:
     ``duplicate_sku``.
     """
     cmds = commands.where(F.col("kind") == "add_product")
-    base = (t.products.where(F.col("category").isNotNull()).groupBy("category")
+    base = (requested(t.products, "category", cmds).groupBy("category")
             .agg(sku_number(F.max_by("sku", "product_id")).alias("_base")))
     valid = number_within(cmds.where(F.col("reject_reason").isNull()).join(base, "category", "left"),
                           "category", ["seq"], "_n")
-    valid = valid.withColumn("sku", format_sku(F.col("category"), F.coalesce("_base", F.lit(0)) + F.col("_n")))
-    stored_skus = t.products.select("sku").where("sku IS NOT NULL").distinct().withColumn("_stored", F.lit(True))
-    valid = valid.join(stored_skus, "sku", "left")
-    first_stored = valid.where("_stored").groupBy("category").agg(F.min("_n").alias("_cut1"))
-    valid = valid.join(first_stored, "category", "left")
-    before = valid.where(F.col("_cut1").isNull() | (F.col("_n") < F.col("_cut1")))
-    given_first = before.groupBy("sku").agg(F.min("seq").alias("_first_seq"))
-    taken = (before.join(given_first, "sku").where(F.col("seq") > F.col("_first_seq"))
-             .groupBy("category").agg(F.min("_n").alias("_cut2")))
-    valid = valid.join(taken, "category", "left")
-    cut = F.least("_cut1", "_cut2")
-    decided = materialize(valid.withColumn("_dup", F.coalesce(F.col("_n") >= cut, F.lit(False))))
-    accepted = dense_numbers(decided.where(~F.col("_dup")), ["seq"], high_water(t.products, "product_id"),
+    valid = materialize(valid.withColumn("sku", format_sku(F.col("category"), F.coalesce("_base", F.lit(0)) + F.col("_n"))))
+    stored = requested(t.products.select("sku"), "sku", valid)
+    stops = valid.join(stored, "sku", "left_semi").groupBy("category").agg(F.min("_n").alias("_stop"))
+    accepted = dense_numbers(settle_clashes(_before_stop(valid, stops)), ["seq"], high_water(t.products, "product_id"),
                              "product_id")
     new_products = accepted.select(
         "product_id", "sku", "name", "category", "price", "quantity", "min_quantity",
         F.col("ts").alias("creation_timestamp"), F.lit(None).cast("timestamp_ntz").alias("last_updated_timestamp"),
         F.lit(None).cast("timestamp_ntz").alias("last_ordered_timestamp"))
     result = (cmds.select("seq", "reject_reason")
-              .join(decided.select("seq", "_dup"), "seq", "left")
               .join(accepted.select("seq", "product_id", "sku"), "seq", "left")
               .select("seq", F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
-                      .when(F.col("_dup"), F.lit("duplicate_sku")).alias("reject_reason"), "product_id", "sku"))
+                      .when(F.col("product_id").isNull(), F.lit("duplicate_sku")).alias("reject_reason"), "product_id", "sku"))
     return t.replace(products=t.products.unionByName(new_products)), result
 
 
@@ -320,7 +346,7 @@ def update_products(t: Tables, commands: DataFrame, born: DataFrame | None = Non
     is its quantity minus the previous accepted quantity (or the stored one).
     """
     cmds = commands.where(F.col("kind") == "update_product")
-    stored = t.products.select(F.col("product_id").alias("target_id"), F.col("quantity").alias("_old"))
+    stored = requested(t.products.select(F.col("product_id").alias("target_id"), F.col("quantity").alias("_old")), "target_id", cmds)
     if born is not None:
         stored = stored.join(born.select(F.col("product_id").alias("target_id"), F.col("seq").alias("_b")),
                              "target_id", "left")
@@ -367,7 +393,7 @@ def delete_products(t: Tables, commands: DataFrame) -> tuple[Tables, DataFrame]:
     was stored before the batch.
     """
     cmds = commands.where(F.col("kind") == "delete_product").select("seq", F.col("target_id").alias("product_id"))
-    stored = t.products.select("product_id").distinct().withColumn("existed", F.lit(True))
+    stored = requested(t.products.select("product_id"), "product_id", cmds).distinct().withColumn("existed", F.lit(True))
     result = (cmds.join(stored, "product_id", "left")
               .select("seq", "product_id", F.coalesce("existed", F.lit(False)).alias("existed")))
     products = t.products.join(cmds.select("product_id").where("product_id IS NOT NULL"), "product_id", "left_anti")

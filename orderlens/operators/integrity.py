@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from orderlens.functions.text import seconds_between
 from orderlens.operators.analytics import order_totals
 from orderlens.operators.lookup import distinct_logs
-from orderlens.operators.ordering import max_before
+from orderlens.operators.ordering import materialize, max_before
 from orderlens.schemas import TABLE_KEYS
 
 NOT_NULL = {
@@ -101,7 +101,7 @@ def duplicate_customers(customers: DataFrame) -> DataFrame:
     joined back to the names that repeat, so a very common name is split across
     tasks by the adaptive skew-join handling rather than gathered into one.
     """
-    named = customers.select("customer_id", normalised_name("name").alias("norm_name"))
+    named = materialize(customers.select("customer_id", normalised_name("name").alias("norm_name")))
     groups = (named.where(F.col("norm_name").isNotNull()).groupBy("norm_name")
               .agg(F.min("customer_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
               .where(F.col("group_size") >= 2))

@@ -17,45 +17,32 @@ def repeated_requests(change_requests: DataFrame, within_seconds: int = 300) ->
     ``within_seconds`` earlier and not later. The original is the largest such
     seq.
 
-    Most retries follow their original directly, so the previous request with
-    the same content (by seq) settles almost every row; it is found by
-    numbering the requests of each content on range partitions and joining
-    each to the one numbered before it, so a very common request is spread
-    over tasks.
-    Only the rest (rows whose previous copy is out of the time range, such as
-    late arrivals) are matched against copies sent close in time, through an
+    Contents are compared by their SHA-256. Requests of one content are numbered
+    by seq on range partitions and joined to the one numbered before, which
+    settles most retries; the first request of a content drops out there. Only
+    the rest (the copy before is out of the time range, as with late arrivals)
+    is matched with all copies of those contents sent close in time, through an
     equi-join on the content and a time bucket of ``within_seconds``.
     """
-    body = F.coalesce("body", F.lit("\u0000null"))
-    rows = (change_requests.dropDuplicates(["seq"])
-            .select("seq", "ts", "method", "path", "body",
-                    F.xxhash64("method", "path", body).alias("h"), wall_seconds(F.col("ts")).alias("w")))
-    # The previous request with the same content hash: number requests per hash, join on number - 1.
-    rows = number_within(rows, "h", ["seq"], "_k")
-    previous = rows.select("h", (F.col("_k") + 1).alias("_k"),
-                           F.struct("seq", "w", "method", "path", "body").alias("p"))
-    rows = rows.join(previous, ["h", "_k"], "left")
-    gap = F.col("w") - F.col("p.w")
-    settled_now = (F.col("p").isNotNull() & (F.col("p.method") == F.col("method")) & (F.col("p.path") == F.col("path"))
-                   & F.col("p.body").eqNullSafe(F.col("body")) & (gap >= 0) & (gap <= within_seconds))
-    rows = rows.withColumn("_settled", F.coalesce(settled_now, F.lit(False)))
-    direct = rows.where("_settled").select("seq", F.col("p.seq").alias("original_seq"),
-                                           gap.cast("bigint").alias("gap_seconds"))
-    open_rows = rows.where(~F.col("_settled")).select(
-        "seq", "w", "h", "method", "path", "body", F.floor(F.col("w") / within_seconds).cast("bigint").alias("b"))
-    copies = rows.select(F.col("seq").alias("o_seq"), F.col("w").alias("o_w"), F.col("h").alias("o_h"),
-                         F.col("method").alias("o_method"), F.col("path").alias("o_path"),
-                         F.col("body").alias("o_body"),
-                         F.explode(F.array(F.floor(F.col("w") / within_seconds).cast("bigint"),
-                                           F.floor(F.col("w") / within_seconds).cast("bigint") + 1)).alias("o_b"))
-    far_gap = F.col("w") - F.col("o_w")
-    matched = (open_rows.join(copies, (F.col("h") == F.col("o_h")) & (F.col("b") == F.col("o_b")))
-               .where((F.col("o_seq") < F.col("seq")) & (far_gap >= 0) & (far_gap <= within_seconds)
-                      & (F.col("method") == F.col("o_method")) & (F.col("path") == F.col("o_path"))
-                      & F.col("body").eqNullSafe(F.col("o_body"))))
-    late = (matched.groupBy("seq").agg(F.max_by(F.struct("o_seq", far_gap.alias("g")), "o_seq").alias("m"))
-            .select("seq", F.col("m.o_seq").alias("original_seq"), F.col("m.g").cast("bigint").alias("gap_seconds")))
-    return direct.unionByName(late)
+    content = F.sha2(F.to_json(F.struct("method", "path", "body")).cast("binary"), 256)
+    rows = (change_requests.select("seq", content.alias("content"), wall_seconds(F.col("ts")).alias("sent"))
+            .dropDuplicates(["seq"]))
+    rows = number_within(rows, "content", ["seq"], "number")
+    before = rows.select("content", (F.col("number") + 1).alias("number"), F.col("seq").alias("original_seq"),
+                         F.col("sent").alias("original_sent"))
+    gap = (F.col("sent") - F.col("original_sent")).cast("bigint").alias("gap_seconds")
+    again = rows.join(before, ["content", "number"]).select("seq", "content", "sent", "original_seq", gap)
+    in_range = F.coalesce(F.col("gap_seconds").between(0, within_seconds), F.lit(False))
+    direct = again.where(in_range).select("seq", "original_seq", "gap_seconds")
+    bucket = F.floor(F.col("sent") / within_seconds).cast("bigint")
+    late = again.where(~in_range).select("seq", "content", "sent", bucket.alias("bucket"))
+    copies = (rows.join(late.select("content"), "content", "left_semi")
+              .select("content", F.col("seq").alias("original_seq"), F.col("sent").alias("original_sent"),
+                      F.explode(F.array(bucket, bucket + 1)).alias("bucket")))
+    matched = (late.join(copies, ["content", "bucket"]).select("seq", "original_seq", gap)
+               .where((F.col("original_seq") < F.col("seq")) & F.col("gap_seconds").between(0, within_seconds)))
+    found = matched.groupBy("seq").agg(F.max(F.struct("original_seq", "gap_seconds")).alias("found"))
+    return direct.unionByName(found.select("seq", "found.*"))
 
 
 REPEATED_REQUESTS_SQL = """

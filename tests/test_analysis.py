@@ -104,6 +104,12 @@ def test_pairs_match_sql(spark, folder):
     assert all(r.orders >= 50 for r in many) and len(many) <= len(got)
 
 
+def test_pairs_of_equal_large_orders(spark):
+    lines = spark.range(300).selectExpr("id % 5 as order_id", "id div 5 as product_id")
+    got = B.frequently_bought_together(lines, 5).collect()
+    assert len(got) == 60 * 59 // 2 and all(tuple(r)[2:] == (5, 5, 5) and r.product_a < r.product_b for r in got)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_retries_match_sql(spark, folder):
     root = f"{data_root()}/{folder}"
