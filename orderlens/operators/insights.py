@@ -28,7 +28,8 @@ def status_change_counts(order_logs: DataFrame) -> DataFrame:
 
 def order_fulfilment_times(order_logs: DataFrame) -> DataFrame:
     """Hours from each order's first creation log to its first Delivered log."""
-    logs = distinct_logs(order_logs)
+    # Repeated rows do not change a minimum.
+    logs = order_logs.where(F.col("order_id").isNotNull() & F.col("action").isin(*CREATED_ACTIONS, DELIVERED_ACTION))
     per_order = (logs.groupBy("order_id")
                  .agg(F.min(F.when(F.col("action").isin(*CREATED_ACTIONS), F.col("timestamp"))).alias("created_at"),
                       F.min(F.when(F.col("action") == DELIVERED_ACTION, F.col("timestamp"))).alias("delivered_at")))
@@ -171,9 +172,8 @@ def demand_forecast(order_items: DataFrame, shop_orders: DataFrame, products: Da
     """
     end_week = F.date_trunc("week", F.lit(as_of).cast("timestamp")).cast("date")
     start_week = F.date_sub(end_week, 7 * history_weeks)
-    dated = (shop_orders.select("order_id", F.date_trunc("week", F.col("date").cast("timestamp")).cast("date")
-                                .alias("week"))
-             .where((F.col("week") >= start_week) & (F.col("week") < end_week)))
+    dated = (shop_orders.where((F.col("date") >= start_week) & (F.col("date") < end_week))
+             .select("order_id", F.date_trunc("week", F.col("date").cast("timestamp")).cast("date").alias("week")))
     weekly = (order_items.join(dated, "order_id").groupBy("product_id", "week")
               .agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("units")))
     # age 0 = the last full week before as_of
@@ -213,7 +213,7 @@ WITH l AS (SELECT DISTINCT * FROM order_logs),
 a AS (SELECT order_id,
              MIN(CASE WHEN action IN ('Order created', 'Order created (Seed)') THEN timestamp END) AS created_at,
              MIN(CASE WHEN action = 'Status changed to Delivered' THEN timestamp END) AS delivered_at
-      FROM l GROUP BY order_id)
+      FROM l WHERE order_id IS NOT NULL GROUP BY order_id)
 SELECT order_id, created_at, delivered_at, CAST(epoch(delivered_at) - epoch(created_at) AS DOUBLE) / 3600.0 AS hours
 FROM a WHERE created_at IS NOT NULL AND delivered_at IS NOT NULL
 """

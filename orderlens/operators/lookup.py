@@ -73,8 +73,8 @@ def product_history(product_logs: DataFrame, ids: DataFrame) -> DataFrame:
             .orderBy(F.asc("product_id"), F.desc("timestamp"), F.desc("log_id")))
 
 
-def search_orders(shop_orders: DataFrame, customers: DataFrame, name: str = "", status: str = "") -> DataFrame:
-    """Orders with their customer's name, optionally filtered; newest order first.
+def matching_orders(shop_orders: DataFrame, customers: DataFrame, name: str = "", status: str = "") -> DataFrame:
+    """Orders with their customer's name, optionally filtered, in no order.
 
     Orders whose customer row is missing do not appear. The name filter works
     like the catalogue search; the status must match exactly.
@@ -85,8 +85,12 @@ def search_orders(shop_orders: DataFrame, customers: DataFrame, name: str = "",
     orders = shop_orders.where(F.col("status") == F.lit(status)) if status else shop_orders
     return (orders.join(cust, "customer_id")
             .select("order_id", "date", "status", "total", "customer", "creation_timestamp",
-                    "last_updated_timestamp")
-            .orderBy(F.desc("order_id")))
+                    "last_updated_timestamp"))
+
+
+def search_orders(shop_orders: DataFrame, customers: DataFrame, name: str = "", status: str = "") -> DataFrame:
+    """``matching_orders``, newest order first."""
+    return matching_orders(shop_orders, customers, name, status).orderBy(F.desc("order_id"))
 
 
 def order_headers(shop_orders: DataFrame, customers: DataFrame, ids: DataFrame) -> DataFrame:

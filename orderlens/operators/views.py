@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.text import display_time, money_text
 from orderlens.operators.analytics import low_stock_flag
-from orderlens.operators.lookup import distinct_logs, search_orders
+from orderlens.operators.lookup import distinct_logs, matching_orders
 
 # Badge class shown for each order status; any other status shows "secondary".
 STATUS_CLASSES = {
@@ -33,7 +33,7 @@ def inventory_view(products: DataFrame) -> DataFrame:
 def orders_view(shop_orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Unfiltered order list with display id, time texts, total text and status badge."""
     lookup = F.create_map(*[F.lit(x) for kv in STATUS_CLASSES.items() for x in kv])
-    return search_orders(shop_orders, customers).select(
+    return matching_orders(shop_orders, customers).select(
         "order_id", F.concat(F.lit("#"), F.col("order_id").cast("string")).alias("order_text"), "customer",
         display_time("creation_timestamp").alias("created_text"),
         display_time("last_updated_timestamp").alias("updated_text"), "status",
