@@ -55,8 +55,13 @@ def get_products(products: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def missing_keys(table: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """Requested keys that have no stored row."""
-    return ids.join(table.select(key), key, "left_anti")
+    """Requested keys that have no stored row.
+
+    The stored keys are first cut down to the requested ones, which are few: Spark can send these to the table
+    instead of shuffling it.
+    """
+    found = table.select(key).join(ids.select(key), key, "left_semi")
+    return ids.join(found, key, "left_anti")
 
 
 def order_history(order_logs: DataFrame, ids: DataFrame) -> DataFrame:
