@@ -32,32 +32,32 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 def fill(space: int, lengths: list[int], counts: dict[int, int], most_nodes: int = MOST_NODES) -> list[int]:
     """The lengths, largest first, that leave the least of ``space`` unused.
 
-    Depth-first over the sorted ``lengths`` in falling order, so the first leaf is the best-fit filling and serves as
-    the incumbent. A branch is cut when all pieces it may still use could not waste less than the incumbent. Among
-    lengths after which nothing else fits, all but the largest are dominated and skipped.
+    Depth-first over the sorted ``lengths`` in falling order, taking as many pieces of each as fit. So the first leaf is
+    the best-fit filling and serves as the incumbent, however few nodes may be tried after it. A branch is cut when all
+    pieces it may still use could not waste less than the incumbent. Among lengths after which nothing else fits, all but
+    the largest are dominated and skipped.
     """
     reach = np.cumsum([size * counts[size] for size in lengths]).tolist()
-    best: list[int] = []
-    waste, nodes, taken = space, 0, []
-
-    def descend(left: int, limit: int) -> None:
-        nonlocal best, waste, nodes
+    best: list[tuple[int, int]] = []
+    taken: list[tuple[int, int]] = []  # place in ``lengths`` and how many pieces
+    waste, nodes, left, at = space, 0, space, bisect_right(lengths, space) - 1
+    while True:
+        while at >= 0 and left - reach[at] < waste:
+            many = min(counts[lengths[at]], left // lengths[at])
+            if many:
+                taken.append((at, many))
+                left -= many * lengths[at]
+            at = min(at, bisect_right(lengths, left)) - 1
         if left < waste:
             best, waste = list(taken), left
-        at = bisect_right(lengths, min(left, limit)) - 1
-        while at >= 0 and left - reach[at] < waste and waste and nodes < most_nodes:
-            size = lengths[at]
-            if counts[size] == taken.count(size):
-                at -= 1
-                continue
-            nodes += 1
-            taken.append(size)
-            descend(left - size, size)
-            taken.pop()
-            at = min(at, bisect_right(lengths, left - lengths[0])) - 1 if left - size < lengths[0] else at - 1
-
-    descend(space, space)
-    return best
+        nodes += 1
+        if not waste or not taken or nodes >= most_nodes:
+            return [lengths[i] for i, many in best for _ in range(many)]
+        last, many = taken.pop()
+        left += lengths[last]
+        if many > 1:
+            taken.append((last, many - 1))
+        at = min(last, bisect_right(lengths, left - lengths[0])) - 1
 
 
 def complete_bins(counts: dict[int, int], capacity: int = SEQUENCE, most_nodes: int = MOST_NODES) -> list[tuple[int, list[int]]]:

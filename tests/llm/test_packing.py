@@ -50,6 +50,14 @@ def test_many_pieces_come_close_to_the_bound():
     assert sum(t for t, _ in bins) <= np.ceil((sizes * counts).sum() / 4096) + 2
 
 
+@pytest.mark.parametrize("most_nodes", [1, 2000])
+def test_thousands_of_one_token_pieces_fill_a_sequence(most_nodes):
+    bins = complete_bins({1: 5000}, 4096, most_nodes)
+    assert [(times, len(filling)) for times, filling in bins] == [(1, 4096), (1, 904)]
+    bins = complete_bins({1: 5000, 3: 2500, 700: 3}, 4096, most_nodes)
+    assert sorted(times * sum(filling) for times, filling in bins)[1:] == [4096] * 3
+
+
 def test_pieces_fill_sequences_without_gaps(spark):
     from tokenizers import Tokenizer
 
