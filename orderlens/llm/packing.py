@@ -26,7 +26,8 @@ from orderlens.operators.ordering import number_within
 SEQUENCE, END = 4096, 1
 #: Fillings tried for one sequence before the best one so far is taken.
 MOST_NODES = 2000
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
+PLACES = "row long, sequence_id long, offset long"
 
 
 def fill(space: int, lengths: list[int], counts: dict[int, int], most_nodes: int = MOST_NODES) -> list[int]:
@@ -86,18 +87,19 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, id_col
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_file)
-        end = np.uint32(END).tobytes()
         for batch in batches:
-            rows, (flat, first) = [], encoder.encode(batch.column(1))
-            for i, doc in enumerate(batch.column(0).to_pylist()):
-                ids = flat[first[i]:first[i + 1]].tobytes() + end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at:at + 4 * capacity]
-                    rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            columns = zip(*rows) if rows else [()] * 5
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                             ["doc_id", "piece", "start", "length", "ids_crc32"])
+            flat, first = encoder.encode(batch.column(1))
+            ids = np.insert(flat.astype(np.int32), first[1:], END)
+            size = np.diff(first) + 1
+            count = -(-size // capacity)
+            doc = np.repeat(np.arange(len(size)), count)
+            piece = np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)
+            length = np.minimum(size[doc] - piece * capacity, capacity)
+            cuts = pa.array(np.append(0, np.cumsum(length)), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(doc)), pa.array(piece, pa.int32()), pa.array(piece * capacity, pa.int64()),
+                 pa.array(length, pa.int64()), pa.ListArray.from_arrays(cuts, pa.array(ids))],
+                ["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(pieces, PIECES)
 
@@ -106,10 +108,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENC
                    text_col: str = "text") -> DataFrame:
     """Cut every document into pieces of at most ``capacity`` tokens and give each a sequence and an offset there.
 
-    Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset. A null or empty text is one piece that
-    holds only the end token. Rows with equal or null ids are packed as they are.
+    Returns doc_id, piece, start, length, ids (the piece's tokens), sequence_id and offset. A null or empty text is one
+    piece that holds only the end token. Rows with equal or null ids are packed as they are.
     """
-    pieces = stored(tokenized_pieces(docs, tokenizer_file, capacity, id_col, text_col), "packing-pieces")
+    pieces = tokenized_pieces(docs, tokenizer_file, capacity, id_col, text_col)
+    pieces = stored(pieces.withColumns({"row": F.monotonically_increasing_id(), "content": F.xxhash64("ids")}), "packing-pieces")
     counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most `capacity` rows
     slots: dict[int, list[tuple[int, int, int, int]]] = {}
     first, used = 0, dict.fromkeys(counts, 0)
@@ -130,14 +133,24 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENC
                 rows, own = table[int(size)], np.flatnonzero(length == size)
                 slot = rows[np.searchsorted(rows[:, 0], number[own], side="right") - 1]
                 sequence[own], offset[own] = slot[:, 1] + number[own] - slot[:, 0], slot[:, 2]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(sequence), pa.array(offset)],
-                                             [*batch.schema.names[:5], "sequence_id", "offset"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(sequence), pa.array(offset)],
+                                             ["row", "sequence_id", "offset"])
 
-    numbered = number_within(pieces, "length", ["doc_id", "piece", "start", "ids_crc32"], "number")
-    return numbered.mapInArrow(place, PIECES + ", sequence_id long, offset long")
+    # Only the pieces' names are sorted; their ids stay where they were written until the places are known.
+    numbered = number_within(pieces.drop("ids", "start"), "length", ["doc_id", "piece", "content", "row"], "number")
+    return pieces.join(numbered.mapInArrow(place, PLACES), "row").select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
 
 
 def pack_documents_job(spark: SparkSession, root: str) -> DataFrame:
-    """All documents as sequences of at most 4096 tokens."""
-    return pack_documents(spark.read.parquet(f"{root}/documents.parquet"),
-                          os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """All documents as sequences of at most 4096 tokens, with a checksum in place of each piece's ids."""
+
+    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            flat, cuts = ids.values.to_numpy().astype("<u4", copy=False), ids.offsets.to_numpy()
+            sums = pa.array([zlib.crc32(flat[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.int64())
+            yield batch.set_column(batch.schema.get_field_index("ids"), "ids_crc32", sums)
+
+    packed = pack_documents(spark.read.parquet(f"{root}/documents.parquet"),
+                            os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packed.mapInArrow(checksums, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")

@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
-from orderlens.llm.packing import complete_bins, pack_documents
+from orderlens.llm.packing import complete_bins, pack_documents, pack_documents_job
 
 
 def fewest(lengths, capacity):
@@ -72,7 +72,7 @@ def test_pieces_fill_sequences_without_gaps(spark):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
         for k, a in enumerate(range(0, len(ids), 64)):
             part = ids[a:a + 64]
-            expected.append((i, k, a, len(part), zlib.crc32(np.array(part, "<u4").tobytes())))
+            expected.append((i, k, a, len(part), part))
     assert sorted(map(str, expected)) == sorted(str(tuple(r)[:5]) for r in got)
     by_sequence = {}
     for r in got:
@@ -86,6 +86,14 @@ def test_pieces_fill_sequences_without_gaps(spark):
     assert len(by_sequence) <= -(-sum(r.length for r in got) // 64) + 1
 
 
+def test_job_gives_the_checksum_of_the_ids(spark, sf0001):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = pack_documents(spark.read.parquet(f"{sf0001}/documents.parquet"), file).collect()
+    expected = sorted((r.doc_id, r.piece, zlib.crc32(np.array(r.ids, "<u4").tobytes()), r.sequence_id, r.offset) for r in packed)
+    got = pack_documents_job(spark, sf0001).collect()
+    assert expected == sorted((r.doc_id, r.piece, r.ids_crc32, r.sequence_id, r.offset) for r in got)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
