@@ -1,10 +1,10 @@
 """Find secrets in texts and tell widely copied examples from live-looking credentials.
 
 Patterns find assignments to names such as "password", cloud access keys and long
-hexadecimal values. In addition, long mixed tokens are found that only one owner
-has. Every candidate value is counted over the whole corpus by distinct
+hexadecimal values. In addition, long mixed tokens are found that too few owners
+have to be copied examples. Every candidate value is counted over the whole corpus by distinct
 repositories and owners: a value that several owners have is an example that was
-copied around; one that a single owner has looks live.
+copied around; one that fewer have looks live, also where a document was quoted.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ def find_secrets(docs: DataFrame, owner_col: str = "source", repository_cols: tu
     placed = stored(placed.withColumn("candidate", F.sha2("value", 256)).drop("value"), "secret-spans")
     owners = placed.select("candidate", "owner", "repository").distinct().groupBy("candidate", "owner").agg(F.count(F.lit(1)).alias("n"))
     owners = owners.groupBy("candidate").agg(F.count(F.lit(1)).alias("owners"), F.sum("n").alias("repositories"))
-    known = placed.join(owners, "candidate").where((F.col("kind") != 3) | (F.col("owners") == 1))
+    known = placed.join(owners, "candidate").where((F.col("kind") != 3) | (F.col("owners") < COPIED_OWNERS))
     span = F.struct("start", "kind", "end", (F.col("owners") < COPIED_OWNERS).alias("live"), "owners", "repositories")
     spans = known.groupBy("key").agg(F.array_sort(F.collect_set(span)).alias("spans"))
     none = F.array().cast("array<struct<start:int,kind:int,end:int,live:boolean,owners:bigint,repositories:bigint>>")
