@@ -13,28 +13,53 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm.exchange import stored
 from orderlens.llm.near_dedup import near_duplicates
 from orderlens.llm.packing import pack_documents
 from orderlens.llm.quality import score_quality
 from orderlens.llm.secrets import mask_secrets
 from orderlens.llm.suffix_dedup import dedup_passages
+from orderlens.operators.ordering import dense_numbers
 from orderlens.session import new_run_dir
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row``, an id for each different text of an id, and whether the row is ``repeated``.
+
+    A text that is alone with its id has that id. Of several texts with one id, one has it; the others, and all texts
+    without an id, have numbers after the largest id. Rows equal in id and text share their number.
+    """
+    key = F.xxhash64("doc_id", F.coalesce("text", F.lit("")), F.col("doc_id").isNull())
+    names = docs.select(F.col("doc_id").cast("long").alias("id"), key.alias("key"))
+    counted = stored(names.groupBy("id", "key").agg(F.count(F.lit(1)).alias("n")), "row-names")
+    several = counted.where("id is not null").groupBy("id").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    others = counted.join(several, "id").where("key != first").select("id", "key").union(counted.where("id is null").select("id", "key"))
+    largest = counted.agg(F.max("id")).first()[0] or 0
+    numbers = dense_numbers(others, ["id", "key"], largest, "number").select("key", "number")
+    special = counted.where("n > 1").select("key", F.lit(True).alias("repeated")).join(numbers, "key", "full")
+    joined = docs.withColumn("key", key).join(stored(special, "row-numbers"), "key", "left")
+    return joined.select(*docs.columns, F.coalesce("number", F.col("doc_id").cast("long")).alias("row"), F.coalesce("repeated", F.lit(False)).alias("repeated"))
+
+
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    judged = score_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.join(judged.where("not keep").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows, labels = with_row_ids(docs), spark.read.parquet(f"{sf_dir}/labels.parquet")
+    named = labels.join(rows.select("doc_id", "row").distinct(), "doc_id").drop("doc_id").withColumnRenamed("row", "doc_id")
+    rejected = score_quality(rows, named, id_col="row").where("not keep").select(F.col("doc_id").alias("row")).distinct()
+    return rows.join(rejected, "row", "left_anti").select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    copies = near_duplicates(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rows = with_row_ids(docs)
+    copies = near_duplicates(rows, id_col="row").where("doc_id != class_id").select(F.col("doc_id").alias("row"))
+    kept = rows.join(copies, "row", "left_anti")
+    return kept.where("not repeated").union(kept.where("repeated").dropDuplicates(["row"])).select(*docs.columns)
 
 
 def remove_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    shorter = dedup_passages(docs).where("n_removed > 0").select("doc_id", F.col("text").alias("left")).dropDuplicates(["doc_id"])
+    rows = with_row_ids(docs)
+    shorter = dedup_passages(rows, id_col="row").where("n_removed > 0").select(F.col("doc_id").alias("row"), F.col("text").alias("left")).dropDuplicates(["row"])
     text = F.coalesce("left", "text")
-    return docs.join(shorter, "doc_id", "left").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return rows.join(shorter, "row", "left").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
