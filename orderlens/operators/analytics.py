@@ -12,12 +12,20 @@ join that follows sees one row per product.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators.ordering import running
+
 OPEN_STATUSES = ("Pending", "Order Received")
 
 
+#: Shares of all revenue that classes A and B end at.
+ABC_LIMITS = (Decimal("0.80"), Decimal("0.95"))
+
+
 def units_per_product(order_items: DataFrame) -> DataFrame:
     """product_id, units (sum of line quantities, null when all are null), lines."""
     return (order_items.where(F.col("product_id").isNotNull())
@@ -282,6 +290,22 @@ FROM products WHERE category IS NOT NULL GROUP BY category
 """
 
 
+def abc_classes(order_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Every product with its revenue and class: A for the best sellers that bring ``ABC_LIMITS[0]`` of all revenue, then B, then C.
+
+    A product's class depends on the revenue ranked ahead of it, so the one that crosses a limit still has the better
+    class. Revenue ahead is a running sum over the ranking, worked out on range partitions. Ties go by product id.
+    """
+    money = lambda c: F.coalesce(c, F.lit(0)).cast("decimal(38,2)")
+    sold = products.select("product_id", "price").join(units_per_product(order_items), "product_id", "left").select(
+        "product_id", money(F.col("units") * F.col("price")).alias("revenue"))
+    ranked = running(sold, [F.desc("revenue"), F.asc("product_id")], sums={"ahead": F.col("revenue")})
+    total = sold.agg(F.sum(F.when(F.col("revenue") > 0, F.col("revenue")))).first()[0] or Decimal(0)
+    limits = [F.lit(limit * total) for limit in ABC_LIMITS]
+    return ranked.select("product_id", "revenue", F.when(F.col("revenue") <= 0, "C").when(F.col("ahead") < limits[0], "A")
+                         .when(F.col("ahead") < limits[1], "B").otherwise("C").alias("abc_class"))
+
+
 def cart_totals(commands: DataFrame, products: DataFrame) -> DataFrame:
     """seq, computed_total: value of each order request's items at current catalogue prices.
 
@@ -295,3 +319,14 @@ def cart_totals(commands: DataFrame, products: DataFrame) -> DataFrame:
     return (commands.select("seq").join(
         priced.groupBy("seq").agg(F.sum(F.col("quantity") * F.col("price")).cast("decimal(38,2)")
                                   .alias("computed_total")), "seq", "left"))
+
+ABC_CLASSES_SQL = """
+WITH sold AS (
+  SELECT p.product_id, CAST(COALESCE(SUM(i.quantity * p.price), 0) AS DECIMAL(38,2)) AS revenue
+  FROM products p LEFT JOIN order_items i ON i.product_id = p.product_id GROUP BY p.product_id),
+ranked AS (
+  SELECT *, COALESCE(SUM(revenue) OVER (ORDER BY revenue DESC, product_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS ahead,
+         SUM(revenue) FILTER (revenue > 0) OVER () AS total FROM sold)
+SELECT product_id, revenue, CASE WHEN revenue <= 0 THEN 'C' WHEN 100 * ahead < 80 * total THEN 'A' WHEN 100 * ahead < 95 * total THEN 'B' ELSE 'C' END AS abc_class
+FROM ranked
+"""

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import money
 
 QUANTILES = (0.5, 0.9, 0.99)
+#: Counters of a frequent-items sketch.
+TRACKED = 20_000
 
 
 def approx_distinct_customers_by_month(shop_orders: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -31,17 +35,16 @@ def approx_order_total_quantiles(shop_orders: DataFrame, accuracy: int = 10000)
 
 
 def approx_top_products(order_items: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Products on at least ``min_share`` of all order lines, with their line counts.
+    """Products on at least ``min_share`` of all order lines, with estimated line counts, in one pass.
 
-    Counts are summed per partition first (map-side), so memory per task is
-    bounded by the products a partition sees, and a product on a third of all
-    lines costs one counter per partition. The counts are exact, which is
-    within any error bound an estimate would need.
+    Each partition keeps a frequent-items sketch of ``TRACKED`` counters, however many products there are, and the
+    sketches are merged. A count is off by at most about 3.5 / ``TRACKED`` of all lines. So that no product at
+    ``min_share`` is missed, those estimated at three quarters of it are listed; none under half of it is.
     """
-    lines = order_items.where(F.col("product_id").isNotNull())
-    total = lines.agg(F.count(F.lit(1))).scalar()
-    counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines"))
-    return counts.where(F.col("est_lines") >= F.lit(min_share) * total)
+    top = F.expr(f"approx_top_k(product_id, {math.ceil(4 / min_share)}, {TRACKED})")
+    found = order_items.agg(top.alias("top"), F.count("product_id").alias("lines"))
+    listed = found.select("lines", F.explode("top").alias("x")).where(F.col("x.count") >= F.col("lines") * (0.75 * min_share))
+    return listed.where("x.item is not null").select(F.col("x.item").alias("product_id"), F.col("x.count").alias("est_lines"))
 
 
 def sample_orders(shop_orders: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

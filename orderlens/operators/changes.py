@@ -1,108 +1,38 @@
-"""Set-based application of change commands to the stored tables.
+"""Outcomes of a batch of change requests of one kind.
 
-The back office applied one request at a time. Here a whole batch of commands
-of one kind is applied at once, with the result a one-by-one replay in ``seq``
-order would give:
+The back office applied one request at a time. Here a whole batch is decided at
+once: which requests are accepted and which ids and SKUs they give out. Each
+function takes the stored tables and validated commands and returns one row per
+request of its kind: seq, kind, reject_reason and the ids. A rejected request
+changes nothing; ``effects.changed_rows`` has what accepted ones change.
 
-* additive effects (stock movements) are summed per product;
-* overwrites keep the command with the highest ``seq`` (``max_by``);
-* every accepted command writes its own audit row;
-* new ids continue after the highest stored id, consecutive in ``seq`` order
-  (and line position), numbered on range-partitioned rows so no task sees the
-  whole batch (see ``ordering.dense_numbers``).
-
-Each function returns ``(new tables, per-command result)``. A rejected command
-changes nothing. Commands carry ``seq``, ``ts`` and the parsed fields, plus
-``reject_reason`` from ``commands.validate``.
+A batch of one kind keeps two careful rules that a one-by-one run
+(``outcomes.decide``) doesn't: an id number or SKU that some request of the
+batch has taken stays taken, and a category stops at its first SKU clash.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.skus import format_sku, sku_number
-from orderlens.operators.ordering import dense_numbers, materialize, number_within, range_placed
-from orderlens.schemas import CUSTOMER_FIELDS
+from orderlens.operators.ordering import dense_numbers, high_water, materialize, number_within, requested
 from orderlens.sources.tables import Tables
 
-ORDER_CREATED = "Order created"
-ORDER_EDITED = "Order edited"
-STATUS_CHANGED = "Status changed to "
-ORDER_PLACEMENT = "Order Placement"
-MANUAL_UPDATE = "Manual Update"
-
-
-def high_water(df: DataFrame, key: str) -> Column:
-    """The highest stored id (0 for an empty table), read once as a plan literal."""
-    value = df.agg(F.max(key)).first()[0]
-    return F.lit(value or 0).cast("bigint")
-
 
 def _reason(current: Column, new_reason: str, condition: Column) -> Column:
     return F.when(current.isNotNull(), current).when(condition, F.lit(new_reason))
 
 
-def apply_stock(products: DataFrame, moves: DataFrame) -> DataFrame:
-    """Add net signed movements to stock and stamp last-ordered times.
-
-    ``moves`` has product_id, delta (signed units, may be null) and optionally
-    ordered_ts/seq: the time of each sale with the seq that wrote it. Stock that
-    is null stays null; movements of products that are not stored are ignored;
-    last-ordered is the time written by the highest seq, not the latest time.
-    """
-    has_ts = "ordered_ts" in moves.columns
-    aggs = [F.sum("delta").alias("_delta")]
-    if has_ts:
-        aggs.append(F.max_by("ordered_ts", F.when(F.col("ordered_ts").isNotNull(), F.col("seq"))).alias("_ordered"))
-    net = moves.groupBy("product_id").agg(*aggs)
-    out = products.join(net, "product_id", "left")
-    out = out.withColumn("quantity", F.col("quantity") + F.coalesce("_delta", F.lit(0)))
-    if has_ts:
-        out = out.withColumn("last_ordered_timestamp", F.coalesce("_ordered", "last_ordered_timestamp"))
-    return out.select(products.columns)
-
-
-def append_logs(logs: DataFrame, entries: DataFrame, order_cols: list[str] | None = None,
-                number: str | None = None) -> DataFrame:
-    """Append audit rows with new ids after the highest stored log id.
-
-    Ids follow ``order_cols`` order, or reuse an existing 1-based numbering
-    ``number`` of the entries (for instance the new lines' own numbering, when
-    every line writes one audit row in the same order).
-    """
-    start = high_water(logs, "log_id")
-    if number is not None:
-        numbered = entries.withColumn("log_id", (start + F.col(number)).cast("bigint"))
-    else:
-        numbered = dense_numbers(entries, order_cols, start, "log_id")
-    return logs.unionByName(numbered.select(logs.columns))
-
-
-def requested(stored: DataFrame, key: str, commands: DataFrame) -> DataFrame:
-    """The stored rows whose ``key`` stands in some command.
-
-    The commands are few, so Spark can send their keys to the table; joins that keep every command then meet a
-    small table and need not shuffle the whole one.
-    """
-    return stored.join(commands.select(key), key, "left_semi")
-
-
-def _accepted(commands: DataFrame) -> DataFrame:
-    return commands.where(F.col("reject_reason").isNull())
-
-
-def place_orders(t: Tables, commands: DataFrame) -> tuple[Tables, DataFrame]:
-    """Add orders with their lines, customers, stock movements and audit rows.
+def place_orders(t: Tables, commands: DataFrame) -> DataFrame:
+    """Outcome of each placement: order_id, customer_id and whether it created the customer.
 
     A known id number reuses its customer unchanged; a new one creates a
     customer from its first accepted request, which must carry a name (earlier
     requests for that number without a name are rejected ``missing_data``).
-    Stock falls by every line (unknown products are ignored, null stock stays
-    null); each line logs ``Order Placement`` with minus its quantity, each
-    order logs ``Order created``.
     """
-    cmds = commands.where(F.col("kind") == "place_order")
+    cmds = commands.where(F.col("kind") == "place_order").select("seq", "kind", "reject_reason", "customer")
     cmds = cmds.withColumn("_idn", F.col("customer.id_number"))
     known = (requested(t.customers.select(F.col("id_number").alias("_idn"), "customer_id"), "_idn", cmds)
              .groupBy("_idn").agg(F.min("customer_id").alias("_known_id")))
@@ -115,169 +45,50 @@ def place_orders(t: Tables, commands: DataFrame) -> tuple[Tables, DataFrame]:
                 F.col("reject_reason"), "missing_data",
                 F.col("_known_id").isNull() & (F.col("_creator_seq").isNull() | (F.col("seq") < F.col("_creator_seq"))))))
     cmds = materialize(cmds)
-    accepted = _accepted(cmds)
+    accepted = cmds.where("reject_reason is null")
     creators = accepted.where(F.col("seq") == F.col("_creator_seq"))
-    new_customers = dense_numbers(creators, ["seq"], high_water(t.customers, "customer_id"), "customer_id")
-    new_ids = new_customers.select("_idn", F.col("customer_id").alias("_new_id"))
-    first_order = high_water(t.shop_orders, "order_id")
-    accepted = (dense_numbers(accepted, ["seq"], first_order, "order_id")
+    new_ids = dense_numbers(creators.select("_idn", "seq"), ["seq"], high_water(t.customers, "customer_id"), "_new_id").drop("seq")
+    accepted = (dense_numbers(accepted.select("seq", "_idn", "_known_id", "_creator_seq"), ["seq"], high_water(t.shop_orders, "order_id"), "order_id")
                 .join(new_ids, "_idn", "left")
-                .withColumn("customer_id", F.coalesce("_known_id", "_new_id")))
-    orders = accepted.select("order_id", "customer_id", "date", "status", "total",
-                             F.col("ts").alias("creation_timestamp"), F.col("ts").alias("last_updated_timestamp"))
-    lines = accepted.select("seq", "ts", "order_id", F.posexplode("items").alias("pos", "item"))
-    first_line = high_water(t.order_items, "order_item_id")
-    lines = dense_numbers(lines, ["seq", "pos"], first_line, "order_item_id")
-    lines = lines.select("seq", "pos", "ts", "order_item_id", "order_id", F.col("item.product_id").alias("product_id"),
-                         F.col("item.quantity").alias("quantity"))
-    moves = lines.select("product_id", (-F.col("quantity")).alias("delta"), F.col("ts").alias("ordered_ts"), "seq")
-    # One audit row per line and per order, in the same order as the new ids.
-    product_logs = append_logs(t.product_logs, lines.select(
-        "product_id", F.lit(ORDER_PLACEMENT).alias("action"), (-F.col("quantity")).alias("quantity_change"),
-        F.col("ts").alias("timestamp"), (F.col("order_item_id") - first_line).alias("_k")), number="_k")
-    order_logs = append_logs(t.order_logs, accepted.select(
-        "order_id", F.lit(ORDER_CREATED).alias("action"), F.col("ts").alias("timestamp"),
-        (F.col("order_id") - first_order).alias("_k")), number="_k")
-    new_tables = t.replace(
-        customers=t.customers.unionByName(new_customers.select(
-            "customer_id", *[F.col(f"customer.{f}").alias(f) for f in CUSTOMER_FIELDS])),
-        shop_orders=t.shop_orders.unionByName(orders),
-        order_items=t.order_items.unionByName(lines.select(t.order_items.columns)),
-        products=apply_stock(t.products, moves),
-        product_logs=product_logs,
-        order_logs=order_logs)
-    result = (cmds.select("seq", "reject_reason")
-              .join(accepted.select("seq", "order_id", "customer_id",
-                                    (F.col("seq") == F.col("_creator_seq")).alias("new_customer")), "seq", "left")
-              .select("seq", "reject_reason", "order_id", "customer_id",
-                      F.coalesce("new_customer", F.lit(False)).alias("new_customer")))
-    return new_tables, result
+                .select("seq", "order_id", F.coalesce("_known_id", "_new_id").alias("customer_id"), (F.col("seq") == F.col("_creator_seq")).alias("new_customer")))
+    return (cmds.select("seq", "kind", "reject_reason").join(accepted, "seq", "left")
+            .withColumn("new_customer", F.coalesce("new_customer", F.lit(False))))
 
 
-def _order_exists(cmds: DataFrame, orders: DataFrame, born: DataFrame | None) -> DataFrame:
-    """Mark commands whose target order exists at their seq: stored before the batch,
-    or created by a command with a smaller seq (``born``: order_id, seq)."""
-    stored = requested(orders.select(F.col("order_id").alias("target_id")), "target_id", cmds)
-    if born is not None:
-        stored = (stored.join(born.select(F.col("order_id").alias("target_id"), F.col("seq").alias("_b")),
-                              "target_id", "left")
-                  .select("target_id", F.coalesce("_b", F.lit(-1).cast("bigint")).alias("_born")))
-    else:
-        stored = stored.withColumn("_born", F.lit(-1).cast("bigint"))
-    return (cmds.join(stored, "target_id", "left")
-            .withColumn("_found", F.coalesce(F.col("_born") < F.col("seq"), F.lit(False))).drop("_born"))
+def _order_targets(t: Tables, cmds: DataFrame) -> DataFrame:
+    """Commands with the owner (``_owner``) of the order that they name; ``order_not_found`` if it is not stored."""
+    stored = requested(t.shop_orders.select(F.col("order_id").alias("target_id"), F.col("customer_id").alias("_owner"), F.lit(True).alias("_found")), "target_id", cmds)
+    return cmds.join(stored, "target_id", "left").withColumn("reject_reason", _reason(F.col("reject_reason"), "order_not_found", F.col("_found").isNull()))
 
 
-def update_order_statuses(t: Tables, commands: DataFrame, born: DataFrame | None = None) -> tuple[Tables, DataFrame]:
-    """Set order statuses; every accepted command logs ``Status changed to <status>``.
-
-    An unknown order is rejected ``order_not_found``. Stock never moves. The
-    command with the highest seq per order sets status and last-updated time.
-    ``born`` (order_id, seq) marks orders created by the same replay, which
-    exist only for commands with a larger seq.
-    """
-    cmds = _order_exists(commands.where(F.col("kind") == "set_status"), t.shop_orders, born)
-    cmds = materialize(
-        cmds.withColumn("reject_reason", _reason(F.col("reject_reason"), "order_not_found", ~F.col("_found"))))
-    accepted = _accepted(cmds)
-    last = (accepted.groupBy(F.col("target_id").alias("order_id"))
-            .agg(F.max_by(F.struct("status", "ts"), "seq").alias("_last")))
-    orders = (t.shop_orders.join(last, "order_id", "left")
-              .withColumn("status", F.when(F.col("_last").isNotNull(), F.col("_last.status")).otherwise(F.col("status")))
-              .withColumn("last_updated_timestamp",
-                          F.when(F.col("_last").isNotNull(), F.col("_last.ts")).otherwise(F.col("last_updated_timestamp")))
-              .select(t.shop_orders.columns))
-    order_logs = append_logs(t.order_logs, accepted.select(
-        "seq", F.col("target_id").alias("order_id"), F.concat(F.lit(STATUS_CHANGED), F.col("status")).alias("action"),
-        F.col("ts").alias("timestamp")), ["seq"])
-    result = cmds.select("seq", F.col("target_id").alias("order_id"), "reject_reason",
-                         F.when(F.col("reject_reason").isNull(), F.col("status")).alias("status"))
-    return t.replace(shop_orders=orders, order_logs=order_logs), result
+def update_order_statuses(t: Tables, commands: DataFrame) -> DataFrame:
+    """Outcome of each status change: order_id and the status set. An unknown order is rejected ``order_not_found``."""
+    cmds = _order_targets(t, commands.where(F.col("kind") == "set_status").select("seq", "kind", "reject_reason", "target_id", "status"))
+    return cmds.select("seq", "kind", F.col("target_id").alias("order_id"), "reject_reason", F.when(F.col("reject_reason").isNull(), F.col("status")).alias("status"))
 
 
-def edit_orders(t: Tables, commands: DataFrame, born: DataFrame | None = None,
-                born_customers: DataFrame | None = None) -> tuple[Tables, DataFrame]:
-    """Edit orders: overwrite customer and order fields, swap lines, move stock, log each edit.
+def edit_orders(t: Tables, commands: DataFrame) -> DataFrame:
+    """Outcome of each edit: order_id, and the stored customer (``owner``) whose row it overwrites.
 
     Rejections: ``order_not_found``; ``duplicate_id_number`` when the sent id
     number belongs to another stored customer, or an earlier accepted edit set
     it for another customer (a number freed inside the batch is still taken).
-    The last accepted edit per order sets date, total, last-updated and lines;
-    the last one per customer sets all seven customer fields (absent ones
-    become null). Stock rises by the stored lines and falls by the final ones.
-    Every accepted edit stamps last-ordered on its products and logs
-    ``Order edited``. No product log is written and the status is kept.
     """
-    cmds = _order_exists(commands.where(F.col("kind") == "edit_order"), t.shop_orders, born)
-    cmds = cmds.withColumn("reject_reason", _reason(F.col("reject_reason"), "order_not_found", ~F.col("_found")))
-    owners = materialize(requested(
-        t.shop_orders.select(F.col("order_id").alias("target_id"), F.col("customer_id").alias("_owner")), "target_id", cmds))
-    stored_customers = requested(
-        t.customers.select(F.col("customer_id").alias("_owner"), F.lit(True).alias("_owner_stored")), "_owner", owners)
-    cmds = (cmds.join(owners, "target_id", "left").join(stored_customers, "_owner", "left")
-            .withColumn("_idn", F.col("customer.id_number")))
-    if born_customers is None:
-        holders = (requested(t.customers.select(F.col("id_number").alias("_idn"), "customer_id"), "_idn", cmds)
-                   .groupBy("_idn").agg(F.min("customer_id").alias("_holder"), F.max("customer_id").alias("_holder_max")))
-        cmds = cmds.join(holders, "_idn", "left")
-    else:
-        # Customers created in the same replay hold their number only for later commands.
-        holding = (t.customers.where(F.col("id_number").isNotNull())
-                   .select(F.col("id_number").alias("_idn"), F.col("customer_id").alias("_h"))
-                   .join(born_customers.select(F.col("customer_id").alias("_h"), F.col("seq").alias("_hb")), "_h",
-                         "left"))
-        seen = (cmds.select("seq", "_idn").join(holding, "_idn")
-                .where(F.col("_hb").isNull() | (F.col("_hb") < F.col("seq")))
-                .groupBy("seq").agg(F.min("_h").alias("_holder"), F.max("_h").alias("_holder_max")))
-        cmds = cmds.join(seen, "seq", "left")
-    candidates = cmds.where(F.col("reject_reason").isNull())
-    claims = (candidates.where(F.col("_holder").isNull() & F.col("_owner_stored"))
+    cmds = materialize(_order_targets(t, commands.where(F.col("kind") == "edit_order").select(
+        "seq", "kind", "reject_reason", "target_id", F.col("customer.id_number").alias("_idn"))))
+    people = t.customers.select("customer_id", "id_number")
+    stored_customers = requested(people.select(F.col("customer_id").alias("_owner"), F.lit(True).alias("_owner_stored")), "_owner", cmds)
+    holders = (requested(people.select(F.col("id_number").alias("_idn"), "customer_id"), "_idn", cmds)
+               .groupBy("_idn").agg(F.min("customer_id").alias("_holder"), F.max("customer_id").alias("_holder_max")))
+    cmds = materialize(cmds.join(stored_customers, "_owner", "left").join(holders, "_idn", "left"))
+    claims = (cmds.where(F.col("reject_reason").isNull() & F.col("_holder").isNull() & F.col("_owner_stored"))
               .groupBy("_idn").agg(F.min_by("_owner", "seq").alias("_claimer"), F.min("seq").alias("_claim_seq")))
     cmds = cmds.join(claims, "_idn", "left")
     other_holder = ~F.col("_holder").eqNullSafe(F.col("_owner")) | ~F.col("_holder_max").eqNullSafe(F.col("_owner"))
     clash = (F.col("_holder").isNotNull() & other_holder) | (
         F.col("_holder").isNull() & (F.col("_claim_seq") < F.col("seq")) & ~F.col("_claimer").eqNullSafe(F.col("_owner")))
-    cmds = cmds.withColumn("reject_reason", _reason(F.col("reject_reason"), "duplicate_id_number",
-                                                    F.coalesce(clash, F.lit(False))))
-    cmds = materialize(cmds)
-    accepted = _accepted(cmds).withColumnRenamed("target_id", "order_id")
-    last_per_order = accepted.groupBy("order_id").agg(
-        F.max("seq").alias("_win"),
-        F.max_by(F.struct("date", "total", "ts"), "seq").alias("_last"))
-    orders = (t.shop_orders.join(last_per_order, "order_id", "left")
-              .withColumn("date", F.when(F.col("_win").isNotNull(), F.col("_last.date")).otherwise(F.col("date")))
-              .withColumn("total", F.when(F.col("_win").isNotNull(), F.col("_last.total")).otherwise(F.col("total")))
-              .withColumn("last_updated_timestamp", F.when(F.col("_win").isNotNull(), F.col("_last.ts"))
-                          .otherwise(F.col("last_updated_timestamp")))
-              .select(t.shop_orders.columns))
-    last_per_customer = (accepted.where(F.col("_owner_stored")).groupBy(F.col("_owner").alias("customer_id"))
-                         .agg(F.max_by("customer", "seq").alias("_new")))
-    customers = t.customers.join(last_per_customer, "customer_id", "left")
-    for f in CUSTOMER_FIELDS:
-        customers = customers.withColumn(f, F.when(F.col("_new").isNotNull(), F.col(f"_new.{f}")).otherwise(F.col(f)))
-    customers = customers.select(t.customers.columns)
-    # Number the lines of every accepted edit, then keep the last edit's lines per order.
-    new_lines = accepted.select("seq", "ts", "order_id", F.posexplode("items").alias("pos", "item"))
-    new_lines = dense_numbers(new_lines, ["seq", "pos"], high_water(t.order_items, "order_item_id"), "order_item_id")
-    new_lines = new_lines.select("seq", "pos", "ts", "order_item_id", "order_id",
-                                 F.col("item.product_id").alias("product_id"), F.col("item.quantity").alias("quantity"))
-    final_lines = new_lines.join(last_per_order.select("order_id", F.col("_win").alias("seq")), ["order_id", "seq"])
-    edited = last_per_order.select("order_id")
-    old_lines = t.order_items.join(edited, "order_id", "left_semi")
-    order_items = (t.order_items.join(edited, "order_id", "left_anti").select(t.order_items.columns)
-                   .unionByName(final_lines.select(t.order_items.columns)))
-    moves = (old_lines.select("product_id", F.col("quantity").alias("delta"),
-                              F.lit(None).cast("timestamp_ntz").alias("ordered_ts"), F.lit(None).cast("bigint").alias("seq"))
-             .unionByName(final_lines.select("product_id", (-F.col("quantity")).alias("delta"),
-                                             F.lit(None).cast("timestamp_ntz").alias("ordered_ts"),
-                                             F.lit(None).cast("bigint").alias("seq")))
-             .unionByName(new_lines.select("product_id", F.lit(0).cast("bigint").alias("delta"),
-                                           F.col("ts").alias("ordered_ts"), "seq")))
-    order_logs = append_logs(t.order_logs, accepted.select(
-        "seq", "order_id", F.lit(ORDER_EDITED).alias("action"), F.col("ts").alias("timestamp")), ["seq"])
-    result = cmds.select("seq", F.col("target_id").alias("order_id"), "reject_reason")
-    return t.replace(shop_orders=orders, customers=customers, order_items=order_items,
-                     products=apply_stock(t.products, moves), order_logs=order_logs), result
+    cmds = cmds.withColumn("reject_reason", _reason(F.col("reject_reason"), "duplicate_id_number", F.coalesce(clash, F.lit(False))))
+    return cmds.select("seq", "kind", F.col("target_id").alias("order_id"), "reject_reason", F.when(F.col("_owner_stored"), F.col("_owner")).alias("owner"))
 
 
 def _before_stop(requests: DataFrame, stops: DataFrame) -> DataFrame:
@@ -305,8 +116,8 @@ def settle_clashes(requests: DataFrame) -> DataFrame:
         requests = materialize(_before_stop(requests, sure))
 
 
-def add_products(t: Tables, commands: DataFrame) -> tuple[Tables, DataFrame]:
-    """Add products with new ids and category SKUs; no audit row.
+def add_products(t: Tables, commands: DataFrame) -> DataFrame:
+    """Outcome of each new product: product_id and SKU.
 
     The n-th accepted request of an exact category gets the number after the
     SKU of the newest stored product of that category (all trailing digits),
@@ -315,7 +126,7 @@ def add_products(t: Tables, commands: DataFrame) -> tuple[Tables, DataFrame]:
     prefix, rejects that request and every later one of its category as
     ``duplicate_sku``.
     """
-    cmds = commands.where(F.col("kind") == "add_product")
+    cmds = commands.where(F.col("kind") == "add_product").select("seq", "kind", "reject_reason", "category")
     base = (requested(t.products, "category", cmds).groupBy("category")
             .agg(sku_number(F.max_by("sku", "product_id")).alias("_base")))
     valid = number_within(cmds.where(F.col("reject_reason").isNull()).join(base, "category", "left"),
@@ -325,286 +136,25 @@ def add_products(t: Tables, commands: DataFrame) -> tuple[Tables, DataFrame]:
     stops = valid.join(stored, "sku", "left_semi").groupBy("category").agg(F.min("_n").alias("_stop"))
     accepted = dense_numbers(settle_clashes(_before_stop(valid, stops)), ["seq"], high_water(t.products, "product_id"),
                              "product_id")
-    new_products = accepted.select(
-        "product_id", "sku", "name", "category", "price", "quantity", "min_quantity",
-        F.col("ts").alias("creation_timestamp"), F.lit(None).cast("timestamp_ntz").alias("last_updated_timestamp"),
-        F.lit(None).cast("timestamp_ntz").alias("last_ordered_timestamp"))
-    result = (cmds.select("seq", "reject_reason")
-              .join(accepted.select("seq", "product_id", "sku"), "seq", "left")
-              .select("seq", F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
-                      .when(F.col("product_id").isNull(), F.lit("duplicate_sku")).alias("reject_reason"), "product_id", "sku"))
-    return t.replace(products=t.products.unionByName(new_products)), result
-
-
-def update_products(t: Tables, commands: DataFrame, born: DataFrame | None = None,
-                    died: DataFrame | None = None) -> tuple[Tables, DataFrame]:
-    """Overwrite catalogue fields and stock; log ``Manual Update`` for each nonzero change.
-
-    The SKU is kept even when the category changes. An unknown product is
-    ``product_not_found``; a product whose stored stock is null cannot compute
-    a change and rejects ``missing_data``. The change of each accepted command
-    is its quantity minus the previous accepted quantity (or the stored one).
-    """
-    cmds = commands.where(F.col("kind") == "update_product")
-    stored = requested(t.products.select(F.col("product_id").alias("target_id"), F.col("quantity").alias("_old")), "target_id", cmds)
-    if born is not None:
-        stored = stored.join(born.select(F.col("product_id").alias("target_id"), F.col("seq").alias("_b")),
-                             "target_id", "left")
-        stored = stored.select("target_id", "_old", F.coalesce("_b", F.lit(-1).cast("bigint")).alias("_born"))
-    else:
-        stored = stored.withColumn("_born", F.lit(-1).cast("bigint"))
-    cmds = cmds.join(stored, "target_id", "left")
-    found = F.coalesce(F.col("_born") < F.col("seq"), F.lit(False))
-    if died is not None:
-        cmds = cmds.join(died.select(F.col("product_id").alias("target_id"), F.col("seq").alias("_died")),
-                         "target_id", "left")
-        found = found & F.coalesce(F.col("_died") > F.col("seq"), F.lit(True))
-    cmds = (cmds.withColumn("reject_reason", _reason(F.col("reject_reason"), "product_not_found", ~found))
+    return (cmds.select("seq", "kind", "reject_reason")
+            .join(accepted.select("seq", "product_id", "sku"), "seq", "left")
+            .withColumn("reject_reason", _reason(F.col("reject_reason"), "duplicate_sku", F.col("product_id").isNull())))
+
+
+def update_products(t: Tables, commands: DataFrame) -> DataFrame:
+    """Outcome of each product update. An unknown product is ``product_not_found``; one whose stored stock is null
+    cannot compute a change and rejects ``missing_data``."""
+    cmds = commands.where(F.col("kind") == "update_product").select("seq", "kind", "reject_reason", "target_id")
+    stored = requested(t.products.select(F.col("product_id").alias("target_id"), F.lit(True).alias("_found"), F.col("quantity").alias("_old")), "target_id", cmds)
+    cmds = (cmds.join(stored, "target_id", "left")
+            .withColumn("reject_reason", _reason(F.col("reject_reason"), "product_not_found", F.col("_found").isNull()))
             .withColumn("reject_reason", _reason(F.col("reject_reason"), "missing_data", F.col("_old").isNull())))
-    cmds = materialize(cmds)
-    accepted = _accepted(cmds).withColumnRenamed("target_id", "product_id")
-    # Each accepted update's change is its quantity minus the one before it (or the stored one).
-    base = (accepted.groupBy("product_id").agg(F.max("_old").alias("base_qty"))
-            .withColumn("born_seq", F.lit(None).cast("bigint")))
-    settings = accepted.select("product_id", "seq", F.lit(None).cast("bigint").alias("delta"),
-                               F.col("quantity").alias("set_qty"))
-    _, changes = replay_stock(base, settings)
-    accepted = materialize(accepted.join(changes, ["product_id", "seq"]))
-    last = accepted.groupBy("product_id").agg(
-        F.max_by(F.struct("name", "category", "price", "quantity", "min_quantity", "ts"), "seq").alias("_new"))
-    products = t.products.join(last, "product_id", "left")
-    for f in ("name", "category", "price", "quantity", "min_quantity"):
-        products = products.withColumn(f, F.when(F.col("_new").isNotNull(), F.col(f"_new.{f}")).otherwise(F.col(f)))
-    products = products.withColumn(
-        "last_updated_timestamp",
-        F.when(F.col("_new").isNotNull(), F.col("_new.ts")).otherwise(F.col("last_updated_timestamp")))
-    product_logs = append_logs(t.product_logs, accepted.where(F.col("quantity_change") != 0).select(
-        "seq", "product_id", F.lit(MANUAL_UPDATE).alias("action"), "quantity_change",
-        F.col("ts").alias("timestamp")), ["seq"])
-    result = (cmds.select("seq", F.col("target_id").alias("product_id"), "reject_reason")
-              .join(accepted.select("seq", F.nullif("quantity_change", F.lit(0)).alias("quantity_change")), "seq", "left"))
-    return t.replace(products=products.select(t.products.columns), product_logs=product_logs), result
+    return cmds.select("seq", "kind", F.col("target_id").alias("product_id"), "reject_reason")
 
 
-def delete_products(t: Tables, commands: DataFrame) -> tuple[Tables, DataFrame]:
-    """Remove the targeted products; lines and logs stay as orphans, no audit row.
-
-    An unknown id is a silent success. ``existed`` tells whether the product
-    was stored before the batch.
-    """
-    cmds = commands.where(F.col("kind") == "delete_product").select("seq", F.col("target_id").alias("product_id"))
+def delete_products(t: Tables, commands: DataFrame) -> DataFrame:
+    """Outcome of each delete: product_id and whether it was stored (``existed``). An unknown id is a silent success."""
+    cmds = commands.where(F.col("kind") == "delete_product").select("seq", "kind", F.col("target_id").alias("product_id"))
     stored = requested(t.products.select("product_id"), "product_id", cmds).distinct().withColumn("existed", F.lit(True))
-    result = (cmds.join(stored, "product_id", "left")
-              .select("seq", "product_id", F.coalesce("existed", F.lit(False)).alias("existed")))
-    products = t.products.join(cmds.select("product_id").where("product_id IS NOT NULL"), "product_id", "left_anti")
-    return t.replace(products=products.select(t.products.columns)), result
-
-
-def delete_products_in_replay(t: Tables, commands: DataFrame, born: DataFrame) -> tuple[Tables, DataFrame]:
-    """Deletes inside a replay: a product added by a later command is not deleted by an earlier one."""
-    cmds = commands.where(F.col("kind") == "delete_product").select("seq", F.col("target_id").alias("product_id"))
-    stored = (t.products.select("product_id").join(born.select("product_id", F.col("seq").alias("_b")), "product_id",
-                                                   "left")
-              .select("product_id", F.coalesce("_b", F.lit(-1).cast("bigint")).alias("_born")))
-    marked = (cmds.join(stored, "product_id", "left")
-              .withColumn("existed", F.coalesce(F.col("_born") < F.col("seq"), F.lit(False))))
-    gone = marked.where("existed").select("product_id").distinct()
-    products = t.products.join(gone, "product_id", "left_anti").select(t.products.columns)
-    return t.replace(products=products), marked.select("seq", "product_id", "existed")
-
-
-def replay_stock(base: DataFrame, events: DataFrame, partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Stock after a sequence of movements and absolute settings, per product, in seq order.
-
-    ``base``: product_id, base_qty, born_seq (null for a product stored before
-    the replay). ``events``: product_id, seq, delta (a signed movement) or
-    set_qty (a product update setting the stock). Events before a product was
-    created are ignored; a null base stays null under movements.
-
-    Returns (product_id, final_qty) and, per setting, (product_id, seq,
-    quantity_change): the set quantity minus the stock just before it.
-
-    The scan runs on events range-partitioned by (product, seq), so a product
-    with a large share of all events is split over tasks: each (partition,
-    product) block is scanned in its own task, and a table with one row per
-    block carries the running total and the last setting across partitions.
-    """
-    ev = (events.join(base, "product_id")
-          .where(F.col("born_seq").isNull() | (F.col("seq") > F.col("born_seq")))
-          .groupBy("product_id", "seq")
-          .agg(F.coalesce(F.sum("delta"), F.lit(0)).cast("bigint").alias("delta"), F.max("set_qty").alias("set_qty")))
-    placed = range_placed(ev, [F.asc("product_id"), F.asc("seq")], partitions)
-    block = Window.partitionBy("__part", "product_id").orderBy("seq")
-    before_in_block = block.rowsBetween(Window.unboundedPreceding, -1)
-    placed = placed.withColumn("local_before", F.coalesce(F.sum("delta").over(before_in_block), F.lit(0)))
-    setting = F.when(F.col("set_qty").isNotNull(), F.struct(F.col("set_qty").alias("q"),
-                                                            F.col("local_before").alias("c")))
-    placed = placed.withColumn("local_prev_set", F.last(setting, ignorenulls=True).over(before_in_block))
-    blocks = (placed.groupBy("__part", "product_id")
-              .agg(F.sum("delta").alias("block_sum"),
-                   F.max_by(F.struct(F.col("set_qty").alias("q"), F.col("local_before").alias("c")),
-                            F.when(F.col("set_qty").isNotNull(), F.col("seq"))).alias("block_set")))
-    earlier = Window.partitionBy("product_id").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("offset", F.coalesce(F.sum("block_sum").over(earlier), F.lit(0)))
-    global_set = F.when(F.col("block_set.q").isNotNull(),
-                        F.struct(F.col("block_set.q").alias("q"), (F.col("offset") + F.col("block_set.c")).alias("c")))
-    blocks = blocks.withColumn("carried_set", F.last(global_set, ignorenulls=True).over(earlier))
-    rows = placed.join(blocks.select("__part", "product_id", "offset", "carried_set"), ["__part", "product_id"])
-    cum_before = F.col("offset") + F.col("local_before")
-    prev = F.coalesce(F.when(F.col("local_prev_set").isNotNull(),
-                             F.struct(F.col("local_prev_set.q").alias("q"),
-                                      (F.col("offset") + F.col("local_prev_set.c")).alias("c"))),
-                      F.col("carried_set"))
-    rows = rows.join(base.select("product_id", "base_qty"), "product_id")
-    before = F.coalesce(prev["q"] + (cum_before - prev["c"]), F.col("base_qty") + cum_before)
-    changes = (rows.where(F.col("set_qty").isNotNull())
-               .select("product_id", "seq", (F.col("set_qty") - before).alias("quantity_change")))
-    last_block_set = F.when(F.col("block_set.q").isNotNull(),
-                            F.struct(F.col("__part").alias("p"), F.col("block_set.q").alias("q"),
-                                     (F.col("offset") + F.col("block_set.c")).alias("c")))
-    final = (blocks.groupBy("product_id")
-             .agg(F.sum("block_sum").alias("total"),
-                  F.max_by(last_block_set, F.when(last_block_set.isNotNull(), F.col("__part"))).alias("last_set"))
-             .join(base.select("product_id", "base_qty"), "product_id")
-             .select("product_id", F.coalesce(F.col("last_set.q") + (F.col("total") - F.col("last_set.c")),
-                                              F.col("base_qty") + F.col("total")).alias("final_qty")))
-    return final, changes
-
-
-def apply_all(t: Tables, commands: DataFrame) -> tuple[Tables, DataFrame]:
-    """Replay a request log holding all six kinds, interleaved in seq order.
-
-    Decisions are taken kind by kind (place, status, edit, add, update,
-    delete), each seeing the tables left by the one before. Orders and
-    products created in the replay exist only for commands with a larger seq,
-    and a deleted product only for commands before its delete, so a status
-    change that arrives before its order is placed is still ``order_not_found``.
-    The effects are then rebuilt across kinds in seq order: new line ids and
-    audit-row ids are numbered over all kinds together, stock is replayed from
-    every placement, edit and product update (``replay_stock``, which also
-    gives each update its true stock change), and last-updated and
-    last-ordered times come from the highest seq touching the row.
-
-    Known differences from a one-by-one replay: SKU numbers do not see
-    category changes or deletes made earlier in the same replay, and an id
-    number changed by an edit is not seen by later placements. Result: seq,
-    kind, reject_reason, entity_id (the order or product created or targeted).
-    """
-    t1, placed = place_orders(t, commands)
-    placed = materialize(placed)
-    born_orders = placed.where(F.col("reject_reason").isNull()).select("order_id", "seq")
-    t2, statuses = update_order_statuses(t1, commands, born=born_orders)
-    born_customers = placed.where(F.col("new_customer")).select("customer_id", "seq")
-    t3, edits = edit_orders(t2, commands, born=born_orders, born_customers=born_customers)
-    edits = materialize(edits)
-    t4, added = add_products(t3, commands)
-    added = materialize(added)
-    born_products = added.where(F.col("reject_reason").isNull()).select("product_id", "seq")
-    deletes_cmds = commands.where(F.col("kind") == "delete_product").select("seq", F.col("target_id").alias("product_id"))
-    died = (deletes_cmds.join(born_products.withColumnRenamed("seq", "_b"), "product_id", "left")
-            .where(F.col("_b").isNull() | (F.col("seq") > F.col("_b")))
-            .groupBy("product_id").agg(F.min("seq").alias("seq")))
-    t5, updates = update_products(t4, commands, born=born_products, died=died)
-    t6, deletes = delete_products_in_replay(t5, commands, born_products)
-
-    body = commands.select("seq", "ts", "items", "status", F.col("quantity").alias("set_qty"))
-    # Lines of every accepted placement and edit, numbered together in (seq, position) order.
-    accepted_places = born_orders.join(body, "seq")
-    accepted_edits = edits.where(F.col("reject_reason").isNull()).select("seq", "order_id").join(body, "seq")
-    lines = (accepted_places.select("seq", "ts", "order_id", F.lit(True).alias("placed"),
-                                    F.posexplode("items").alias("pos", "item"))
-             .unionByName(accepted_edits.select("seq", "ts", "order_id", F.lit(False).alias("placed"),
-                                                F.posexplode("items").alias("pos", "item")))
-             .select("seq", "ts", "order_id", "placed", "pos", F.col("item.product_id").alias("product_id"),
-                     F.col("item.quantity").alias("quantity")))
-    lines = dense_numbers(lines, ["seq", "pos"], high_water(t.order_items, "order_item_id"), "order_item_id")
-    winners = accepted_edits.groupBy("order_id").agg(F.max("seq").alias("seq"))
-    edited = winners.select("order_id")
-    columns = t.order_items.columns
-    order_items = (t.order_items.join(edited, "order_id", "left_anti").select(columns)
-                   .unionByName(lines.where("placed").join(edited, "order_id", "left_anti").select(columns))
-                   .unionByName(lines.where(~F.col("placed")).join(winners, ["order_id", "seq"]).select(columns)))
-
-    # Stock: movements and settings in seq order.
-    # The previous accepted edit of the same order: numbered per order, then joined on number - 1.
-    numbered_edits = number_within(accepted_edits.select("seq", "order_id"), "order_id", ["seq"], "_k")
-    order_edits = (numbered_edits.join(numbered_edits.select("order_id", (F.col("_k") + 1).alias("_k"),
-                                                             F.col("seq").alias("prev_seq")),
-                                       ["order_id", "_k"], "left")
-                   .select("seq", "order_id", "prev_seq"))
-    edit_lines = lines.where(~F.col("placed"))
-    returned_from_edit = (order_edits.where(F.col("prev_seq").isNotNull())
-                          .join(edit_lines.select(F.col("seq").alias("prev_seq"), "order_id", "product_id",
-                                                  "quantity"), ["order_id", "prev_seq"])
-                          .select("product_id", "seq", F.col("quantity").alias("delta")))
-    returned_from_base = (order_edits.where(F.col("prev_seq").isNull())
-                          .join(t2.order_items.select("order_id", "product_id", "quantity"), "order_id")
-                          .select("product_id", "seq", F.col("quantity").alias("delta")))
-    taken = lines.select("product_id", "seq", (-F.col("quantity")).alias("delta"))
-    settings = (updates.where(F.col("reject_reason").isNull()).select("seq", "product_id")
-                .join(body.select("seq", "set_qty"), "seq"))
-    events = (taken.unionByName(returned_from_edit).unionByName(returned_from_base)
-              .withColumn("set_qty", F.lit(None).cast("bigint"))
-              .unionByName(settings.withColumn("delta", F.lit(None).cast("bigint"))))
-    base = (t.products.select("product_id", F.col("quantity").alias("base_qty"),
-                              F.lit(None).cast("bigint").alias("born_seq"))
-            .unionByName(born_products.join(body.select("seq", F.col("set_qty").alias("base_qty")), "seq")
-                         .select("product_id", "base_qty", F.col("seq").alias("born_seq"))))
-    final, stock_changes = replay_stock(base, events)
-    stock_changes = materialize(stock_changes)
-    ordered = (lines.join(base.select("product_id", "born_seq"), "product_id")
-               .where(F.col("born_seq").isNull() | (F.col("seq") > F.col("born_seq")))
-               .groupBy("product_id").agg(F.max_by("ts", "seq").alias("_ordered")))
-    products = (t6.products.join(final, "product_id", "left").join(ordered, "product_id", "left")
-                .withColumn("quantity", F.when(F.col("final_qty").isNotNull() | F.col("quantity").isNull(),
-                                               F.col("final_qty")).otherwise(F.col("quantity")))
-                .withColumn("last_ordered_timestamp", F.coalesce("_ordered", "last_ordered_timestamp"))
-                .select(t.products.columns))
-
-    # Audit rows of all kinds, numbered together in seq order.
-    order_entries = (accepted_places.select("seq", "order_id", F.lit(ORDER_CREATED).alias("action"),
-                                            F.col("ts").alias("timestamp"))
-                     .unionByName(statuses.where(F.col("reject_reason").isNull()).select("seq", "order_id")
-                                  .join(body, "seq")
-                                  .select("seq", "order_id", F.concat(F.lit(STATUS_CHANGED), F.col("status"))
-                                          .alias("action"), F.col("ts").alias("timestamp")))
-                     .unionByName(accepted_edits.select("seq", "order_id", F.lit(ORDER_EDITED).alias("action"),
-                                                        F.col("ts").alias("timestamp"))))
-    order_logs = append_logs(t.order_logs, order_entries, ["seq"])
-    product_entries = (lines.where("placed").select("seq", "pos", "product_id", F.lit(ORDER_PLACEMENT).alias("action"),
-                                                    (-F.col("quantity")).alias("quantity_change"),
-                                                    F.col("ts").alias("timestamp"))
-                       .unionByName(stock_changes.where(F.col("quantity_change") != 0).join(body, "seq")
-                                    .select("seq", F.lit(-1).alias("pos"), "product_id",
-                                            F.lit(MANUAL_UPDATE).alias("action"), "quantity_change",
-                                            F.col("ts").alias("timestamp"))))
-    product_logs = append_logs(t.product_logs, product_entries, ["seq", "pos"])
-
-    # Orders: last-updated from the highest seq among status changes and edits.
-    touched = (statuses.where(F.col("reject_reason").isNull()).select("seq", "order_id")
-               .unionByName(accepted_edits.select("seq", "order_id")).join(body.select("seq", "ts"), "seq")
-               .groupBy("order_id").agg(F.max_by("ts", "seq").alias("_touched")))
-    orders = (t3.shop_orders.join(touched, "order_id", "left")
-              .withColumn("last_updated_timestamp", F.coalesce("_touched", "last_updated_timestamp"))
-              .select(t.shop_orders.columns))
-    t_final = t6.replace(shop_orders=orders, order_items=order_items, products=products,
-                         order_logs=order_logs, product_logs=product_logs)
-
-    parts = [
-        placed.select("seq", F.lit("place_order").alias("kind"), "reject_reason", F.col("order_id").alias("entity_id")),
-        statuses.select("seq", F.lit("set_status").alias("kind"), "reject_reason", F.col("order_id").alias("entity_id")),
-        edits.select("seq", F.lit("edit_order").alias("kind"), "reject_reason", F.col("order_id").alias("entity_id")),
-        added.select("seq", F.lit("add_product").alias("kind"), "reject_reason",
-                     F.col("product_id").alias("entity_id")),
-        updates.select("seq", F.lit("update_product").alias("kind"), "reject_reason",
-                       F.col("product_id").alias("entity_id")),
-        deletes.select("seq", F.lit("delete_product").alias("kind"), F.lit(None).cast("string").alias("reject_reason"),
-                       F.col("product_id").alias("entity_id")),
-        commands.where(~F.col("kind").isin("place_order", "set_status", "edit_order", "add_product", "update_product",
-                                           "delete_product"))
-        .select("seq", "kind", "reject_reason", F.col("target_id").alias("entity_id")),
-    ]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return t_final, result
+    return cmds.join(stored, "product_id", "left").select(
+        "seq", "kind", "product_id", F.lit(None).cast("string").alias("reject_reason"), F.coalesce("existed", F.lit(False)).alias("existed"))

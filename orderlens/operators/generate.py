@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators.changes import append_logs, apply_stock, high_water
-from orderlens.operators.ordering import dense_numbers, materialize
+from orderlens.operators.effects import rows_of
+from orderlens.operators.ordering import dense_numbers, high_water, materialize, requested
 from orderlens.sources.tables import Tables
 
 # Statuses a generated order may have.
@@ -32,7 +32,7 @@ def _indexed(df: DataFrame, key: str) -> DataFrame:
 
 
 def generate_orders(spark: SparkSession, t: Tables, n: int, seed: int = 42,
-                    as_of: str = "2026-01-01 00:00:00") -> tuple[Tables, DataFrame]:
+                    as_of: str = "2026-01-01 00:00:00") -> tuple[dict[str, DataFrame], DataFrame]:
     """Generate ``n`` orders for stored customers and products, with lines, stock and seed logs.
 
     Each order gets a random customer and status, a date 1-180 days before
@@ -40,7 +40,8 @@ def generate_orders(spark: SparkSession, t: Tables, n: int, seed: int = 42,
     and 1-4 distinct products of 1-3 units each. The total is units x price,
     rounded half-up to cents. Stock falls by the units, last-ordered is set,
     and the order and product logs get seed entries. Without customers or
-    products nothing is generated.
+    products nothing is generated. Returns the changed rows of each table and
+    the new orders.
     """
     customers = materialize(_indexed(t.customers, "customer_id"))
     products = materialize(_indexed(t.products, "product_id"))
@@ -78,22 +79,21 @@ def generate_orders(spark: SparkSession, t: Tables, n: int, seed: int = 42,
         .select("order_id", "customer_id", "date", "status",
                 F.coalesce("total", F.lit(0).cast("decimal(18,2)")).alias("total"),
                 "creation_timestamp", F.col("creation_timestamp").alias("last_updated_timestamp")))
-    moves = lines.select("product_id", (-F.col("quantity")).alias("delta"),
-                         F.col("creation_timestamp").alias("ordered_ts"), F.col("order_id").alias("seq"))
+    lines = materialize(lines)
+    moved = lines.groupBy("product_id").agg(F.sum("quantity").alias("sold"), F.max_by("creation_timestamp", "order_id").alias("ordered"))
+    products = requested(t.products, "product_id", moved).join(moved, "product_id")
     # One audit row per line and per order, numbered like the lines and orders themselves.
-    product_logs = append_logs(t.product_logs, lines.select(
-        "product_id", F.concat(F.lit("Sale (Order #"), F.col("order_id").cast("string"), F.lit(")")).alias("action"),
-        (-F.col("quantity")).alias("quantity_change"), F.col("creation_timestamp").alias("timestamp"),
-        (F.col("order_item_id") - first_line).alias("_k")), number="_k")
-    order_logs = append_logs(t.order_logs, new_orders.select(
-        "order_id", F.lit(SEED_CREATED).alias("action"), F.col("creation_timestamp").alias("timestamp"),
-        (F.col("order_id") - first_id).alias("_k")), number="_k")
-    new_tables = t.replace(
-        shop_orders=t.shop_orders.unionByName(new_orders),
-        order_items=t.order_items.unionByName(lines.select(t.order_items.columns)),
-        products=apply_stock(t.products, moves),
-        product_logs=product_logs, order_logs=order_logs)
-    return new_tables, new_orders
+    first_product_log, first_order_log = high_water(t.product_logs, "log_id"), high_water(t.order_logs, "log_id")
+    return {
+        "shop_orders": rows_of(new_orders, "shop_orders"),
+        "order_items": rows_of(lines, "order_items"),
+        "products": rows_of(products, "products", quantity=F.col("quantity") - F.col("sold"), last_ordered_timestamp=F.col("ordered")),
+        "product_logs": rows_of(
+            lines, "product_logs", log_id=first_product_log + F.col("order_item_id") - first_line, quantity_change=-F.col("quantity"),
+            action=F.concat(F.lit("Sale (Order #"), F.col("order_id").cast("string"), F.lit(")")), timestamp=F.col("creation_timestamp")),
+        "order_logs": rows_of(new_orders, "order_logs", log_id=first_order_log + F.col("order_id") - first_id, action=F.lit(SEED_CREATED),
+                              timestamp=F.col("creation_timestamp")),
+    }, new_orders
 
 
 # Catalogue categories with the price range (in shekels) of the generated items.

@@ -14,10 +14,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.session import delete_at_exit, new_run_dir
+
+
+def high_water(df: DataFrame, key: str) -> Column:
+    """The highest stored id (0 for an empty table), read once as a plan literal."""
+    value = df.agg(F.max(key)).first()[0]
+    return F.lit(value or 0).cast("bigint")
+
+
+def requested(stored: DataFrame, key: str, commands: DataFrame) -> DataFrame:
+    """The stored rows whose ``key`` stands in some command.
+
+    The commands are few, so Spark can send their keys to the table; joins that keep every command then meet a
+    small table and need not shuffle the whole one.
+    """
+    return stored.join(commands.select(key), key, "left_semi")
+
 
 def range_placed(df: DataFrame, order: list, partitions: int | None = None) -> DataFrame:
     """Rows sorted globally by ``order`` with ``__part`` (partition number, in order) and
-    ``__idx`` (increasing inside a partition), checkpointed so the layout is fixed.
+    ``__idx`` (increasing inside a partition), written once so the layout is fixed.
 
     Without ``partitions`` the count follows ``spark.sql.shuffle.partitions``
     and adaptive execution may merge neighbouring small partitions, which
@@ -66,17 +83,17 @@ def dense_numbers(df: DataFrame, order_cols: list[str], start: Column | int, out
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and continue from the written copy.
+    """Write ``df`` to the shared folder and continue from the written copy, which goes when the application ends.
 
     Used after numbering steps whose result feeds several tables: every table
     then reads the same ids, the plans stay short, and a lost executor does not
-    force the numbering to be recomputed.
+    force the numbering to be recomputed. As Spark sees how large a written
+    table is, it can send small ones to all executors in later joins.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        from orderlens.session import ensure_checkpoint_dir
-        ensure_checkpoint_dir(spark)
-    return df.checkpoint(eager=True)
+    path = new_run_dir(df.sparkSession, "steps")
+    df.write.parquet(path)
+    delete_at_exit(df.sparkSession, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _positions(df: DataFrame, group: str, order: list, partitions: int | None) -> DataFrame:
@@ -118,3 +135,36 @@ def rank_within(df: DataFrame, group: str, value: str, tiebreak: str, out: str,
               .select(F.col(group).alias("__g"), F.col(value).alias("__v"), "__min_pos"))
     joined = positioned.join(firsts, F.col(group).eqNullSafe(F.col("__g")) & F.col(value).eqNullSafe(F.col("__v")))
     return joined.select(*df.columns, (F.col("__min_pos") + 1).cast("int").alias(out))
+
+
+def running(df: DataFrame, order: list, group: str | None = None, sums: dict[str, Column] | None = None,
+            lasts: dict[str, Column] | None = None, partitions: int | None = None) -> DataFrame:
+    """Add what the earlier rows (in ``order``, of the same ``group``) come to.
+
+    ``sums`` maps new columns to what is added up (0 without earlier rows),
+    ``lasts`` to values of which the latest non-null one is carried on. The
+    order must be unique within a group; null is a group of its own. Only the
+    first and the last group of a range partition can go on beyond it, so the
+    table that carries state between partitions has two rows for each.
+    """
+    sums, lasts = sums or {}, lasts or {}
+    names = df.columns
+    values = {f"__v{i}": v for i, v in enumerate([*sums.values(), *lasts.values()])}
+    summed, carried = list(values)[:len(sums)], list(values)[len(sums):]
+    rows = df.withColumns({"__g": F.struct(F.col(group) if group else F.lit(0).alias("one")), **values})
+    placed = range_placed(rows, ([F.asc_nulls_first(group)] if group else []) + order, partitions)
+    ends = placed.groupBy("__part").agg(F.array_distinct(F.array(F.min_by("__g", "__idx"), F.max_by("__g", "__idx"))).alias("__g"))
+    ends = ends.select("__part", F.explode("__g").alias("__g"))
+    blocks = placed.join(F.broadcast(ends), ["__part", "__g"]).groupBy("__part", "__g").agg(
+        *[F.sum(v).alias(v) for v in summed], *[F.max_by(v, F.when(F.col(v).isNotNull(), F.col("__idx"))).alias(v) for v in carried],
+        F.lit(1).alias("__one"))
+    earlier = Window.partitionBy("__g").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    before = blocks.select("__part", "__g", *[F.sum(v).over(earlier).alias(f"{v}b") for v in summed],
+                           *[F.last(v, ignorenulls=True).over(earlier).alias(f"{v}b") for v in carried])
+    inside = Window.partitionBy("__part", "__g").orderBy("__idx").rowsBetween(Window.unboundedPreceding, -1)
+    joined = placed.join(F.broadcast(before), ["__part", "__g"], "left")
+    zero = lambda v: F.coalesce(v, F.lit(0))
+    return joined.select(
+        *names,
+        *[(zero(F.sum(v).over(inside)) + zero(F.col(f"{v}b"))).alias(out) for out, v in zip(sums, summed)],
+        *[F.coalesce(F.last(v, ignorenulls=True).over(inside), F.col(f"{v}b")).alias(out) for out, v in zip(lasts, carried)])

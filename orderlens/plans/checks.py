@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import insights as I
 from orderlens.operators import integrity as G
+from orderlens.operators import timelines
 from orderlens.session import new_run_dir
 from orderlens.sources.tables import read_table
 
@@ -105,3 +106,13 @@ def reorder_suggestions_job(spark: SparkSession, root: str, as_of: str = "2026-0
     """Products to reorder, with the units that restore four weeks of cover above the reorder level."""
     return I.reorder_suggestions(*_t(spark, root, "products", "order_items", "shop_orders"),
                                  as_of=as_of, window_days=window_days, target_days=target_days)
+
+
+def stockout_periods_job(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which each product was out of stock."""
+    return timelines.stockout_periods(read_table(spark, root, "products"), read_table(spark, root, "product_logs"))
+
+
+def daily_open_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    """Orders open at the end of each day, and those opened and closed on it."""
+    return timelines.daily_open_orders(read_table(spark, root, "order_logs"))

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.generate import generate_orders
 from orderlens.session import new_run_dir
-from orderlens.sources.tables import load_tables, save_tables
+from orderlens.sources.versions import read_version, save_changes
 
 
 def generate_orders_job(spark: SparkSession, root: str, n: int = 40, seed: int = 42,
                         as_of: str = "2026-01-01 00:00:00", out: str | None = None) -> DataFrame:
     """Generate ``n`` sample orders for the stored customers and products and write
-    the grown tables (orders, lines, stock, both logs) as a new version."""
+    what they add and change (orders, lines, stock, both logs) as a new version."""
     out = out or new_run_dir(spark, "generate-orders")
-    new_tables, orders = generate_orders(spark, load_tables(spark, root), n, seed, as_of)
+    changes, orders = generate_orders(spark, read_version(spark, root), n, seed, as_of)
     orders.write.mode("errorifexists").parquet(f"{out}/generated_orders")
-    save_tables(new_tables, out, names=("shop_orders", "order_items", "products", "product_logs", "order_logs"))
+    save_changes(spark, root, changes, out)
     return spark.read.parquet(f"{out}/generated_orders")

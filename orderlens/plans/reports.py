@@ -75,3 +75,8 @@ def product_rank_in_category_job(spark: SparkSession, root: str) -> DataFrame:
 def last_sku_per_category_job(spark: SparkSession, root: str) -> DataFrame:
     """Newest product and SKU per category, with the next SKU number."""
     return analytics.last_sku_per_category(_t(spark, root, "products"))
+
+
+def abc_classes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Products classed by how much of all revenue they bring, to decide which stock to watch."""
+    return analytics.abc_classes(_t(spark, root, "order_items"), _t(spark, root, "products"))

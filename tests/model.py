@@ -1,10 +1,10 @@
 """A one-by-one model of the back office's request handlers, in plain Python.
 
 It applies parsed and validated commands in seq order to in-memory tables, so
-the set-based batch jobs can be compared with a sequential run on real data.
-Where the batch jobs follow a stated conservative rule (an id number claimed
-by an earlier edit, SKU numbering from the stored catalogue), the model
-follows the same rule.
+the set-based jobs can be compared with a sequential run on real data.
+
+Batches of one kind decide more carefully: an id number that an edit took stays
+taken, and a category stops at its first SKU clash. ``careful`` follows them.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ def trailing_number(sku):
     return int(m.group(1)) if m else 0
 
 
-def replay(customers, products, orders, items, order_logs, product_logs, commands):
+def replay(customers, products, orders, items, order_logs, product_logs, commands, careful=False):
     cust = {r["customer_id"]: dict(r) for r in customers}
     prod = {r["product_id"]: dict(r) for r in products}
     ords = {r["order_id"]: dict(r) for r in orders}
@@ -38,7 +38,7 @@ def replay(customers, products, orders, items, order_logs, product_logs, command
         if p["category"] is not None:
             newest[p["category"]] = p["sku"]
     claims, given, blocked, added_count = {}, set(), set(), {}
-    reasons = {}
+    reasons, replies = {}, {}
 
     def nid(k):
         hw[k] += 1
@@ -53,6 +53,9 @@ def replay(customers, products, orders, items, order_logs, product_logs, command
                 p["quantity"] -= q or 0
             p["last_ordered_timestamp"] = ts
 
+    def reply(seq, **values):
+        replies[seq] = values
+
     for c in sorted(commands, key=lambda r: r["seq"]):
         seq, ts, kind, reason = c["seq"], c["ts"], c["kind"], c["reject_reason"]
         if reason is not None:
@@ -60,9 +63,7 @@ def replay(customers, products, orders, items, order_logs, product_logs, command
             continue
         if kind == "place_order":
             idn = c["customer"]["id_number"]
-            # Placements look id numbers up as stored or created by placements; an id number
-            # changed by an edit in the same log is not seen (a stated limit of the batch replay).
-            known = sorted(stored_holders.get(idn, ()))
+            known = sorted(k for k, v in cust.items() if v["id_number"] == idn)
             if known:
                 cid = known[0]
             elif c["customer"]["name"] is None:
@@ -71,8 +72,8 @@ def replay(customers, products, orders, items, order_logs, product_logs, command
             else:
                 cid = nid("c")
                 cust[cid] = dict(customer_id=cid, **{f: c["customer"][f] for f in CUSTOMER_FIELDS})
-                stored_holders.setdefault(idn, set()).add(cid)
             oid = nid("o")
+            reply(seq, order_id=oid, customer_id=cid)
             ords[oid] = dict(order_id=oid, customer_id=cid, date=c["date"], status=c["status"], total=c["total"],
                              creation_timestamp=ts, last_updated_timestamp=ts)
             for it in c["items"]:
@@ -87,6 +88,7 @@ def replay(customers, products, orders, items, order_logs, product_logs, command
             if oid not in ords:
                 reasons[seq] = "order_not_found"
                 continue
+            reply(seq, order_id=oid)
             ords[oid].update(status=c["status"], last_updated_timestamp=ts)
             lid = nid("ol")
             olog[lid] = dict(log_id=lid, order_id=oid, action="Status changed to " + c["status"], timestamp=ts)
@@ -97,15 +99,20 @@ def replay(customers, products, orders, items, order_logs, product_logs, command
                 continue
             owner = ords[oid]["customer_id"]
             idn = c["customer"]["id_number"]
-            holders = stored_holders.get(idn, set())
-            if holders and holders != {owner}:
-                reasons[seq] = "duplicate_id_number"
-                continue
-            if not holders and idn in claims and claims[idn] != owner:
+            if careful:
+                holders = stored_holders.get(idn, set())
+                taken = holders != {owner} if holders else claims.get(idn, owner) != owner
+                if not taken and not holders and owner in cust:
+                    claims.setdefault(idn, owner)
+            else:
+                if owner in cust and c["customer"]["name"] is None:
+                    reasons[seq] = "missing_data"
+                    continue
+                taken = owner in cust and any(v["id_number"] == idn and k != owner for k, v in cust.items())
+            if taken:
                 reasons[seq] = "duplicate_id_number"
                 continue
-            if not holders and idn not in claims and owner in {x["customer_id"] for x in customers}:
-                claims[idn] = owner
+            reply(seq, order_id=oid)
             if owner in cust:
                 cust[owner].update({f: c["customer"][f] for f in CUSTOMER_FIELDS})
             ords[oid].update(date=c["date"], total=c["total"], last_updated_timestamp=ts)
@@ -120,18 +127,21 @@ def replay(customers, products, orders, items, order_logs, product_logs, command
             olog[lid] = dict(log_id=lid, order_id=oid, action="Order edited", timestamp=ts)
         elif kind == "add_product":
             cat = c["category"]
-            if cat in blocked:
-                reasons[seq] = "duplicate_sku"
-                continue
-            n = added_count.get(cat, 0) + 1
-            sku = "%s%03d" % (PREFIX.get(cat, "GEN"), trailing_number(newest.get(cat)) + n)
-            if sku in stored_skus or sku in given:
-                blocked.add(cat)
+            same = [p for p in prod.values() if p["category"] == cat]
+            if careful:
+                number = trailing_number(newest.get(cat)) + added_count.get(cat, 0) + 1
+            else:
+                number = trailing_number(max(same, key=lambda p: p["product_id"])["sku"]) + 1 if same else 1
+            sku = "%s%03d" % (PREFIX.get(cat, "GEN"), number)
+            if cat in blocked or (sku in stored_skus or sku in given if careful else any(p["sku"] == sku for p in prod.values())):
+                if careful:
+                    blocked.add(cat)
                 reasons[seq] = "duplicate_sku"
                 continue
-            added_count[cat] = n
+            added_count[cat] = added_count.get(cat, 0) + 1
             given.add(sku)
             pid = nid("p")
+            reply(seq, product_id=pid, sku=sku)
             prod[pid] = dict(product_id=pid, sku=sku, name=c["name"], category=cat, price=c["price"],
                              quantity=c["quantity"], min_quantity=c["min_quantity"], creation_timestamp=ts,
                              last_updated_timestamp=None, last_ordered_timestamp=None)
@@ -144,6 +154,7 @@ def replay(customers, products, orders, items, order_logs, product_logs, command
             if old is None:
                 reasons[seq] = "missing_data"
                 continue
+            reply(seq, product_id=pid, quantity_change=c["quantity"] - old or None)
             prod[pid].update(name=c["name"], category=c["category"], price=c["price"], quantity=c["quantity"],
                              min_quantity=c["min_quantity"], last_updated_timestamp=ts)
             if c["quantity"] != old:
@@ -151,6 +162,7 @@ def replay(customers, products, orders, items, order_logs, product_logs, command
                 plog[lid] = dict(log_id=lid, product_id=pid, action="Manual Update",
                                  quantity_change=c["quantity"] - old, timestamp=ts)
         elif kind == "delete_product":
+            reply(seq, product_id=c["target_id"])
             prod.pop(c["target_id"], None)
-    return dict(reasons=reasons, customers=cust, products=prod, shop_orders=ords, order_items=lines,
+    return dict(reasons=reasons, replies=replies, customers=cust, products=prod, shop_orders=ords, order_items=lines,
                 order_logs=olog, product_logs=plog)

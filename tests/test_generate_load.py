@@ -8,6 +8,7 @@ from orderlens.plans import changes as C
 from orderlens.plans import generate as G
 from orderlens.plans import load as L
 from orderlens.sources.tables import SchemaMismatch, read_table
+from orderlens.sources.versions import read_version
 from tests.conftest import assert_same_rows, duckdb_rows
 
 
@@ -28,7 +29,7 @@ def test_generated_orders_keep_their_promises(spark, sf001, tmp_path, n):
         gap = as_of - dt.timedelta(days=days) - r.creation_timestamp
         assert dt.timedelta(hours=1) <= gap <= dt.timedelta(hours=23)
         assert r.last_updated_timestamp == r.creation_timestamp
-    lines = spark.read.parquet(f"{out}/order_items.parquet").where(f"order_id > {top}")
+    lines = read_version(spark, out).order_items.where(f"order_id > {top}")
     from pyspark.sql import functions as F
     per_order = {r.order_id: (r.n, r.d) for r in lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("product_id").alias("d")).collect()}
@@ -36,7 +37,7 @@ def test_generated_orders_keep_their_promises(spark, sf001, tmp_path, n):
     again = G.generate_orders_job(spark, sf001, n=n, seed=7, out=str(tmp_path / "gen2")).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
     top_log = duckdb_rows(sf001, "SELECT MAX(log_id) FROM product_logs")[0][0]
-    sale_logs = spark.read.parquet(f"{out}/product_logs.parquet").where(
+    sale_logs = read_version(spark, out).product_logs.where(
         f"log_id > {top_log} AND action LIKE 'Sale (Order #%'")
     assert sale_logs.count() == lines.count()
 
@@ -63,7 +64,7 @@ def test_replay_of_the_whole_log(spark, sf001, tmp_path):
     n = duckdb_rows(sf001, "SELECT COUNT(DISTINCT seq) FROM change_requests")[0][0]
     assert len(results) == n and len({r.seq for r in results}) == n
     placed = [r for r in results if r.kind == "place_order" and r.reject_reason is None]
-    orders = spark.read.parquet(f"{out}/shop_orders.parquet")
+    orders = read_version(spark, out).shop_orders
     top = duckdb_rows(sf001, "SELECT MAX(order_id) FROM shop_orders")[0][0]
     assert orders.where(f"order_id > {top}").count() == len(placed)
     assert orders.select("order_id").distinct().count() == orders.count()
