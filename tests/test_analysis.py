@@ -51,6 +51,18 @@ def test_top_products_bounds(spark, folder):
     assert all(counts[p] >= 0.005 * n and abs(c - counts[p]) <= 0.001 * n for p, c in got.items())
 
 
+def test_top_products_among_more_than_the_sketch_counts(spark):
+    from pyspark.sql import functions as F
+    from orderlens.operators.approx import approx_top_products
+    rare = spark.range(300_000).select(F.col("id").alias("product_id"))
+    common = spark.range(12_000).select((-1 - F.floor(F.sqrt(F.col("id") / 1000))).cast("bigint").alias("product_id"))
+    lines = rare.union(common).union(spark.range(50).select(F.lit(None).cast("bigint")))
+    counts = {r.product_id: r["count"] for r in common.groupBy("product_id").count().collect()}
+    got = {r.product_id: r.est_lines for r in approx_top_products(lines).collect()}
+    assert {p for p, c in counts.items() if c >= 3120} <= set(got) <= {p for p, c in counts.items() if c >= 1560}
+    assert all(abs(c - counts[p]) <= 312 for p, c in got.items())
+
+
 def test_sample_is_reproducible_and_balanced(spark, sf001):
     a = {r.order_id for r in P.audit_sample_orders_job(spark, sf001).collect()}
     b = {r.order_id for r in P.audit_sample_orders_job(spark, sf001).repartition(3).collect()}
