@@ -56,8 +56,9 @@ def secular_roots(poles: np.ndarray, weights: np.ndarray, rho: float) -> np.ndar
             root = np.sqrt(np.maximum(p * p - 4 * q * c, 0))
             new = x + np.where(p <= 0, (p - root) / (2 * c), 2 * q / (p + root))
         new = np.where((new > low) & (new < high), new, (low + high) / 2)
-        done = np.abs(new - x) <= 4 * EPS * np.abs(new)
-        x = new
+        # Below this, f is nothing but rounding.
+        done = (np.abs(f) <= 4 * EPS * (1 / rho + np.abs(part).sum(1))) | (np.abs(new - x) <= 4 * EPS * np.abs(new))
+        x = np.where(done, x, new)
         if done.all():
             break
     return distance - x[:, None]

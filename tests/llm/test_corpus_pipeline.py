@@ -46,3 +46,31 @@ def test_passages_go_from_their_own_row_only(spark):
     rows = [(1, passage), (2, f"{a} {passage}"), (2, b), (None, f"{c} {passage}"), (None, d)]
     left = result(pipeline.remove_passages(spark, table(spark, rows), ""))
     assert sorted(t.strip() for _, t in left) == sorted([passage, a, b, c, d])
+
+
+CLASHING = "doc_id long, text string, source string, lang string, n_chars long, key string, number int, given string, `left behind` string, row int, `a.b` int"
+
+
+def with_clashes(spark, rows):
+    return spark.createDataFrame([(i, t, "a", "en", len(t or ""), "k", 1, "g", "l", 5, 6) for i, t in rows], CLASHING).repartition(2)
+
+
+def test_stages_keep_other_columns_whatever_their_names(spark):
+    rng = random.Random(7)
+    passage, own = invented(rng, 80), invented(rng, 60)
+    docs = with_clashes(spark, [(1, passage), (2, f"{own} {passage}"), (3, passage), (4, "password=made-up-for-tests"), (None, "")])
+    for stage, left in ((pipeline.keep_one_of_each, 4), (pipeline.remove_passages, 5), (pipeline.hide_secrets, 5)):
+        out = stage(spark, docs, "")
+        assert out.dtypes == docs.dtypes and out.count() == left
+        assert {tuple(r)[5:] for r in out.collect()} == {("k", 1, "g", "l", 5, 6)}
+        assert stage(spark, docs.limit(0), "").collect() == []
+    masked = {r.doc_id: (r.text, r.n_chars) for r in pipeline.hide_secrets(spark, docs, "").collect()}
+    assert masked[4] == ("<secret>", 8) and masked[1][0] == passage
+
+
+def test_packed_pieces_hold_every_token_once(spark):
+    docs = with_clashes(spark, [(1, "one two three"), (2, "four " * 5000), (None, None)])
+    pieces = pipeline.pack(spark, docs, "").collect()
+    assert sorted({r.doc_id for r in pieces}, key=str) == [1, 2, None]
+    assert all(len(r.ids) == r.length for r in pieces) and sum(r.length for r in pieces if r.doc_id == 2) == 5001
+    assert pipeline.pack(spark, docs.limit(0), "").collect() == []
