@@ -80,7 +80,7 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.greatest(a["at"], x["end"]).alias("at"), F.when(x["start"] < a["at"], a["out"]).otherwise(F.concat(
             a["out"], F.substring(text, a["at"] + 1, x["start"] - a["at"]), F.when(x["live"], "<secret>").otherwise("<example>"))).alias("out")),
         lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text))))
-    return joined.withColumn(text_col, F.when(F.col("__spans").isNull(), text).otherwise(cut)).select(*docs.columns)
+    return joined.withColumn(text_col, F.when(F.col("__spans").isNull(), text).otherwise(cut)).select(*[f"`{name}`" for name in docs.columns])
 
 
 def secret_spans_job(spark: SparkSession, root: str) -> DataFrame:
