@@ -2,8 +2,7 @@
 
 from orderlens.functions.search import like_contains
 from orderlens.functions.skus import SKU_PREFIXES, format_sku, sku_number, sku_prefix
-from orderlens.functions.text import (display_time, format_timestamp, money, money_text, parse_timestamp,
-                                      plain_text)
+from orderlens.functions.text import display_time, format_timestamp, money, money_text, parse_timestamp
 
 __all__ = ["like_contains", "SKU_PREFIXES", "format_sku", "sku_number", "sku_prefix",
-           "display_time", "format_timestamp", "money", "money_text", "parse_timestamp", "plain_text"]
+           "display_time", "format_timestamp", "money", "money_text", "parse_timestamp"]

@@ -109,8 +109,8 @@ CATEGORY_PRICES = {
 STYLES = ["Classic", "Slim", "Tailored", "Relaxed", "Lightweight", "Heritage"]
 MATERIALS = ["Wool", "Linen", "Cotton", "Tweed", "Silk", "Flannel"]
 COLOURS = ["Navy", "Charcoal", "Ivory", "Olive", "Burgundy", "Sand"]
-GIVEN_NAMES = ["Avi", "Dana", "Noa", "Omer", "Yael", "Eli", "Maya", "Tal"]
-FAMILY_NAMES = ["Levi", "Cohen", "Mizrahi", "Peretz", "Biton", "Friedman", "Azulay", "Katz"]
+GIVEN_NAMES = ["Orin", "Tessa", "Marlo", "Fenna", "Jory", "Willa", "Cato", "Runa"]
+FAMILY_NAMES = ["Ashdown", "Birkwell", "Corvane", "Dellmoor", "Elmhart", "Fernsby", "Grindal", "Hartwick"]
 
 
 def number_catalog(items: DataFrame, order_col: str = "n") -> DataFrame:

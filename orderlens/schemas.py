@@ -1,4 +1,4 @@
-"""Declared schemas of the stored tables and of parsed change requests.
+"""Declared schemas of the stored tables.
 
 Money is exact decimal (price decimal(12,2), order total decimal(18,2)), ids
 and quantities are bigint, times are wall-clock ``timestamp_ntz`` with whole
@@ -35,28 +35,6 @@ TABLE_DDL = {
 TABLE_KEYS = {name: ddl.split(" ", 1)[0] for name, ddl in TABLE_DDL.items()}
 
 CUSTOMER_FIELDS = ("name", "id_number", "phone", "email", "street", "city", "postal_code")
-CUSTOMER_TYPE = T.StructType([T.StructField(f, T.StringType()) for f in CUSTOMER_FIELDS])
-ITEM_TYPE = T.StructType([T.StructField("product_id", T.LongType()),
-                          T.StructField("quantity", T.LongType())])
-ITEMS_TYPE = T.ArrayType(ITEM_TYPE)
-
-COMMANDS = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("ts", T.TimestampNTZType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("target_id", T.LongType()),
-    T.StructField("malformed", T.BooleanType()),
-    T.StructField("customer", CUSTOMER_TYPE),
-    T.StructField("date", T.DateType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("total", T.DecimalType(18, 2)),
-    T.StructField("items", ITEMS_TYPE),
-    T.StructField("name", T.StringType()),
-    T.StructField("category", T.StringType()),
-    T.StructField("price", T.DecimalType(12, 2)),
-    T.StructField("quantity", T.LongType()),
-    T.StructField("min_quantity", T.LongType()),
-])
 
 
 def struct_type(table: str) -> T.StructType:
