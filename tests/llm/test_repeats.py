@@ -58,6 +58,14 @@ def test_substrings_of_an_empty_table(spark):
     assert dedup_substrings(docs).collect() == []
 
 
+def test_texts_without_any_window_stay_whole(spark):
+    rows = [(1, "a b c"), (2, "a b c"), (3, None), (4, " ".join(f"w{i}" for i in range(60)))]
+    for alone in (rows[:3], rows[3:]):
+        for dedup in (dedup_passages, dedup_substrings):
+            got = dedup(spark.createDataFrame(alone, "doc_id long, text string")).collect()
+            assert sorted((r.doc_id, r.n_removed, r.text) for r in got) == [(i, 0, t or "") for i, t in alone]
+
+
 def test_passages_match_the_rule_and_keep_their_space(spark):
     rows = sample_rows(3, 50, count=60)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
