@@ -48,6 +48,11 @@ def test_passages_go_from_their_own_row_only(spark):
     assert sorted(t.strip() for _, t in left) == sorted([passage, a, b, c, d])
 
 
+def test_short_texts_have_no_passages_to_remove(spark):
+    rows = [(1, "a few words"), (2, "a few words"), (3, None)]
+    assert result(pipeline.remove_passages(spark, table(spark, rows), "")) == rows
+
+
 CLASHING = "doc_id long, text string, source string, lang string, n_chars long, key string, number int, given string, `left behind` string, row int, `a.b` int"
 
 
