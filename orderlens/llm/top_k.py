@@ -149,7 +149,9 @@ def nearest_by_product(vectors: DataFrame, every: int = 50, k: int = 5, scale: i
     index = gathered(rows, blocks, 1)
     queries = gathered(rows.where(F.col("vec_id") % every == 0), query_blocks, 2)
     asked = (queries.select("ids", "v").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    pairs = index.join(asked.select(F.col("part").cast("long").alias("part"), F.col("ids").alias("query_ids"), F.col("v").alias("queries")), "part")
+    asked = asked.select(F.col("part").cast("long").alias("part"), F.col("ids").alias("query_ids"), F.col("v").alias("queries"))
+    # Spark holds all pairs of one left row at once. Queries stand left, so each meets one large block, not a block all its queries.
+    pairs = asked.join(index.hint("merge"), "part")
 
     def matrix(vectors: pa.ListScalar) -> np.ndarray:
         lists = vectors.values

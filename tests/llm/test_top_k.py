@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import numpy as np
 
@@ -31,3 +32,11 @@ def test_few_and_no_rows(spark):
     few = spark.createDataFrame([(0, [1.0, 0.5]), (50, [0.25, -1.0])], "vec_id long, embedding array<double>")
     assert {(r.query_id, r["rank"], r.vec_id, r.score) for r in nearest_by_product(few).collect()} == {(0, 1, 50, -16384), (50, 1, 0, -16384)}
     assert nearest_by_product(few.limit(0)).collect() == []
+
+
+def test_large_blocks_are_paired_with_one_query_group_at_a_time(spark, capsys):
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(200)], "vec_id long, embedding array<double>")
+    nearest_by_product(vectors).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert re.search(":.*Generate explode", plan), "queries must be the left side of the join"
