@@ -1,19 +1,19 @@
 """Groups of near-duplicate documents by Order MinHash.
 
-A text becomes its windows of five words, each labelled with how often it came
-before. A sketch takes the two labelled windows with the smallest hashes and
-keeps them in text order, so it is sensitive to order as an edit distance is.
-Two texts that have nine in ten words in common share one of sixteen such
-sketches in all but one of 200 cases.
-
-Texts that share a sketch are candidates, unless their windows with the smallest
-hashes tell that they have little in common. Candidates are verified by aligning
-their words in order within a band. The texts of a bucket are all compared with
-one of them, the leader, which has the most sketches in common with others. The distance between texts is a metric: what lies far
-from a leader is like none of its near copies either, so only texts in between
-go on among these. All texts that are unlike their leader are parted by further
-sketches and compared with new leaders, until few or none are left together.
-Equal texts are grouped beforehand.
+Each word of a text is labelled with how often it came before. A sketch takes
+the eight labelled words with the smallest hashes, in the order of the text, so it is
+sensitive to order as an edit distance is. Two texts that have eight in ten
+words in common share one of 24 such sketches in all but about one of 80 cases,
+texts with nine in ten in practically all. Short texts have sketches of four words.
+
+Texts that share a sketch form a bucket, and every bucket is worked out to its
+end, however large it is. Its texts are compared with one of them, the leader,
+which has the most company in all its buckets, by aligning their words in order
+within a band. The distance between texts is a metric: what is like a copy of
+the leader is at most twice as far from the leader as a copy may be. All texts
+within that distance join the leader's class, so no link between two texts of a
+bucket is lost, and no two copies need to be compared with each other. Texts
+farther away go on with a new leader among them. Equal texts are grouped beforehand.
 """
 
 from __future__ import annotations
@@ -28,61 +28,44 @@ from pyspark.sql import functions as F
 from orderlens.llm.exchange import stored
 from orderlens.llm.words import Words, mix, utf8
 
-SHINGLE, SKETCHES, TAKEN = 5, 16, 2
-#: Texts of a bucket that are all compared with each other.
-SMALL = 5
-#: Equal smallest windows, of ``SKETCHES``, from which two texts are aligned. At nine in ten common words, nine are equal.
-LEAST_EQUAL = 3
-#: Further sketches, each of which parts a large bucket anew in the first turn; later turns take one each.
-FURTHER = 3
+#: How many words a sketch takes, and how many sketches a text has.
+LONG, BRIEF = (8, 24), (4, 16)
+#: Texts of up to so many words have ``BRIEF`` sketches.
+BRIEF_WORDS = 60
 SLICE_BYTES = 400_000
-_PLACE_BITS = np.uint64(20)
-_LAST = np.uint64(2 ** 64 - 1)
-_SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64))
-
-
-def labelled_shingles(words: Words, shingle: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all windows of ``shingle`` words, made different for repeated ones, and the first of each text.
-    A text with fewer words has one window of all its words."""
-    short = (np.diff(words.first) < shingle) & (np.diff(words.first) > 0)
-    windows = words.windows(shingle)
-    keep = words.fits(shingle)
-    for i in np.flatnonzero(short):
-        a, b = words.first[i], words.first[i + 1]
-        windows[a] = mix(np.bitwise_xor.reduce(words.hash[a:b] * (np.arange(1, b - a + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)))[None])[0]
-        keep[a] = True
-    text, windows = words.text[keep], windows[keep]
-    order = np.lexsort((windows, text))
+
+
+def labelled_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, made different for repeated ones, and the text of each. Repeated words follow the first one,
+    so that a change to one of them hardly moves the others."""
+    order = np.lexsort((words.hash, words.text))
+    text, hashes = words.text[order], words.hash[order]
     same = np.zeros(len(order), bool)
-    same[1:] = (windows[order[1:]] == windows[order[:-1]]) & (text[order[1:]] == text[order[:-1]])
+    same[1:] = (hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])
     start = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
-    label = np.empty(len(order), np.uint64)
-    label[order] = np.arange(len(order)) - start
-    windows = np.where(label > 0, mix(windows + label * np.uint64(0x9E3779B97F4A7C15)), windows)
-    return windows, np.searchsorted(text, np.arange(len(words.first)))
-
-
-def order_sketches(windows: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sketches of each text (texts x ``SKETCHES``) and 32 bits of the smallest window of each; texts without windows must be left out."""
-    count = np.diff(first)
-    place = (np.arange(len(windows)) - np.repeat(first[:-1], count)).astype(np.uint64) & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))
-    out, smallest = np.empty((len(count), SKETCHES), np.uint64), np.empty((len(count), SKETCHES), np.uint32)
-    for k, seed in enumerate(_SEEDS):
-        values = mix(windows ^ seed) >> _PLACE_BITS << _PLACE_BITS | place
-        least = []
-        for turn in range(TAKEN):
-            least.append(np.minimum.reduceat(values, first[:-1]))
-            if turn < TAKEN - 1:
-                values[values == np.repeat(least[-1], count)] = _LAST
-        smallest[:, k] = least[0] >> np.uint64(32)
-        least = np.stack(least, axis=1)
-        by_place = np.argsort(least & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1)) | (least == _LAST).astype(np.uint64) << np.uint64(40), axis=1)
-        taken = np.take_along_axis(least, by_place, 1) >> _PLACE_BITS
-        sketch = np.full(len(count), k, np.uint64)
-        for i in range(TAKEN):
-            sketch = mix(sketch * np.uint64(0x9E3779B97F4A7C15) + taken[:, i])
-        out[:, k] = sketch
-    return out, smallest
+    label = (np.arange(len(order)) - start).astype(np.uint64)
+    hashes = np.where(same, mix(hashes + label * np.uint64(0x9E3779B97F4A7C15)), hashes)
+    by_first = np.lexsort((label, order[start]))
+    return hashes[by_first], text[by_first]
+
+
+def order_sketches(hashes: np.ndarray, text: np.ndarray, texts: int, taken: int, sketches: int) -> np.ndarray:
+    """Sketches (texts x ``sketches``) of ``taken`` words each."""
+    out, numbers = np.empty((texts, sketches), np.uint64), np.arange(texts + 1)
+    # The smallest hashes of a text lie below a bound that several times as many are expected to meet; only these are sorted.
+    share = np.minimum(1, (taken + 5 * np.sqrt(taken) + 5) / np.maximum(np.bincount(text, minlength=texts), 1))
+    bound = (share * 2.0 ** 32).astype(np.uint64)[text]
+    for k in range(sketches):
+        values = mix(hashes ^ mix(np.array([taken << 32 | k + 1], np.uint64)))
+        low = np.flatnonzero(values >> np.uint64(32) < bound)
+        order = np.lexsort((values[low], text[low]))
+        rank = np.arange(len(low)) - np.searchsorted(text[low], numbers)[text[low]]
+        chosen = np.sort(low[order[rank < taken]])
+        first = np.searchsorted(text[chosen], numbers)
+        place = (np.arange(len(chosen)) - first[text[chosen]]).astype(np.uint64)
+        sums = np.append(np.uint64(0), np.cumsum(mix(values[chosen] + place * np.uint64(0x9E3779B97F4A7C15))))
+        out[:, k] = sums[first[1:]] - sums[first[:-1]]
+    return out
 
 
 def common_in_order(a: list[int], b: list[int], band: int) -> int:
@@ -132,8 +115,8 @@ def nearness(a: np.ndarray, b: np.ndarray, similarity: float) -> int:
     return 2 if distance <= near else int(distance <= between)
 
 
-def sketched(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """doc_id, content (a digest of the text), its sketches and smallest windows; none for a text without words."""
+def sketched(docs: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
+    """doc_id, content (a digest of the text) and its sketches; none for a text without words."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,21 +124,22 @@ def sketched(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             a = 0
             while a < batch.num_rows:
                 b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + SLICE_BYTES, side="right")) - 1)
-                windows, first = labelled_shingles(Words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]))
-                filled = np.diff(first) > 0
-                sketches: list = [None] * (b - a)
-                smallest: list = [None] * (b - a)
-                if filled.any():
-                    found, least = order_sketches(windows, np.append(first[:-1][filled], first[-1]))
-                    for i, row, windows_row in zip(np.flatnonzero(filled), found.view(np.int64), least.view(np.int32)):
-                        sketches[i], smallest[i] = row, windows_row
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[a:b], batch.column("content")[a:b], pa.array(sketches, pa.list_(pa.int64())),
-                                                  pa.array(smallest, pa.list_(pa.int32()))], ["doc_id", "content", "sketches", "smallest"])
+                words = Words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+                hashes, text = labelled_words(words)
+                count, found = np.diff(words.first), [[] for _ in range(a, b)]
+                # Two texts that are alike have both kinds or one in common, as their lengths differ by less than ``similarity``.
+                for (taken, sketches), fits in ((LONG, count >= similarity * BRIEF_WORDS), (BRIEF, (count > 0) & (count <= BRIEF_WORDS))):
+                    chosen, number = fits[text], np.cumsum(fits) - 1
+                    rows = order_sketches(hashes[chosen], number[text[chosen]], int(fits.sum()), taken, sketches).view(np.int64)
+                    for i, row in zip(np.flatnonzero(fits), rows):
+                        found[i].extend(row)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[a:b], batch.column("content")[a:b], pa.array(found, pa.list_(pa.int64()))],
+                                                 ["doc_id", "content", "sketches"])
                 a = b
 
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"), F.md5(text.cast("binary")).alias("content"))
-    return rows.mapInArrow(sketch, "doc_id long, content string, sketches array<long>, smallest array<int>")
+    return rows.mapInArrow(sketch, "doc_id long, content string, sketches array<long>")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -197,55 +181,43 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
     """doc_id and class_id, the smallest doc_id among its near-duplicates, for every document.
 
     Two texts are alike if the words that they have in common, in the same order, are the share ``similarity`` of all
-    their words, common ones counted once. Classes are connected through such pairs. Equal texts share a class, also
-    empty ones; a null text counts as empty. Rows with a null id come back with a null class; equal ids are one document
-    with all their texts.
+    their words, common ones counted once. Texts that are alike and share a sketch are in one class. So are texts that
+    share a sketch with the leader of their bucket and are less than about twice as far from it. Equal texts share a
+    class, also empty ones; a null text counts as empty. Rows with a null id come back with a null class; equal ids are
+    one document with all their texts.
     """
-    rows = stored(sketched(docs.where(F.col(id_col).isNotNull()), id_col, text_col), "sketches")
-    heads = rows.groupBy("content").agg(F.min("doc_id").alias("head"), F.any_value("sketches").alias("sketches"), F.any_value("smallest").alias("smallest"))
-    heads = stored(heads, "different-texts")
-    member = stored(heads.select("head", F.posexplode("sketches").alias("number", "sketch")).withColumn("asks", F.lit(True)), "sketch-members")
+    rows = stored(sketched(docs.where(F.col(id_col).isNotNull()), id_col, text_col, similarity), "sketches")
+    heads = stored(rows.groupBy("content").agg(F.min("doc_id").alias("head"), F.any_value("sketches").alias("sketches")), "different-texts")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    windows = heads.dropDuplicates(["head"])
 
     def compared(pairs: DataFrame) -> DataFrame:
-        """What ``verified`` finds, without fetching texts that have few smallest windows in common."""
-        both = (pairs.join(windows.select(F.col("head").alias("a"), F.col("smallest").alias("x")), "a")
-                .join(windows.select(F.col("head").alias("b"), F.col("smallest").alias("y")), "b"))
-        equal = F.size(F.filter(F.zip_with("x", "y", lambda x, y: x == y), lambda same: same))
-        likely = stored(both.where(equal >= LEAST_EQUAL).select("a", "b"), "likely-pairs")
-        wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        return verified(likely, texts.join(wanted, "doc_id", "left_semi").distinct(), similarity)
-
-    links, turn, bucket, count = None, 0, ["number", "sketch"], heads.count()
-    while links is None or not member.isEmpty():
-        turn += 1
-        sizes = member.groupBy(bucket).agg(F.count(F.lit(1)).alias("size"), F.count_if("asks").alias("asking")).where("size > 1 and asking > 0")
-        left = sizes.agg(F.sum(F.col("size") * F.col("asking"))).first()[0] or 0
-        # All is compared at once when that is no more than a pair for each text, or no further sketch could part what is left.
-        last = left <= count or turn + FURTHER > SKETCHES
-        member = stored(member.join(sizes.drop("asking"), bucket), "buckets")
-        small, large = member.where((F.col("size") <= SMALL) | F.lit(last)), member.where((F.col("size") > SMALL) & ~F.lit(last))
-        others = small.select(*bucket, F.col("head").alias("b"), F.col("asks").alias("other_asks"))
-        pairs = small.join(others, bucket).where("head < b and (asks or other_asks)").select(F.col("head").alias("a"), "b")
+        pairs = stored(pairs.distinct(), "pairs")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        found = verified(pairs, texts.join(wanted, "doc_id", "left_semi").distinct(), similarity)
+        return stored(found.groupBy("a", "b").agg(F.bool_or("near").alias("near")), "compared-pairs")
+
+    every = heads.select("head", F.explode("sketches").alias("sketch"))
+    shared = stored(every.groupBy("sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("sketch"), "shared-sketches")
+    member = stored(every.join(shared, "sketch").distinct().withColumn("asks", F.lit(True)), "sketch-members")
+    links, count = heads.select(F.col("head").alias("a"), F.col("head").alias("b")).limit(0), heads.count()
+    while True:
+        sizes = member.groupBy("sketch").agg(F.count(F.lit(1)).alias("size"), F.count_if("asks").alias("asking")).where("size > 1 and asking > 0")
+        member = stored(member.join(sizes.drop("asking"), "sketch"), "buckets")
+        left = member.where("asks").agg(F.sum("size")).first()[0] or 0
+        if left <= count:  # All is compared at once when that is no more than a pair for each text.
+            others = member.select("sketch", F.col("head").alias("b"), F.col("asks").alias("other_asks"))
+            pairs = member.join(others, "sketch").where("head < b and (asks or other_asks)").select(F.col("head").alias("a"), "b")
+            links = links.union(compared(pairs).select("a", "b")) if left else links
+            break
         # The original of many copies is in the largest buckets with all its sketches, so it leads wherever it is.
-        weights = large.groupBy("head").agg(F.struct(F.sum("size"), F.xxhash64("head")).alias("weight"))
-        leaders = large.join(weights, "head").groupBy(bucket).agg(F.max_by("head", "weight").alias("leader"))
-        led = stored(large.join(leaders, bucket).where("head != leader"), "led")
-        pairs = stored(pairs.union(led.where("asks").select("head", "leader")).distinct(), "pairs")
-        found = stored(compared(pairs), "compared-pairs")
-        near = found.where("near").select("a", "b")
-        links = near if links is None else links.union(near)
+        weights = member.groupBy("head").agg(F.struct(F.sum("size"), F.xxhash64("head")).alias("weight"))
+        leaders = member.where("asks").join(weights, "head").groupBy("sketch").agg(F.max_by("head", "weight").alias("leader"))
+        led = stored(member.join(leaders, "sketch").where("head != leader"), "led")
+        found = compared(led.select(F.col("head").alias("a"), F.col("leader").alias("b")))
+        links = links.union(found.select("a", "b"))
+        # All that is like a copy of the leader has joined it. What has joined from farther away may still be like a text that has not.
         told = led.join(found.select(F.col("a").alias("head"), F.col("b").alias("leader"), "near"), ["head", "leader"], "left")
-        told = stored(told.join(windows.select("head", "sketches"), "head"), "led-further")
-        # Texts unlike their leader go on among themselves. Only those not far from it can be like its copies, and ask these too.
-        between = told.where("asks and not near")
-        rest = told.where("asks and (near is null or not near)").withColumn("apart", F.lit(0))
-        answers = told.where("near or not asks").join(between.select(bucket).distinct(), bucket, "left_semi").withColumn("asks", F.lit(False))
-        steps = range(1, FURTHER + 1) if turn == 1 else [turn + FURTHER - 1]
-        further = F.explode(F.array(*[F.get("sketches", F.pmod(F.col("number") + step, F.lit(SKETCHES))) for step in steps]))
-        going = rest.unionByName(between.unionByName(answers).withColumn("apart", F.lit(1))).select("head", "number", "asks", "sketch", "apart", further.alias("next"))
-        member = stored(going.select("head", "number", F.xxhash64("sketch", "next", "apart").alias("sketch"), "asks").distinct(), "sketch-members")
+        member = stored(told.where("near is null or not near").select("sketch", "head", (F.col("asks") & F.col("near").isNull()).alias("asks")), "sketch-members")
     same = rows.join(heads.select("content", "head"), "content").where("doc_id != head").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
     # An id with several texts connects their groups; all others need no link to their equal text's head.
     several = rows.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("doc_id").alias("a"))

@@ -66,3 +66,19 @@ def test_near_copies_among_texts_with_a_common_passage(spark):
     assert all(origin[c] == origin[i] for i, c in classes.items())
     copies = [i for i, group in origin.items() if first[group] != i]
     assert sum(classes[i] == first[origin[i]] for i in copies) >= 0.9 * len(copies)
+
+
+def test_no_pair_is_lost_among_many_texts_with_a_long_common_passage(spark):
+    rng = random.Random(4)
+    invented = lambda n: [f"w{rng.randint(0, 5000)}" for _ in range(n)]
+    passage, rows = invented(90), []
+    for _ in range(150):  # three in five words are the same in all texts; each text has one copy, with 15 in 150 words changed
+        words = passage + invented(60)
+        rows.append((len(rows), " ".join(words)))
+        for i in rng.sample(range(len(words)), 15):
+            words[i] = f"x{rng.randint(0, 10 ** 6)}"
+        rows.append((len(rows), " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    classes = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
+    assert all(c in (i, i - i % 2) for i, c in classes.items())
+    assert sum(classes[i] == i - 1 for i in range(1, 300, 2)) >= 145
