@@ -6,14 +6,14 @@ sensitive to order as an edit distance is. Two texts that have eight in ten
 words in common share one of 24 such sketches in all but about one of 80 cases,
 texts with nine in ten in practically all. Short texts have sketches of four words.
 
-Texts that share a sketch form a bucket, and every bucket is worked out to its
-end, however large it is. Its texts are compared with one of them, the leader,
-which has the most company in all its buckets, by aligning their words in order
-within a band. The distance between texts is a metric: what is like a copy of
-the leader is at most twice as far from the leader as a copy may be. All texts
-within that distance join the leader's class, so no link between two texts of a
-bucket is lost, and no two copies need to be compared with each other. Texts
-farther away go on with a new leader among them. Equal texts are grouped beforehand.
+Texts that share a sketch form a bucket. They are compared with one of them, the
+leader, which has the most company in all its buckets, by aligning their words in
+order within a band. Texts like their leader need not be compared with each other.
+Those unlike it are compared with all others of the bucket. Only what lies far from
+the leader skips the leader's copies: the distance between texts is a metric, so
+it is like none of them. No link between two texts of a bucket is lost. The work
+grows with the bucket times its texts that are unlike the leader.
+Equal texts are grouped beforehand.
 """
 
 from __future__ import annotations
@@ -181,8 +181,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
     """doc_id and class_id, the smallest doc_id among its near-duplicates, for every document.
 
     Two texts are alike if the words that they have in common, in the same order, are the share ``similarity`` of all
-    their words, common ones counted once. Texts that are alike and share a sketch are in one class. So are texts that
-    share a sketch with the leader of their bucket and are less than about twice as far from it. Equal texts share a
+    their words, common ones counted once. Classes are connected through such pairs that share a sketch. Equal texts share a
     class, also empty ones; a null text counts as empty. Rows with a null id come back with a null class; equal ids are
     one document with all their texts.
     """
@@ -197,27 +196,18 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
         return stored(found.groupBy("a", "b").agg(F.bool_or("near").alias("near")), "compared-pairs")
 
     every = heads.select("head", F.explode("sketches").alias("sketch"))
-    shared = stored(every.groupBy("sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("sketch"), "shared-sketches")
-    member = stored(every.join(shared, "sketch").distinct().withColumn("asks", F.lit(True)), "sketch-members")
-    links, count = heads.select(F.col("head").alias("a"), F.col("head").alias("b")).limit(0), heads.count()
-    while True:
-        sizes = member.groupBy("sketch").agg(F.count(F.lit(1)).alias("size"), F.count_if("asks").alias("asking")).where("size > 1 and asking > 0")
-        member = stored(member.join(sizes.drop("asking"), "sketch"), "buckets")
-        left = member.where("asks").agg(F.sum("size")).first()[0] or 0
-        if left <= count:  # All is compared at once when that is no more than a pair for each text.
-            others = member.select("sketch", F.col("head").alias("b"), F.col("asks").alias("other_asks"))
-            pairs = member.join(others, "sketch").where("head < b and (asks or other_asks)").select(F.col("head").alias("a"), "b")
-            links = links.union(compared(pairs).select("a", "b")) if left else links
-            break
-        # The original of many copies is in the largest buckets with all its sketches, so it leads wherever it is.
-        weights = member.groupBy("head").agg(F.struct(F.sum("size"), F.xxhash64("head")).alias("weight"))
-        leaders = member.where("asks").join(weights, "head").groupBy("sketch").agg(F.max_by("head", "weight").alias("leader"))
-        led = stored(member.join(leaders, "sketch").where("head != leader"), "led")
-        found = compared(led.select(F.col("head").alias("a"), F.col("leader").alias("b")))
-        links = links.union(found.select("a", "b"))
-        # All that is like a copy of the leader has joined it. What has joined from farther away may still be like a text that has not.
-        told = led.join(found.select(F.col("a").alias("head"), F.col("b").alias("leader"), "near"), ["head", "leader"], "left")
-        member = stored(told.where("near is null or not near").select("sketch", "head", (F.col("asks") & F.col("near").isNull()).alias("asks")), "sketch-members")
+    shared = stored(every.groupBy("sketch").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "shared-sketches")
+    member = stored(every.join(shared, "sketch").distinct(), "sketch-members")
+    # The original of many copies is in the largest buckets with all its sketches, so it leads wherever it is.
+    weights = member.groupBy("head").agg(F.struct(F.sum("size"), F.xxhash64("head")).alias("weight"))
+    leaders = member.join(weights, "head").groupBy("sketch").agg(F.max_by("head", "weight").alias("leader"))
+    led = stored(member.join(leaders, "sketch").where("head != leader"), "led")
+    found = compared(led.select(F.col("head").alias("a"), F.col("leader").alias("b")))
+    told = led.join(found.select(F.col("a").alias("head"), F.col("b").alias("leader"), "near"), ["head", "leader"], "left")
+    told = stored(told.select("sketch", "head", F.coalesce("near", F.lit(False)).alias("near"), F.col("near").isNull().alias("far")), "led-compared")
+    others = told.select("sketch", F.col("head").alias("b"), F.col("near").alias("other_near"))
+    unlike = told.where("not near").join(others, "sketch").where("if(other_near, not far, head < b)").select(F.col("head").alias("a"), "b")
+    links = found.union(compared(unlike)).where("near").select("a", "b")
     same = rows.join(heads.select("content", "head"), "content").where("doc_id != head").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
     # An id with several texts connects their groups; all others need no link to their equal text's head.
     several = rows.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("doc_id").alias("a"))
