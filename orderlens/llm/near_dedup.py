@@ -9,11 +9,12 @@ texts with nine in ten in practically all. Short texts have sketches of four wor
 Texts that share a sketch form a bucket. They are compared with one of them, the
 leader, which has the most company in all its buckets, by aligning their words in
 order within a band. Texts like their leader need not be compared with each other.
-Those unlike it are compared with all others of the bucket. Only what lies far from
-the leader skips the leader's copies: the distance between texts is a metric, so
-it is like none of them. No link between two texts of a bucket is lost. The work
-grows with the bucket times its texts that are unlike the leader.
-Equal texts are grouped beforehand.
+Those that are not connected with it either are compared with all others that it
+leads if they are few. If they are many, they are only compared with texts that differ from the leader in the same words:
+two texts that are alike share at least half of what sets them apart from a third
+one that is unlike one of them. What lies far from the leader skips the leader's
+copies: the distance between texts is a metric, so it is like none of them.
+No link between two texts of a bucket is lost. Equal texts are grouped beforehand.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.exchange import stored
@@ -33,6 +34,8 @@ LONG, BRIEF = (8, 24), (4, 16)
 #: Texts of up to so many words have ``BRIEF`` sketches.
 BRIEF_WORDS = 60
 SLICE_BYTES = 400_000
+#: Up to so many texts that are not connected with their leader are compared with all that it leads.
+FEW = 8
 
 
 def labelled_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -142,24 +145,92 @@ def sketched(docs: DataFrame, id_col: str, text_col: str, similarity: float) ->
     return rows.mapInArrow(sketch, "doc_id long, content string, sketches array<long>")
 
 
+def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) with text_a and text_b."""
+    joined = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+              .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
+    return joined.select("a", "b", "text_a", "text_b")
+
+
+def side_by_side(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words, Words]]:
+    """Parts of ``with_texts`` with the words of both texts."""
+    for batch in batches:
+        for a in range(0, batch.num_rows, 64):
+            part = batch.slice(a, 64)
+            yield part, Words(*utf8(part.column("text_a"))), Words(*utf8(part.column("text_b")))
+
+
 def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` (a, b) whose texts are alike (``near``) or have room for a third text that is like both."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for a in range(0, batch.num_rows, 64):
-                part = batch.slice(a, 64)
-                left, right = (Words(*utf8(part.column(name))) for name in ("text_a", "text_b"))
-                found += [nearness(left.hash[left.first[i]:left.first[i + 1]], right.hash[right.first[i]:right.first[i + 1]], similarity)
-                          for i in range(part.num_rows)]
-            found = np.array(found, int)
-            kept = batch.select(["a", "b"]).append_column("near", pa.array(found == 2))
-            yield kept.filter(pa.array(found > 0))
+        for part, left, right in side_by_side(batches):
+            found = np.array([nearness(left.hash[left.first[i]:left.first[i + 1]], right.hash[right.first[i]:right.first[i + 1]], similarity)
+                              for i in range(part.num_rows)], int)
+            yield part.select(["a", "b"]).append_column("near", pa.array(found == 2)).filter(pa.array(found > 0))
 
-    joined = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-              .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
-    return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, near boolean")
+    return with_texts(pairs, texts).mapInArrow(compare, "a long, b long, near boolean")
+
+
+def differences(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """For texts and their leaders (head, leader): the words that only one of both has, their ``marks``, and how many words each has.
+
+    A word's second occurrence counts as another word. So the words that set two texts apart are those in which their
+    differences from the leader differ. Each word sets one of 256 bits of the marks, so marks differ in no more bits than that.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, left, right in side_by_side(batches):
+            (a, of_a), (b, of_b) = labelled_words(left), labelled_words(right)
+            at_a, at_b = (np.searchsorted(of, np.arange(part.num_rows + 1)) for of in (of_a, of_b))
+            found = [np.setxor1d(a[at_a[i]:at_a[i + 1]], b[at_b[i]:at_b[i + 1]]).view(np.int64) for i in range(part.num_rows)]
+            bits = np.zeros((part.num_rows, 256), bool)
+            for i, words in enumerate(found):
+                bits[i, words & 255] = True
+            marks = np.packbits(bits, axis=1).view(np.int64)
+            yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(np.diff(at_a)), pa.array(np.diff(at_b)),
+                                              pa.array(list(marks), pa.list_(pa.int64())), pa.array(found, pa.list_(pa.int64()))],
+                                             ["head", "leader", "words", "leader_words", "marks", "differences"])
+
+    return with_texts(pairs.select(F.col("head").alias("a"), F.col("leader").alias("b")), texts).mapInArrow(
+        compare, "head long, leader long, words long, leader_words long, marks array<long>, differences array<long>")
+
+
+#: What to know of a text that is compared with others of its leader, and whether ``head`` has yet to be compared with such a text.
+OTHER = ["head as b", "near as other_near", "apart as other_apart", "class as other_class"]
+OPEN = "class != other_class and not (far and other_near) and (not other_apart or head < b)"
+
+
+def alike_in_differences(told: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) of texts with the same leader that may be alike and are in different classes so far.
+
+    ``told`` has leader, head, near, far, class and whether this is another one than the leader's (``apart``). If the differences of two texts from their leader are p and q words, and o of
+    them are the same, the texts differ in p + q - 2 o words. This bounds o from below for texts that are alike. Differences
+    are looked up from the rarest to the most common one, and only as long as enough of them follow.
+    """
+    share = (1 - similarity) / (1 + similarity)
+    found = differences(told, texts).withColumn("size", F.size("differences"))
+    # An id may have several texts, each with its own differences.
+    rows = stored(told.join(found, ["leader", "head"]).withColumn("row", F.monotonically_increasing_id()), "differences")
+    listed = rows.select("leader", "row", F.explode("differences").alias("word"))
+    common = listed.groupBy("leader", "word").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    rarest_last = Window.partitionBy("row").orderBy(F.desc("texts"), "word")
+    left = listed.join(common, ["leader", "word"]).select("row", "word", F.row_number().over(rarest_last).alias("left"))
+    facts = rows.drop("differences")
+    placed = stored(left.join(facts, "row"), "shared-differences")
+
+    reordered = F.col("size") <= share * (F.col("words") + F.col("leader_words")) + 1e-9
+    other = [*map(F.expr, OTHER), F.col("size").alias("other_size"), F.col("words").alias("other_words"), F.col("marks").alias("other_marks")]
+    most = share * (F.col("words") + F.col("other_words")) + 1e-9
+    fits = F.expr(" + ".join(f"bit_count(marks[{i}] ^ other_marks[{i}])" for i in range(4))) <= most
+    asks = placed.where(F.col("apart") & ~reordered & (F.col("left") >= F.col("size") - share * F.col("words") * (1 + 1 / similarity) - 1e-6))
+    enough = 2 * F.col("left") >= F.col("size") + share * (F.col("leader_words") - F.col("words")) - 1e-6
+    others = placed.where(enough).select("leader", "word", F.col("left").alias("other_left"), *other)
+    sharing = asks.join(others, ["leader", "word"]).where(F.expr(OPEN) & fits & (2 * F.least("left", "other_left") >= F.col("size") + F.col("other_size") - most))
+    # Texts with the leader's words in another order hardly differ from it in words, so they are compared with all that do not either.
+    moved = facts.where(F.col("apart") & reordered).join(facts.select("leader", *other), "leader")
+    moved = moved.where("class != other_class and not (far and other_near)").where(F.col("other_size") - F.col("size") <= most).where(fits)
+    return sharing.select(F.col("head").alias("a"), "b").union(moved.select(F.least("head", "b").alias("a"), F.greatest("head", "b").alias("b")))
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
@@ -187,27 +258,34 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
     """
     rows = stored(sketched(docs.where(F.col(id_col).isNotNull()), id_col, text_col, similarity), "sketches")
     heads = stored(rows.groupBy("content").agg(F.min("doc_id").alias("head"), F.any_value("sketches").alias("sketches")), "different-texts")
+    every = heads.select("head", F.explode("sketches").alias("sketch"))
+    shared = stored(every.groupBy("sketch").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "shared-sketches")
+    member = stored(every.join(shared, "sketch").distinct(), "sketch-members")
+    involved = stored(member.select(F.col("head").alias("doc_id")).distinct(), "involved")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = stored(texts.join(involved, "doc_id", "left_semi").distinct(), "involved-texts")
 
     def compared(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs.distinct(), "pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        found = verified(pairs, texts.join(wanted, "doc_id", "left_semi").distinct(), similarity)
+        found = verified(stored(pairs.distinct(), "pairs"), texts, similarity)
         return stored(found.groupBy("a", "b").agg(F.bool_or("near").alias("near")), "compared-pairs")
 
-    every = heads.select("head", F.explode("sketches").alias("sketch"))
-    shared = stored(every.groupBy("sketch").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "shared-sketches")
-    member = stored(every.join(shared, "sketch").distinct(), "sketch-members")
     # The original of many copies is in the largest buckets with all its sketches, so it leads wherever it is.
     weights = member.groupBy("head").agg(F.struct(F.sum("size"), F.xxhash64("head")).alias("weight"))
     leaders = member.join(weights, "head").groupBy("sketch").agg(F.max_by("head", "weight").alias("leader"))
-    led = stored(member.join(leaders, "sketch").where("head != leader"), "led")
+    led = stored(member.join(leaders, "sketch").where("head != leader").select("head", "leader").distinct(), "led")
     found = compared(led.select(F.col("head").alias("a"), F.col("leader").alias("b")))
     told = led.join(found.select(F.col("a").alias("head"), F.col("b").alias("leader"), "near"), ["head", "leader"], "left")
-    told = stored(told.select("sketch", "head", F.coalesce("near", F.lit(False)).alias("near"), F.col("near").isNull().alias("far")), "led-compared")
-    others = told.select("sketch", F.col("head").alias("b"), F.col("near").alias("other_near"))
-    unlike = told.where("not near").join(others, "sketch").where("if(other_near, not far, head < b)").select(F.col("head").alias("a"), "b")
-    links = found.union(compared(unlike)).where("near").select("a", "b")
+    # Texts that are connected already need no further comparison.
+    joined = smallest_connected(found.where("near"))
+    for name in ("head", "leader"):
+        told = told.join(joined.select(F.col("doc_id").alias(name), F.col("label").alias(f"{name}_label")), name, "left")
+    told = told.select("leader", "head", F.coalesce("near", F.lit(False)).alias("near"), F.col("near").isNull().alias("far"),
+                       F.coalesce("head_label", "head").alias("class"), F.coalesce("leader_label", "leader").alias("leader_class"))
+    told = stored(told.withColumn("apart", F.expr("class != leader_class")), "led-compared")
+    told = stored(told.join(told.where("apart").groupBy("leader").agg(F.count(F.lit(1)).alias("strangers")), "leader"), "led-with-strangers")
+    few, many = told.where(F.col("strangers") <= FEW), told.where(F.col("strangers") > FEW)
+    pairs = few.where("apart").join(few.selectExpr("leader", *OTHER), "leader").where(OPEN).select(F.col("head").alias("a"), "b")
+    links = found.union(compared(pairs.union(alike_in_differences(many, texts, similarity)))).where("near").select("a", "b")
     same = rows.join(heads.select("content", "head"), "content").where("doc_id != head").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
     # An id with several texts connects their groups; all others need no link to their equal text's head.
     several = rows.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("doc_id").alias("a"))

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from orderlens.llm.near_dedup import near_duplicates, nearness
+from orderlens.llm.near_dedup import alike_in_differences, near_duplicates, nearness
 
 
 def common(a, b):
@@ -17,14 +17,14 @@ def common(a, b):
     return row[-1]
 
 
-def edited(rng, words, edits):
+def edited(rng, words, edits, vocabulary=60):
     out = list(words)
     for _ in range(edits):
         i = rng.randrange(len(out) + 1)
         if rng.random() < 0.5 and 1 < len(out) and i < len(out):
             out.pop(i)
         else:
-            out.insert(i, rng.randint(0, 60))
+            out.insert(i, rng.randint(0, vocabulary))
     return out
 
 
@@ -82,3 +82,21 @@ def test_no_pair_is_lost_among_many_texts_with_a_long_common_passage(spark):
     classes = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
     assert all(c in (i, i - i % 2) for i, c in classes.items())
     assert sum(classes[i] == i - 1 for i in range(1, 300, 2)) >= 145
+
+
+def test_texts_unlike_their_leader_meet_only_texts_with_the_same_differences(spark):
+    rng = random.Random(5)
+    origin = [rng.randint(0, 3000) for _ in range(100)]
+    texts = [origin] + [edited(rng, origin, rng.choice([2, 5, 9, 14, 26, 32]), 3000) for _ in range(200)]
+    texts += [edited(rng, texts[i], 3) for i in range(1, 60)] + [origin[50:] + origin[:50], origin[48:] + origin[:48]]
+    words = [np.array(t, np.uint64) for t in texts]
+    likeness = lambda i, j: nearness(words[i], words[j], 0.8)
+    told = [(0, i, likeness(i, 0) == 2, likeness(i, 0) == 0) for i in range(1, len(texts))]
+    unlike = {head for _, head, near, _ in told if not near}
+    alike = {(min(i, j), max(i, j)) for i in unlike for j in range(1, len(texts)) if i != j and likeness(i, j) == 2}
+    docs = spark.createDataFrame([(i, " ".join(map(str, t))) for i, t in enumerate(texts)], "doc_id long, text string")
+    told = spark.createDataFrame([(*row, 0 if row[2] else row[1], not row[2]) for row in told],
+                                 "leader long, head long, near boolean, far boolean, class long, apart boolean")
+    met = {(min(r), max(r)) for r in alike_in_differences(told, docs, 0.8).collect()}
+    assert len(unlike) > 60 and len(alike) > 10 and alike <= met
+    assert len(met) < 3 * len(texts) < len(unlike) * len(texts) / 20
