inventory_report: number the report's lines from the kept sheets

Symptom: The report spilled to disk, mostly while it numbered its lines.
Evidence: Over 3.0 million lines with an 800 MB heap, 470 MB spilled to disk. 293 MB of it came from sorting sheets that were sorted already, and from a window over all their columns that only counted rows.
Fix: Kept sheets are written for numbering as they lie. A running sum that adds the same number for every row now follows from the row's place, so it needs no window, shuffle or sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1122 -> 955 s, shuffle 4.71 -> 2.01 GB, spill 0.11 -> 0.00 GB, read 4.62 -> 3.82 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 671 -> 453 MB; at 6 GB of input CPU 4630 -> 3478 s, shuffle 31.83 -> 15.57 GB, spill 0.48 -> 0.00 GB, read 27.48 -> 22.62 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 805 -> 638 MB; with hot keys, at 1 GB of input CPU 1000 -> 849 s, shuffle 4.46 -> 1.92 GB, spill 0.12 -> 0.00 GB, read 4.26 -> 3.55 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 705 -> 453 MB.

@@ -38,11 +38,13 @@ def range_placed(df: DataFrame, order: list, partitions: int | None = None) -> D
 
     Without ``partitions`` the count follows ``spark.sql.shuffle.partitions``
     and adaptive execution may merge neighbouring small partitions, which
-    keeps the global order.
+    keeps the global order. With an empty ``order`` the rows are taken as they
+    lie, which suits a table that is sorted already.
     """
-    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    placed = (ranged.sortWithinPartitions(*order)
-              .withColumn("__part", F.spark_partition_id())
+    if order:
+        ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+        df = ranged.sortWithinPartitions(*order)
+    placed = (df.withColumn("__part", F.spark_partition_id())
               .withColumn("__idx", F.monotonically_increasing_id()))
     return materialize(placed)
 
@@ -64,7 +66,7 @@ def max_before(df: DataFrame, key: str, value: str, out: str, partitions: int |
             .drop("__part", "__idx", "__carried"))
 
 
-def dense_numbers(df: DataFrame, order_cols: list[str], start: Column | int, out: str,
+def dense_numbers(df: DataFrame, order_cols: list[str | Column], start: Column | int, out: str,
                   partitions: int | None = None) -> DataFrame:
     """Add ``out``: consecutive numbers ``start + 1, start + 2, ...`` in ``order_cols`` order.
 
@@ -72,7 +74,7 @@ def dense_numbers(df: DataFrame, order_cols: list[str], start: Column | int, out
     inside its range partition plus the row counts of all earlier partitions.
     """
     start = start if isinstance(start, Column) else F.lit(start)
-    placed = range_placed(df, [F.asc_nulls_first(c) for c in order_cols], partitions)
+    placed = range_placed(df, [F.asc_nulls_first(c) if isinstance(c, str) else c for c in order_cols], partitions)
     counts = placed.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__idx").alias("__first"))
     earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__part", "__first", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
@@ -137,7 +139,7 @@ def rank_within(df: DataFrame, group: str, value: str, tiebreak: str, out: str,
     return joined.select(*df.columns, (F.col("__min_pos") + 1).cast("int").alias(out))
 
 
-def running(df: DataFrame, order: list, group: str | None = None, sums: dict[str, Column] | None = None,
+def running(df: DataFrame, order: list, group: str | None = None, sums: dict[str, Column | int] | None = None,
             lasts: dict[str, Column] | None = None, partitions: int | None = None) -> DataFrame:
     """Add what the earlier rows (in ``order``, of the same ``group``) come to.
 
@@ -146,9 +148,17 @@ def running(df: DataFrame, order: list, group: str | None = None, sums: dict[str
     order must be unique within a group; null is a group of its own. Only the
     first and the last group of a range partition can go on beyond it, so the
     table that carries state between partitions has two rows for each.
+
+    A whole number in ``sums`` is added for every row. If only such sums are
+    wanted, and no groups, they follow from each row's place in the order,
+    without a window that shuffles and sorts all rows once more.
     """
     sums, lasts = sums or {}, lasts or {}
     names = df.columns
+    if not group and not lasts and all(isinstance(v, int) for v in sums.values()):
+        placed = dense_numbers(df, order, -1, "__before", partitions)
+        return placed.select(*names, *[(F.col("__before") * v).alias(out) for out, v in sums.items()])
+    sums = {out: F.lit(v) for out, v in sums.items()}
     values = {f"__v{i}": v for i, v in enumerate([*sums.values(), *lasts.values()])}
     summed, carried = list(values)[:len(sums)], list(values)[len(sums):]
     rows = df.withColumns({"__g": F.struct(F.col(group) if group else F.lit(0).alias("one")), **values})
