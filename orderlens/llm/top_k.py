op6_exact_top_k: share sums of attributes between queries

Symptom: The search used far more CPU time per input GB than its arithmetic needs.
Evidence: Adding sliced numbers took three quarters of a block's time, as every query added its attributes one by one for each sign and digit, over scattered memory. Each block was also sent and indexed anew for every 64 queries.
Fix: A block now works out the sums of all subsets of four attributes once, and a query picks one for each of its digits. Bitmaps lie digit by digit, and 1024 queries share one index. Blocks of tiny components, which failed, now work.
Effect: at 0.6 GB of input CPU 163 -> 137 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5951 -> 2817 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 400 -> 206 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 0.6 GB of input CPU 147 -> 119 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -4,6 +4,7 @@ Vectors are turned into whole numbers. The index stores them by attribute and
 binary digit: one bitmap over the rows of a block for each digit. A query's
 score for all rows at once is the sum of its attributes' bitmaps, shifted by the
 digits of the query's own value and added with bitwise logic, 64 rows a word.
+Sums of a few attributes recur in all queries, so a block works them out once.
 
 The lowest digits are left out of the sums, which leaves every score in a known
 interval. From the most significant digit down, rows that may be among the best
@@ -23,55 +24,72 @@ from pyspark.sql.window import Window
 from orderlens.llm.exchange import stored
 
 #: Rows of one index block, queries scored together, and low binary digits that the sums leave out.
-BLOCK_ROWS, QUERY_ROWS, LEFT_OUT = 16384, 64, 3
+BLOCK_ROWS, QUERY_ROWS, LEFT_OUT = 16384, 1024, 3
+#: Attributes that make a group. The sums of all subsets of a group are worked out once for a block, not for each query.
+TOGETHER = 4
 
 
 def to_slices(values: np.ndarray, digits: int) -> np.ndarray:
-    """Bitmaps of non-negative whole numbers (rows x attributes), as attributes x digits x 64-bit words."""
+    """Bitmaps of non-negative whole numbers (rows x attributes), as digits x attributes x 64-bit words."""
     rows, attributes = values.shape
     padded = np.zeros((attributes, -(-rows // 64) * 64), np.int64)
     padded[:, :rows] = values.T
-    bits = np.stack([padded >> d & 1 for d in range(digits)], axis=1).astype(np.uint8)
+    bits = np.stack([(padded >> d & 1).astype(np.uint8) for d in range(digits)])
     return np.packbits(bits, axis=-1, bitorder="little").view(np.uint64)
 
 
 def add_slices(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Sum of two stacks of sliced numbers (numbers x digits x words), one digit longer."""
-    out = np.empty((*a.shape[:-2], a.shape[-2] + 1, a.shape[-1]), np.uint64)
-    carry = np.zeros_like(a[..., 0, :])
-    for d in range(a.shape[-2]):
-        x, y = a[..., d, :], b[..., d, :]
+    """Sums of two stacks of sliced numbers (digits x numbers x words), one digit longer."""
+    out = np.empty((len(a) + 1, *a.shape[1:]), np.uint64)
+    carry = np.zeros_like(a[0])
+    for d, (x, y) in enumerate(zip(a, b)):
         half = x ^ y
-        out[..., d, :] = half ^ carry
+        np.bitwise_xor(half, carry, out=out[d])
         carry = x & y | half & carry
-    out[..., -1, :] = carry
+    out[-1] = carry
     return out
 
 
-def sum_slices(numbers: np.ndarray) -> np.ndarray:
-    """Sum of all sliced numbers of a stack, by halves."""
-    if not len(numbers):
-        return np.zeros((1, numbers.shape[-1]), np.uint64)
-    while len(numbers) > 1:
-        odd = numbers[-1:] if len(numbers) % 2 else None
-        numbers = add_slices(numbers[0:len(numbers) - len(numbers) % 2:2], numbers[1::2])
-        if odd is not None:
-            widened = np.zeros((1, *numbers.shape[1:]), np.uint64)
-            widened[:, :odd.shape[1]] = odd
-            numbers = np.concatenate([numbers, widened])
-    return numbers[0]
-
-
-def weighted_sum(slices: np.ndarray, weights: np.ndarray, digits: int) -> np.ndarray:
-    """Sliced sum of the attributes times non-negative whole ``weights``."""
-    total = np.zeros((digits, slices.shape[-1]), np.uint64)
-    for d in range(int(weights.max(initial=0)).bit_length()):
-        part = sum_slices(slices[weights >> d & 1 == 1])
-        shifted = np.zeros_like(total)
-        length = min(len(part), digits - d)
-        shifted[d:d + length] = part[:length]
-        total = add_slices(total, shifted)[:digits]
-    return total
+def sum_slices(numbers: np.ndarray, doubling: bool = False) -> np.ndarray:
+    """Sum of the sliced numbers along the second axis, by halves. If ``doubling``, each counts twice as much as the one before."""
+    while numbers.shape[1] > 1:
+        if numbers.shape[1] % 2:
+            numbers = np.concatenate([numbers, np.zeros_like(numbers[:, :1])], axis=1)
+        low, high = np.split(numbers, 2, axis=1)
+        if doubling:
+            shift = np.zeros((low.shape[1], *low.shape[1:]), np.uint64)
+            low, high = np.concatenate([low, shift]), np.concatenate([shift, high])
+        numbers = add_slices(low, high)
+    return numbers[:, 0]
+
+
+def subset_sums(slices: np.ndarray) -> np.ndarray:
+    """Sums of all subsets of each group of attributes, as digits x groups x subsets x words."""
+    digits, attributes, words = slices.shape
+    count = max(1, -(-attributes // TOGETHER))
+    groups = np.zeros((digits, count * TOGETHER, words), np.uint64)
+    groups[:, :attributes] = slices
+    groups = groups.reshape(digits, count, TOGETHER, words).swapaxes(1, 2)
+    chosen = np.arange(1 << TOGETHER)[:, None] >> np.arange(TOGETHER) & 1
+    return np.stack([sum_slices(groups * subset.astype(np.uint64)[:, None, None]) for subset in chosen], axis=2)
+
+
+def weighted_sum(sums: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Sliced sum of the attributes times whole ``weights``, plus a constant that keeps it from being negative.
+
+    Each binary digit of the weights picks one subset of every group of attributes.
+    """
+    digits, groups = int(np.abs(weights).max(initial=0)).bit_length(), np.arange(sums.shape[1])
+    grouped = np.zeros((len(groups) * TOGETHER, 1), np.int64)
+    grouped[:len(weights), 0] = weights
+    bits = (grouped >> np.arange(digits + 1) & 1).reshape(-1, TOGETHER, digits + 1)
+    subsets = (bits << np.arange(TOGETHER)[:, None]).sum(axis=1)
+    parts = sum_slices(sums[:, groups[:, None], subsets])
+    # The highest digit is the sign's and counts negative, so its part is taken from the most that it can be.
+    plus, minus = sum_slices(parts[:, :-1], doubling=True) if digits else parts[:, 0], parts[:, -1]
+    both = np.zeros((2, max(len(plus), digits + len(minus)), sums.shape[-1]), np.uint64)
+    both[0, :len(plus)], both[1, digits:digits + len(minus)] = plus, minus
+    return add_slices(both[0], ~both[1])
 
 
 def at_least_top(score: np.ndarray, k: int, allowed: np.ndarray) -> tuple[np.ndarray, int]:
@@ -88,19 +106,12 @@ def at_least_top(score: np.ndarray, k: int, allowed: np.ndarray) -> tuple[np.nda
     return best | level, threshold
 
 
-def candidates(slices: np.ndarray, query: np.ndarray, bound: int, k: int, present: np.ndarray) -> np.ndarray:
+def candidates(sums: np.ndarray, query: np.ndarray, k: int, present: np.ndarray) -> np.ndarray:
     """Row numbers that can be among the ``k`` best for ``query``, ties included.
 
-    ``slices`` hold the attributes plus ``bound`` without their ``LEFT_OUT`` lowest digits.
+    ``sums`` are the ``subset_sums`` of the attributes without their ``LEFT_OUT`` lowest digits.
     """
-    up, down = np.maximum(query, 0), np.maximum(-query, 0)
-    top = int(max(up.sum(), down.sum(), 1)) * (2 * bound >> LEFT_OUT)
-    digits = (2 * top).bit_length() + 1
-    # Sums of both signs: the negative one is taken from the most it can be, so that all stays positive.
-    plus, minus = weighted_sum(slices, up, digits), weighted_sum(slices, down, digits)
-    most = (1 << digits - 1) - 1
-    flipped = np.stack([~minus[d] if most >> d & 1 else minus[d] for d in range(digits)])
-    score = add_slices(plus, flipped)
+    score = weighted_sum(sums, query)
     _, threshold = at_least_top(score, k, present)
     # Left-out digits shift a score by less than 2**LEFT_OUT - 1 for each unit of the query, to either side.
     spread = -(-int(np.abs(query).sum()) * ((1 << LEFT_OUT) - 1) >> LEFT_OUT) + 1
@@ -118,10 +129,10 @@ def candidates(slices: np.ndarray, query: np.ndarray, bound: int, k: int, presen
 def top_in_block(ids: np.ndarray, values: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple]:
     """For each query the best ``k`` rows of a block, as (query id, row ids, scores)."""
     bound = int(max(np.abs(values).max(initial=0), 1))
-    slices = to_slices(values + bound >> LEFT_OUT, (2 * bound >> LEFT_OUT).bit_length())
+    sums = subset_sums(to_slices(values + bound >> LEFT_OUT, (2 * bound >> LEFT_OUT).bit_length() or 1))
     present = to_slices(np.ones((len(ids), 1), np.int64), 1)[0, 0]
     for query_id, query in zip(query_ids, queries):
-        rows = candidates(slices, query, bound, k + 1, present)  # one more, as the query itself may be there
+        rows = candidates(sums, query, k + 1, present)  # one more, as the query itself may be there
         rows = rows[ids[rows] != query_id]
         scores = values[rows] @ query
         best = np.lexsort((ids[rows], -scores))[:k]
